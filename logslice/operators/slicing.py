@@ -234,7 +234,8 @@ def slice_ranges(
     return ranges_from_bounds(partition_bounds(log, spec, extents), spec)
 
 
-def _range_predicate(rows: list[Row]) -> Column:
+def range_predicate(rows: list[Row]) -> Column:
+    """Literal predicate: the record's offset lies in one of the given partition ranges."""
     terms = [
         (F.col("topic") == r["topic"])
         & (F.col("partition") == r["partition"])
@@ -283,7 +284,7 @@ def fetch_collected(log: DataFrame, rows: list[Row]) -> DataFrame:
     if not rows:
         return log.where(F.lit(False))
     if len(rows) <= MAX_LITERAL_RANGES:
-        return log.where(_range_predicate(rows))
+        return log.where(range_predicate(rows))
     envelope = _topic_envelope(rows)
     narrowed = log.where(envelope) if envelope is not None else log
     spark = log.sparkSession
