@@ -294,6 +294,32 @@ def fetch_collected(log: DataFrame, rows: list[Row]) -> DataFrame:
     return _semi_join(narrowed, local, broadcast=True)
 
 
+def in_ranges(log: DataFrame, rows: list[Row] | None, flag: str) -> DataFrame:
+    """``log`` with a boolean column ``flag``: whether the record lies in one of the ranges."""
+    rows = [r for r in rows or [] if r["from_offset"] is not None and r["until_offset"] is not None]
+    rows = [r for r in rows if r["from_offset"] < r["until_offset"]]
+    if not rows:
+        return log.withColumn(flag, F.lit(False))
+    if len(rows) <= MAX_LITERAL_RANGES:
+        return log.withColumn(flag, range_predicate(rows))
+    local = log.sparkSession.createDataFrame(
+        [(r["topic"], r["partition"], r["from_offset"], r["until_offset"]) for r in rows], RANGES_SCHEMA
+    ).select(
+        F.col("topic").alias("_r_topic"),
+        F.col("partition").alias("_r_partition"),
+        F.col("from_offset").alias("_r_from"),
+        F.col("until_offset").alias("_r_until"),
+    ).withColumn(flag, F.lit(True))
+    cond = (
+        (log["topic"] == local["_r_topic"])
+        & (log["partition"] == local["_r_partition"])
+        & (log["offset"] >= local["_r_from"])
+        & (log["offset"] < local["_r_until"])
+    )
+    joined = log.join(F.broadcast(local), cond, "left")
+    return joined.select(*log.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
+
+
 def collect_ranges(ranges: DataFrame, limit: int = MAX_BROADCAST_RANGES) -> list[Row] | None:
     """The rows of a ranges table when there are at most ``limit`` of them, else None."""
     rows = ranges.limit(limit + 1).collect()
