@@ -344,6 +344,59 @@ def fetch_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
     return _semi_join(log, cols.where(F.col("from_offset") < F.col("until_offset")), broadcast=False)
 
 
+def fetch_tolerating_loss(log: DataFrame, ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records inside ``ranges`` plus a report of the requested offsets the log lacks.
+
+    Returns ``(records, lost)``; ``lost`` has ``topic, partition, side, lost_from,
+    lost_until`` for the head and tail pieces of each range outside the log's extent.
+    """
+    from logslice.operators.checks import data_loss
+    from logslice.operators.extents import log_extents
+
+    req = ranges.select(*TP, "from_offset", "until_offset")
+    rows = collect_ranges(req)
+    if rows is None:
+        records = _semi_join(log, req, broadcast=False)
+        lost = data_loss(log_extents(log, count_records=False), req)
+    else:
+        records = fetch_collected(log, rows)
+        local = log.sparkSession.createDataFrame(
+            [(r["topic"], r["partition"], r["from_offset"], r["until_offset"]) for r in rows], RANGES_SCHEMA
+        )
+        named = log.where(F.col("topic").isin(sorted({r["topic"] for r in rows})))
+        lost = data_loss(log_extents(named, count_records=False), local)
+    return records, lost
+
+
+def join_ranges(log: DataFrame, ranges: DataFrame, carry: list[str]) -> DataFrame:
+    """Records paired with every range that holds them, adding the ranges' ``carry`` columns.
+
+    Ranges are broadcast when there are at most ``MAX_BROADCAST_RANGES``; otherwise the
+    join shuffles on the partition key and adaptive execution splits hot partitions.
+    """
+    cols = [*TP, "from_offset", "until_offset", *carry]
+    r = ranges.select(*cols)
+    rows = collect_ranges(r)
+    if rows is not None:
+        r = log.sparkSession.createDataFrame(rows, r.schema)
+    r = r.select(
+        F.col("topic").alias("_r_topic"),
+        F.col("partition").alias("_r_partition"),
+        F.col("from_offset").alias("_r_from"),
+        F.col("until_offset").alias("_r_until"),
+        *carry,
+    )
+    if rows is not None:
+        r = F.broadcast(r)
+    cond = (
+        (log["topic"] == r["_r_topic"])
+        & (log["partition"] == r["_r_partition"])
+        & (log["offset"] >= r["_r_from"])
+        & (log["offset"] < r["_r_until"])
+    )
+    return log.join(r, cond, "inner").drop("_r_topic", "_r_partition", "_r_from", "_r_until")
+
+
 def offset_coverage_rows(selected: list[tuple[str, int]], named: list[tuple[str, int]]) -> list[tuple]:
     sel, nam = set(selected), set(named)
     return [(t, p, "missing") for t, p in sorted(sel - nam)] + [(t, p, "unknown") for t, p in sorted(nam - sel)]
@@ -396,6 +449,8 @@ def slice_log(
     )
     if any(v is not None for v in (topics, pattern, assign)):
         log = select_partitions(log, topics=topics, pattern=pattern, assign=assign)
+        if extents is not None:
+            extents = select_partitions(extents, topics=topics, pattern=pattern, assign=assign)
     bounds = partition_bounds(log, spec, extents)
     ranges = ranges_from_bounds(bounds, spec)
     rows = collect_ranges(ranges)
