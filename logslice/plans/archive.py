@@ -15,6 +15,12 @@ from logslice.sources.logs import write_log as _write_log
 log_ = logging.getLogger(__name__)
 
 
+# Every row of the log, repeated rows included.
+WRITE_LOG_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType", headers FROM records
+"""
+
+
 def write_log(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Archive the whole log, as it is, to a folder laid out by topic and partition.
 

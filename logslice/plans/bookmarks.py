@@ -14,6 +14,18 @@ from logslice.session import new_work_dir
 from logslice.sources.logs import read_table
 
 
+# Offsets JSON per snapshot: topics in code-point order, partitions numeric, no white space.
+EXPORT_BOOKMARK_SQL = """
+WITH s AS (SELECT DISTINCT snapshot_id, topic, "partition", end_offset FROM offset_snapshots),
+t AS (
+  SELECT snapshot_id, topic, string_agg('"' || "partition" || '":' || end_offset, ',' ORDER BY "partition") AS parts
+  FROM s GROUP BY snapshot_id, topic
+)
+SELECT snapshot_id, '{' || string_agg(to_json(topic)::VARCHAR || ':{' || parts || '}', ',' ORDER BY topic) || '}' AS offsets
+FROM t GROUP BY snapshot_id
+"""
+
+
 def export_bookmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One offsets JSON per broker snapshot, holding each partition's end offset.
 
