@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from logslice.schema import TP
 
-_ORDER = F.struct(F.col("taken_at"), F.col("snapshot_id"))
+def _order():
+    return F.struct(F.col("taken_at"), F.col("snapshot_id"))
 
 
 def snapshot_order(snapshots: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def snapshot_order(snapshots: DataFrame) -> DataFrame:
 
 def _edge_snapshot(snapshots: DataFrame, latest: bool) -> DataFrame:
     ids = snapshots.groupBy("snapshot_id").agg(F.min("taken_at").alias("taken_at"))
-    pick = (F.max if latest else F.min)(_ORDER).alias("_o")
+    pick = (F.max if latest else F.min)(_order()).alias("_o")
     edge = ids.agg(pick).select(F.col("_o.snapshot_id").alias("snapshot_id"))
     return snapshots.join(F.broadcast(edge), on="snapshot_id", how="left_semi")
 
@@ -50,7 +51,7 @@ def span_per_partition(snapshots: DataFrame) -> DataFrame:
     Columns: ``first_begin, first_end`` (earliest listing) and ``last_begin, last_end``
     (latest listing).
     """
-    rows = snapshots.select(*TP, _ORDER.alias("_o"), "begin_offset", "end_offset")
+    rows = snapshots.select(*TP, _order().alias("_o"), "begin_offset", "end_offset")
     agg = rows.groupBy(*TP).agg(
         F.min_by(F.struct("begin_offset", "end_offset"), "_o").alias("_f"),
         F.max_by(F.struct("begin_offset", "end_offset"), "_o").alias("_l"),

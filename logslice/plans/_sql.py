@@ -46,7 +46,10 @@ def slice_sql(
     f_e = f'min(CASE WHEN "timestamp" >= {utc(end)} THEN "offset" END)' if end else "NULL::BIGINT"
     extra = "".join(f",\n{c}" for c in ctes)
     return f"""
-WITH sel AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM records WHERE {where}),
+WITH sel AS (
+  SELECT * FROM records WHERE {where}
+  QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
+),
 b AS (
   SELECT topic, "partition", min("offset") AS b_begin, max("offset") + 1 AS b_end, {f_s} AS f_s, {f_e} AS f_e
   FROM sel GROUP BY topic, "partition"

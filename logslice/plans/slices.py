@@ -412,7 +412,8 @@ def extract_time_window(
 
 REPLAY_SLICE_TO_TOPIC_SQL = slice_sql(
     "topic = 'alerts'", "coalesce(f_s, b_begin)", "coalesce(f_e, b_end)", "2025-03-06 00:00:00", "2025-03-09 00:00:00",
-    select='sel."partition", sel."offset"',
+    select="""sel.key, sel.value, 'alerts.replay' AS topic, sel."partition", sel."offset", sel."timestamp",
+              sel."timestampType", sel.headers""",
 )
 
 
