@@ -29,38 +29,55 @@ def _session_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone")
 
 
-def parse_time_micros(spark: SparkSession, text, time_format: str | None = None, tz: str | None = None) -> int:
-    """Epoch microseconds of a time bound.
+def parse_times_micros(spark: SparkSession, texts: list, time_format: str | None = None, tz: str | None = None) -> list:
+    """Epoch microseconds of several time bounds (``None`` stays ``None``).
 
-    ``text`` may be a string in ``time_format``, a ``datetime`` (naive means ``tz``), or an
-    integer of epoch microseconds. Raises ``ValueError`` when the string does not parse.
+    Each may be a string in ``time_format``, a ``datetime`` (naive means ``tz``), or an
+    integer of epoch microseconds. All strings are parsed by Spark in one go, so the
+    patterns are Spark's. Raises ``ValueError`` when a string does not parse.
     """
-    if isinstance(text, bool):
-        raise ValueError(f"not a time: {text!r}")
-    if isinstance(text, int):
-        return text
     zone = tz or _session_zone(spark)
-    if isinstance(text, _dt.datetime):
-        if text.tzinfo is None:
-            from zoneinfo import ZoneInfo
-
-            text = text.replace(tzinfo=ZoneInfo(zone))
-        delta = text - _dt.datetime(1970, 1, 1, tzinfo=_dt.UTC)
-        return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
-    if not time_format:
-        raise ValueError("a time bound given as text needs a time format")
-    if pattern_has_zone(time_format):
-        value, pattern = text, time_format
-    else:
-        value, pattern = f"{text} {zone}", f"{time_format} VV"
-    row = (
-        spark.range(1)
-        .select(F.unix_micros(F.try_to_timestamp(F.lit(value), F.lit(pattern))).alias("m"))
-        .first()
-    )
-    if row is None or row["m"] is None:
-        raise ValueError(f"time {text!r} does not match the format {time_format!r}")
-    return int(row["m"])
+    out: list = []
+    pending: dict[int, tuple[str, str]] = {}
+    for i, text in enumerate(texts):
+        if text is None:
+            out.append(None)
+        elif isinstance(text, bool):
+            raise ValueError(f"not a time: {text!r}")
+        elif isinstance(text, int):
+            out.append(text)
+        elif isinstance(text, _dt.datetime):
+            if text.tzinfo is None:
+                from zoneinfo import ZoneInfo
+
+                text = text.replace(tzinfo=ZoneInfo(zone))
+            delta = text - _dt.datetime(1970, 1, 1, tzinfo=_dt.UTC)
+            out.append((delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds)
+        else:
+            if not time_format:
+                raise ValueError("a time bound given as text needs a time format")
+            if pattern_has_zone(time_format):
+                pending[i] = (text, time_format)
+            else:
+                pending[i] = (f"{text} {zone}", f"{time_format} VV")
+            out.append(None)
+    if pending:
+        cols = [
+            F.unix_micros(F.try_to_timestamp(F.lit(v), F.lit(p))).alias(f"m{i}") for i, (v, p) in pending.items()
+        ]
+        row = spark.range(1).select(*cols).first()
+        for i in pending:
+            if row[f"m{i}"] is None:
+                raise ValueError(f"time {texts[i]!r} does not match the format {time_format!r}")
+            out[i] = int(row[f"m{i}"])
+    return out
+
+
+def parse_time_micros(spark: SparkSession, text, time_format: str | None = None, tz: str | None = None) -> int:
+    """Epoch microseconds of one time bound; see :func:`parse_times_micros`."""
+    if text is None:
+        raise ValueError("no time given")
+    return parse_times_micros(spark, [text], time_format, tz)[0]
 
 
 def time_literal(micros: int) -> Column:

@@ -33,8 +33,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from logslice.functions.offsets_json import offsets_table
-from logslice.functions.times import parse_time_micros
+from logslice.functions.offsets_json import offsets_table, parse_offsets_param
+from logslice.functions.times import parse_times_micros
 from logslice.operators.extents import first_offset_at
 from logslice.operators.selection import select_partitions
 from logslice.schema import EARLIEST, LATEST, RANGES_SCHEMA, RECORD_KEY, TP
@@ -88,8 +88,6 @@ def _check_offsets_option(value, name: str, forbidden_word: str, forbidden_marke
         return
     if isinstance(value, DataFrame):
         return
-    from logslice.functions.offsets_json import parse_offsets_param
-
     try:
         entries = parse_offsets_param(value)
     except ValueError as exc:
@@ -125,8 +123,7 @@ def slice_spec(
     if on_no_match not in ("earliest", "latest"):
         raise SliceError("on_no_match must be 'earliest' or 'latest'")
     try:
-        s = parse_time_micros(spark, start_time, time_format, tz) if start_time is not None else None
-        e = parse_time_micros(spark, end_time, time_format, tz) if end_time is not None else None
+        s, e = parse_times_micros(spark, [start_time, end_time], time_format, tz)
     except ValueError as exc:
         raise SliceError(str(exc)) from None
     return SliceSpec(start_offsets, end_offsets, s, e, recent, on_no_match)
@@ -462,7 +459,10 @@ def slice_log(
         ("end_offsets", spec.uses_end_offsets, spec.end_offsets),
     ):
         if used and not isinstance(value, str):
-            named = [(t, p) for t, p, _ in offsets_table(spark, value).collect()]
+            if isinstance(value, DataFrame):
+                named = [(r["topic"], r["partition"]) for r in value.select(*TP).collect()]
+            else:
+                named = [(t, p) for t, p, _ in parse_offsets_param(value)]
             problems = offset_coverage_rows(selected, named)
             if problems:
                 raise SliceError(f"{name} must name exactly the selected partitions: {problems[:20]}")
