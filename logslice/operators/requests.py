@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logslice.functions.offsets_json import OFFSETS_MAP_TYPE
 from logslice.functions.times import parse_time_column
+from logslice.session import ensure_checkpoint_dir
 
 OPTION_COLUMNS = [
     "subscribe",
@@ -149,3 +150,179 @@ def validate_requests(requests: DataFrame, default_tz: str) -> DataFrame:
     return parsed.select("request_id", problem_column().alias("problem")).select(
         "request_id", F.col("problem").isNull().alias("valid"), "problem"
     )
+
+
+def _selected_partitions(req: DataFrame, tps: DataFrame) -> DataFrame:
+    """``request_id, topic, partition`` for each request's selector over the log's partitions."""
+    by_list = req.where(F.col("_topics").isNotNull()).select("request_id", F.explode("_topics").alias("topic"))
+    by_list = by_list.join(tps, on="topic")
+    by_assign = (
+        req.where(F.col("_assign").isNotNull())
+        .select("request_id", F.explode("_assign").alias("topic", "_ps"))
+        .select("request_id", "topic", F.explode("_ps").alias("_p"))
+        .select("request_id", "topic", F.col("_p").cast("int").alias("partition"))
+        .join(tps, on=["topic", "partition"])
+    )
+    # Patterns are matched against the (small) list of the log's partitions.
+    patterns = req.where(F.col("subscribe_pattern").isNotNull()).select(
+        "request_id", F.concat(F.lit("^(?:"), F.col("subscribe_pattern"), F.lit(")$")).alias("_re")
+    )
+    by_pattern = patterns.join(tps, F.expr("topic rlike _re")).select("request_id", "topic", "partition")
+    return by_list.unionByName(by_assign).unionByName(by_pattern).distinct()
+
+
+def _lookup(m: str) -> Column:
+    return F.element_at(F.element_at(F.col(m), F.col("topic")), F.col("partition").cast("string"))
+
+
+def run_requests(requests: DataFrame, log: DataFrame, default_tz: str) -> DataFrame:
+    """Run every valid request against ``log`` together and report what each returns.
+
+    Output per valid request: ``request_id, status`` (``ok``, ``offset_coverage`` when
+    explicit offsets do not name exactly the selected partitions, ``data_loss`` when
+    offsets outside the log are asked for and loss is not tolerated), ``partitions``,
+    ``read_tasks`` (chunks by factor or size, one per partition otherwise), ``records``
+    and ``matches`` of ``value_like``. Repeated copies of a record count once.
+
+    All requests share one aggregate over the log's offsets and timestamps (one column per
+    distinct time bound among them) and one pass over the records' keys; each record is
+    paired with the requests whose ranges hold it.
+    """
+    from logslice.functions.text import like_bytes
+    from logslice.operators.slicing import join_ranges
+
+    parsed = with_parsed_options(requests, default_tz).withColumn("_problem", problem_column())
+    req = parsed.where(F.col("_problem").isNull()).select(
+        "request_id",
+        "_topics",
+        "subscribe_pattern",
+        "_assign",
+        F.lower(F.col("starting_offsets")).alias("_so_word"),
+        "_start_map",
+        F.lower(F.col("ending_offsets")).alias("_eo_word"),
+        "_end_map",
+        F.unix_micros("_start_ts").alias("_s"),
+        F.unix_micros("_end_ts").alias("_e"),
+        F.col("recent_num").cast("bigint").alias("_recent"),
+        F.col("multiply_factor").cast("bigint").alias("_factor"),
+        F.col("max_size_per_partition").cast("bigint").alias("_size"),
+        F.coalesce(F.lower(F.col("fail_on_data_loss")) == "true", F.lit(True)).alias("_strict"),
+        "value_like",
+    )
+    spark = log.sparkSession
+    ensure_checkpoint_dir(spark)
+    # The parsed requests feed every later step; pin them once in the checkpoint folder.
+    req = req.checkpoint(eager=True)
+    times = sorted(
+        r["t"]
+        for r in req.select(F.explode(F.array("_s", "_e")).alias("t")).where(F.col("t").isNotNull()).distinct().collect()
+    )
+    patterns = sorted(
+        r["value_like"] for r in req.select("value_like").where(F.col("value_like").isNotNull()).distinct().collect()
+    )
+    narrow = log.select("topic", "partition", "offset", "timestamp")
+    aggs = [F.min("offset").alias("begin_offset"), (F.max("offset") + 1).alias("end_offset")]
+    aggs += [F.min(F.when(F.col("timestamp") >= F.timestamp_micros(F.lit(t)), F.col("offset"))).alias(f"_f{i}") for i, t in enumerate(times)]
+    bounds = narrow.groupBy("topic", "partition").agg(*aggs)
+    firsts = F.array(*[F.struct(F.lit(t).alias("t"), F.col(f"_f{i}").alias("f")) for i, t in enumerate(times)]) if times else None
+    tps = bounds.select("topic", "partition")
+    sel = _selected_partitions(req, tps)
+    per = sel.join(req, on="request_id").join(bounds, on=["topic", "partition"])
+    if firsts is not None:
+        lookup = F.map_from_entries(firsts)
+        per = per.withColumn("_fs", F.element_at(lookup, F.col("_s"))).withColumn("_fe", F.element_at(lookup, F.col("_e")))
+    else:
+        per = per.withColumn("_fs", F.lit(None).cast("bigint")).withColumn("_fe", F.lit(None).cast("bigint"))
+    begin, end = F.col("begin_offset"), F.col("end_offset")
+
+    def resolved(c: Column) -> Column:
+        return F.when(c == -2, begin).when(c == -1, end).otherwise(c)
+
+    start_explicit = F.col("_recent").isNull() & F.col("_s").isNull() & F.col("_start_map").isNotNull()
+    end_explicit = (F.col("_recent").isNotNull() | F.col("_e").isNull()) & F.col("_end_map").isNotNull()
+    from_c = (
+        F.when(F.col("_recent").isNotNull(), F.greatest(begin, end - F.col("_recent")))
+        .when(F.col("_s").isNotNull(), F.coalesce(F.col("_fs"), begin))
+        .when(start_explicit, resolved(_lookup("_start_map")))
+        .otherwise(begin)
+    )
+    until_c = (
+        F.when(F.col("_recent").isNull() & F.col("_e").isNotNull(), F.coalesce(F.col("_fe"), end))
+        .when(end_explicit, resolved(_lookup("_end_map")))
+        .otherwise(end)
+    )
+    per = per.select(
+        "request_id", "topic", "partition", "_strict", "_factor", "_size",
+        from_c.alias("from_offset"), until_c.alias("until_offset"), "begin_offset", "end_offset",
+        (start_explicit & _lookup("_start_map").isNull()).alias("_s_missing"),
+        (end_explicit & _lookup("_end_map").isNull()).alias("_e_missing"),
+    )
+    # Per request and partition: the range and its checks, computed by one pass over the
+    # log's offsets and timestamps and pinned for the two steps that use it.
+    per = per.checkpoint(eager=True)
+    named = req.select(
+        "request_id",
+        F.explode(
+            F.concat(
+                F.when(
+                    F.col("_recent").isNull() & F.col("_s").isNull() & F.col("_start_map").isNotNull(),
+                    F.map_entries("_start_map"),
+                ).otherwise(F.array().cast("array<struct<key:string,value:map<string,bigint>>>")),
+                F.when(
+                    (F.col("_recent").isNotNull() | F.col("_e").isNull()) & F.col("_end_map").isNotNull(),
+                    F.map_entries("_end_map"),
+                ).otherwise(F.array().cast("array<struct<key:string,value:map<string,bigint>>>")),
+            )
+        ).alias("_t"),
+    ).select("request_id", F.col("_t.key").alias("topic"), F.explode(F.map_keys("_t.value")).alias("_p"))
+    unknown = named.select("request_id", "topic", F.col("_p").cast("int").alias("partition")).join(
+        sel, on=["request_id", "topic", "partition"], how="left_anti"
+    ).groupBy("request_id").agg(F.count("*").alias("_unknown"))
+    nonempty = F.col("from_offset") < F.col("until_offset")
+    lost = nonempty & ((F.col("from_offset") < F.col("begin_offset")) | (F.col("until_offset") > F.col("end_offset")))
+    tasks = (
+        F.when(F.col("_factor").isNotNull() & (F.expr("(until_offset - from_offset) div _factor") > 0),
+               F.expr("(until_offset - from_offset + (until_offset - from_offset) div _factor - 1) div ((until_offset - from_offset) div _factor)"))
+        .when(F.col("_factor").isNotNull(), F.lit(1))
+        .when(F.col("_size").isNotNull(), F.when(nonempty, F.expr("(until_offset - from_offset + _size - 1) div _size")).otherwise(F.lit(0)))
+        .otherwise(F.lit(1))
+    )
+    summary = per.groupBy("request_id").agg(
+        F.count("*").alias("partitions"),
+        F.sum(tasks).cast("bigint").alias("read_tasks"),
+        F.max((F.col("_s_missing") | F.col("_e_missing")).cast("int")).alias("_missing"),
+        F.max((lost & F.col("_strict")).cast("int")).alias("_lost"),
+    )
+    status = summary.join(unknown, on="request_id", how="left").select(
+        "request_id",
+        "partitions",
+        "read_tasks",
+        F.when((F.col("_missing") > 0) | (F.coalesce("_unknown", F.lit(0)) > 0), "offset_coverage")
+        .when(F.col("_lost") > 0, "data_loss")
+        .otherwise("ok")
+        .alias("status"),
+    )
+    runnable = per.join(status.where(F.col("status") == "ok").select("request_id"), on="request_id", how="left_semi")
+    ranges = runnable.where(nonempty).join(
+        req.select("request_id", F.array_position(F.array(*[F.lit(p) for p in patterns] or [F.lit(None)]), F.col("value_like")).alias("_li")),
+        on="request_id",
+    ).select("topic", "partition", "from_offset", "until_offset", "request_id", "_li")
+    flags = F.array(*[like_bytes("value", p) for p in patterns]) if patterns else F.array(F.lit(False))
+    keys = log.select("topic", "partition", "offset", flags.alias("_flags")).dropDuplicates(["topic", "partition", "offset"])
+    hits = join_ranges(keys, ranges, ["request_id", "_li"])
+    counts = hits.groupBy("request_id").agg(
+        F.count("*").alias("records"),
+        F.sum(F.when(F.col("_li") > 0, F.element_at("_flags", F.col("_li").cast("int")).cast("bigint"))).alias("matches"),
+    )
+    out = req.select("request_id", "value_like").join(status, on="request_id", how="left").join(counts, on="request_id", how="left")
+    ok = F.col("status") == "ok"
+    return out.select(
+        "request_id",
+        F.coalesce("status", F.lit("ok")).alias("status"),
+        F.coalesce("partitions", F.lit(0)).cast("bigint").alias("partitions"),
+        F.coalesce("read_tasks", F.lit(0)).cast("bigint").alias("read_tasks"),
+        F.when(ok | F.col("status").isNull(), F.coalesce("records", F.lit(0))).cast("bigint").alias("records"),
+        F.when((ok | F.col("status").isNull()) & F.col("value_like").isNotNull(), F.coalesce("matches", F.lit(0)))
+        .cast("bigint")
+        .alias("matches"),
+    )
