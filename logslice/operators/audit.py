@@ -70,7 +70,8 @@ def hot_keys(log: DataFrame, n: int = 10) -> DataFrame:
     ties go to the smaller key in unsigned byte order. The top ``n`` is taken per task
     before the final merge.
     """
-    keyed = log.where(F.col("key").isNotNull()).select("key", *RECORD_KEY).dropDuplicates(RECORD_KEY)
+    # Copies of a record are identical, so a plain distinct removes them with a hash aggregate.
+    keyed = log.where(F.col("key").isNotNull()).select("key", *RECORD_KEY).distinct()
     counts = keyed.groupBy("key").agg(F.count("*").alias("records"))
     top = counts.orderBy(F.col("records").desc(), F.col("key").asc()).limit(n)
     w = Window.orderBy(F.col("records").desc(), F.col("key").asc())

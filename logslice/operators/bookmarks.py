@@ -78,12 +78,16 @@ def validate(bookmarks: DataFrame, extents: DataFrame) -> DataFrame:
 def count_at_or_after(offsets: DataFrame, queries: DataFrame, carry: list[str], block: int = BLOCK_OFFSETS) -> DataFrame:
     """For each query ``(topic, partition, pos, *carry)``, how many ``offsets`` of its partition are >= pos.
 
-    ``offsets`` holds distinct ``topic, partition, offset``. Offsets and query points are
+    ``offsets`` holds distinct ``topic, partition, offset``; only the partitions asked
+    about are read, from their lowest query point on. Offsets and query points are
     merged and counted in offset order within bounded offset blocks; each block is seeded
     with the count of all earlier blocks. No partition is gathered in one task, and the
     cost is one pass over the offsets however many queries there are.
     """
     null_carry = [F.lit(None).cast(queries.schema[c].dataType).alias(c) for c in carry]
+    # Only partitions that are asked about matter, and only from their lowest query point.
+    lowest = queries.groupBy(*TP).agg(F.min(F.greatest(F.col("pos"), F.lit(0))).alias("_low"))
+    offsets = offsets.join(lowest, on=TP).where(F.col("offset") >= F.col("_low")).drop("_low")
     o = offsets.select(*TP, F.col("offset").alias("_pos"), F.lit(1).alias("_kind"), *null_carry)
     q = queries.select(*TP, F.greatest(F.col("pos"), F.lit(0)).alias("_pos"), F.lit(0).alias("_kind"), *carry)
     u = o.unionByName(q).withColumn("_blk", F.expr(f"_pos div {block}"))

@@ -44,9 +44,10 @@ log_ = logging.getLogger(__name__)
 # Ranges up to this many are turned into one literal predicate that Parquet can use to
 # skip row groups; the join is then not needed at all.
 MAX_LITERAL_RANGES = 256
-# Ranges up to this many (one row each, about 60 bytes) are held on the driver and
-# broadcast; beyond it they stay distributed and the fetch becomes a shuffle join.
-MAX_BROADCAST_RANGES = 1_000_000
+# Ranges up to this many (one row each, about 60 bytes, so at most about 12 MB) are held
+# on the driver and broadcast; beyond it they stay distributed and the fetch becomes a
+# shuffle join on the partition key.
+MAX_BROADCAST_RANGES = 200_000
 
 
 class SliceError(ValueError):
@@ -375,7 +376,14 @@ def join_ranges(log: DataFrame, ranges: DataFrame, carry: list[str]) -> DataFram
     r = ranges.select(*cols)
     rows = collect_ranges(r)
     if rows is not None:
-        r = log.sparkSession.createDataFrame(rows, r.schema)
+        nonempty = [x for x in rows if x["from_offset"] is not None and x["until_offset"] is not None]
+        nonempty = [x for x in nonempty if x["from_offset"] < x["until_offset"]]
+        if not nonempty:
+            return log.where(F.lit(False)).select(*log.columns, *[F.lit(None).cast(r.schema[c].dataType).alias(c) for c in carry])
+        envelope = _topic_envelope(nonempty)
+        if envelope is not None:
+            log = log.where(envelope)
+        r = log.sparkSession.createDataFrame(nonempty, r.schema)
     r = r.select(
         F.col("topic").alias("_r_topic"),
         F.col("partition").alias("_r_partition"),

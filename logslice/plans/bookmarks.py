@@ -115,8 +115,8 @@ def resume_from_bookmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = read_table(spark, tables_dir, "records")
     extents = log_extents(records, count_records=False)
     ranges = bm.resume_ranges(read_table(spark, tables_dir, "bookmarks"), extents)
-    keys = records.select(*RECORD_KEY).distinct()
-    return slicing.join_ranges(keys, ranges, ["group_name"]).select("group_name", *RECORD_KEY)
+    hits = slicing.join_ranges(records.select(*RECORD_KEY), ranges, ["group_name"])
+    return hits.select("group_name", *RECORD_KEY).distinct()
 
 
 INCREMENTAL_READS_BY_SNAPSHOT_SQL = """
@@ -163,7 +163,7 @@ def incremental_reads_by_snapshot(spark: SparkSession, tables_dir: str, bookmark
         F.coalesce("resume_from", "begin_offset").alias("from_offset"),
         F.col("end_offset").alias("until_offset"),
     )
-    keys = read_table(spark, tables_dir, "records").select(*RECORD_KEY).distinct()
+    keys = read_table(spark, tables_dir, "records").select(*RECORD_KEY)
     hits = slicing.join_ranges(keys, ranges, ["snapshot_id", "seq"])
     first = hits.groupBy(*RECORD_KEY).agg(F.min_by("snapshot_id", "seq").alias("snapshot_id"))
     return first.select("snapshot_id", *RECORD_KEY)
