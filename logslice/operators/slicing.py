@@ -157,7 +157,22 @@ def partition_bounds(log: DataFrame, spec: SliceSpec, extents: DataFrame | None
     return bounds
 
 
+# Offsets maps given as parameters up to this size become a literal map lookup.
+MAX_LITERAL_OFFSETS = 10_000
+
+
 def _explicit(bounds: DataFrame, offsets, name: str) -> DataFrame:
+    """Attach the explicit offset of each partition as column ``name`` (null when unnamed)."""
+    if not isinstance(offsets, DataFrame):
+        entries = parse_offsets_param(offsets)
+        if len(entries) <= MAX_LITERAL_OFFSETS:
+            if not entries:
+                return bounds.withColumn(name, F.lit(None).cast("bigint"))
+            pairs = []
+            for t, p, o in entries:
+                pairs += [F.struct(F.lit(t).alias("t"), F.lit(p).alias("p")), F.lit(o).cast("bigint")]
+            key = F.struct(F.col("topic").alias("t"), F.col("partition").alias("p"))
+            return bounds.withColumn(name, F.element_at(F.create_map(*pairs), key))
     table = offsets_table(bounds.sparkSession, offsets).withColumnRenamed("offset", name)
     return bounds.join(table, on=TP, how="left")
 
