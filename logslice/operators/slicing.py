@@ -260,15 +260,30 @@ def range_predicate(rows: list[Row]) -> Column:
 
 
 def _topic_envelope(rows: list[Row]) -> Column | None:
-    """Coarse per-topic offset envelope of many ranges, for row-group skipping."""
-    env: dict[str, list[int]] = {}
+    """Coarse offset envelope of many ranges, for row-group skipping.
+
+    One ``[min from, max until)`` per partition when there are few enough partitions,
+    else one per topic, else None.
+    """
+    per_tp: dict[tuple[str, int], list[int]] = {}
     for r in rows:
-        lo, hi = env.get(r["topic"], [r["from_offset"], r["until_offset"]])
-        env[r["topic"]] = [min(lo, r["from_offset"]), max(hi, r["until_offset"])]
-    if len(env) > MAX_LITERAL_RANGES:
+        k = (r["topic"], r["partition"])
+        lo, hi = per_tp.get(k, [r["from_offset"], r["until_offset"]])
+        per_tp[k] = [min(lo, r["from_offset"]), max(hi, r["until_offset"])]
+    if len(per_tp) <= MAX_LITERAL_RANGES:
+        terms = [
+            (F.col("topic") == t) & (F.col("partition") == p) & (F.col("offset") >= lo) & (F.col("offset") < hi)
+            for (t, p), (lo, hi) in per_tp.items()
+        ]
+        return reduce(lambda a, b: a | b, terms)
+    per_topic: dict[str, list[int]] = {}
+    for (t, _), (lo, hi) in per_tp.items():
+        a, b = per_topic.get(t, [lo, hi])
+        per_topic[t] = [min(a, lo), max(b, hi)]
+    if len(per_topic) > MAX_LITERAL_RANGES:
         return None
     terms = [
-        (F.col("topic") == t) & (F.col("offset") >= lo) & (F.col("offset") < hi) for t, (lo, hi) in env.items()
+        (F.col("topic") == t) & (F.col("offset") >= lo) & (F.col("offset") < hi) for t, (lo, hi) in per_topic.items()
     ]
     return reduce(lambda a, b: a | b, terms)
 

@@ -342,11 +342,14 @@ def register_slice(name: str, log: DataFrame, **bounds) -> DataFrame:
     return df
 
 
-def chain_sql(spark: SparkSession, statements: list[tuple[str, str]]) -> DataFrame:
-    """Run ``(sql, name)`` statements in order, naming each result as a view; return the last."""
+def chain_sql(spark: SparkSession, statements: list[tuple[str, str]], args: dict | None = None) -> DataFrame:
+    """Run ``(sql, name)`` statements in order, naming each result as a view; return the last.
+
+    ``args`` are named parameters (``:name`` in the statements).
+    """
     df = None
     for sql, name in statements:
-        df = spark.sql(sql)
+        df = spark.sql(sql, args=args) if args else spark.sql(sql)
         df.createOrReplaceTempView(name)
     if df is None:
         raise ValueError("no statements")
@@ -375,8 +378,9 @@ def sql_over_slice(
         spark,
         [
             ("SELECT CAST(value AS STRING) AS textValue FROM table1", "table2"),
-            (f"SELECT count(*) AS n FROM table2 WHERE textValue LIKE '{like}'", "output"),
+            ("SELECT count(*) AS n FROM table2 WHERE textValue LIKE :pattern", "output"),
         ],
+        args={"pattern": like},
     )
 
 
