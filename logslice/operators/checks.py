@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logslice.functions.offsets_json import offsets_table
-from logslice.operators.extents import log_extents
 from logslice.schema import RECORD_KEY, TP
 
 # Offsets per block for neighbour computations: a block holds at most this many records.
@@ -159,15 +158,3 @@ def empty_partitions(snapshot: DataFrame, log: DataFrame) -> DataFrame:
     j = j.withColumn("archived", F.coalesce(F.col("archived"), F.lit(False)))
     return j.where((F.col("begin_offset") == F.col("end_offset")) | ~F.col("archived"))
 
-
-__all__ = [
-    "offset_coverage",
-    "partition_drift",
-    "data_loss",
-    "duplicate_records",
-    "offset_gaps",
-    "late_records",
-    "idle_partitions",
-    "empty_partitions",
-    "log_extents",
-]

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logslice.operators import checks, slicing, snapshots
+from logslice.operators.extents import log_extents
 from logslice.operators.selection import select_partitions
-from logslice.plans._sql import utc
 from logslice.plans.offsets import _SNAP_SPAN
 from logslice.schema import RECORD_KEY, TP
 from logslice.session import new_work_dir
@@ -103,7 +103,7 @@ def check_data_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offsets the broker reported over the span that the archive lacks at a partition's head or tail."""
     records = read_table(spark, tables_dir, "records")
     requested = _snapshot_requests(read_table(spark, tables_dir, "offset_snapshots"))
-    return checks.data_loss(checks.log_extents(records, count_records=False), requested)
+    return checks.data_loss(log_extents(records, count_records=False), requested)
 
 
 FIND_OFFSET_GAPS_SQL = """
@@ -208,5 +208,3 @@ def slice_with_broker_extents(spark: SparkSession, tables_dir: str, topic: str =
     sliced = slicing.slice_log(records, topics=topic, recent=recent, extents=ext, dedupe=False)
     return sliced.select(*RECORD_KEY).distinct()
 
-
-__all__ = ["utc"]
