@@ -78,32 +78,43 @@ def validate(bookmarks: DataFrame, extents: DataFrame) -> DataFrame:
 def count_at_or_after(offsets: DataFrame, queries: DataFrame, carry: list[str], block: int = BLOCK_OFFSETS) -> DataFrame:
     """For each query ``(topic, partition, pos, *carry)``, how many ``offsets`` of its partition are >= pos.
 
-    ``offsets`` holds distinct ``topic, partition, offset``; only the partitions asked
-    about are read, from their lowest query point on. Offsets and query points are
-    merged and counted in offset order within bounded offset blocks; each block is seeded
-    with the count of all earlier blocks. No partition is gathered in one task, and the
-    cost is one pass over the offsets however many queries there are.
+    ``offsets`` holds distinct ``topic, partition, offset``. Offsets are grouped into
+    bounded offset blocks. Blocks after a query's block contribute their count from one
+    map-side-combined aggregate; only the blocks that contain a query position are
+    sorted, together with the query points, to count the offsets inside them. No
+    partition is gathered in one task, and the cost is one pass over the offsets however
+    many queries there are.
     """
+    q = queries.select(*TP, F.greatest(F.col("pos"), F.lit(0)).alias("_pos"), *carry).withColumn(
+        "_blk", F.expr(f"_pos div {block}")
+    )
+    asked = q.select(*TP).distinct()
+    offs = offsets.join(asked, on=TP, how="left_semi").withColumn("_blk", F.expr(f"offset div {block}"))
+    counts = offs.groupBy(*TP, "_blk").agg(F.count("*").alias("_n"))
+    qblocks = q.select(*TP, "_blk").distinct()
+    # Offsets in blocks after each query block.
+    later = (
+        qblocks.join(counts.withColumnRenamed("_blk", "_cblk"), on=TP)
+        .where(F.col("_cblk") > F.col("_blk"))
+        .groupBy(*TP, "_blk")
+        .agg(F.sum("_n").alias("_later"))
+    )
+    # Inside a query block: offsets and query points in offset order; a query point sorts
+    # before an offset equal to it, so the running count is the offsets below it.
     null_carry = [F.lit(None).cast(queries.schema[c].dataType).alias(c) for c in carry]
-    # Only partitions that are asked about matter, and only from their lowest query point.
-    lowest = queries.groupBy(*TP).agg(F.min(F.greatest(F.col("pos"), F.lit(0))).alias("_low"))
-    offsets = offsets.join(lowest, on=TP).where(F.col("offset") >= F.col("_low")).drop("_low")
-    o = offsets.select(*TP, F.col("offset").alias("_pos"), F.lit(1).alias("_kind"), *null_carry)
-    q = queries.select(*TP, F.greatest(F.col("pos"), F.lit(0)).alias("_pos"), F.lit(0).alias("_kind"), *carry)
-    u = o.unionByName(q).withColumn("_blk", F.expr(f"_pos div {block}"))
-    inner_w = Window.partitionBy(*TP, "_blk").orderBy("_pos", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    counted = u.withColumn("_before", F.sum("_kind").over(inner_w)).where(F.col("_kind") == 0)
-    blocks = u.groupBy(*TP, "_blk").agg(F.sum("_kind").alias("_n"))
-    seed_w = Window.partitionBy(*TP).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    totals_w = Window.partitionBy(*TP)
-    seeds = blocks.select(
-        *TP,
-        "_blk",
-        F.coalesce(F.sum("_n").over(seed_w), F.lit(0)).alias("_seed"),
-        F.sum("_n").over(totals_w).alias("_total"),
+    inside = offs.join(qblocks, on=[*TP, "_blk"], how="left_semi").select(
+        *TP, "_blk", F.col("offset").alias("_pos"), F.lit(1).alias("_kind"), *null_carry
     )
-    j = counted.join(seeds, on=TP + ["_blk"])
-    n = F.col("_total") - F.col("_seed") - F.col("_before")
+    points = q.select(*TP, "_blk", "_pos", F.lit(0).alias("_kind"), *carry)
+    w = Window.partitionBy(*TP, "_blk").orderBy("_pos", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    merged = inside.unionByName(points)
+    counted = merged.select(
+        "*",
+        F.sum("_kind").over(w).alias("_below"),
+        F.sum("_kind").over(Window.partitionBy(*TP, "_blk")).alias("_in_block"),
+    ).where(F.col("_kind") == 0)
+    j = counted.join(later, on=[*TP, "_blk"], how="left")
+    n = F.col("_in_block") - F.col("_below") + F.coalesce(F.col("_later"), F.lit(0))
     return j.select(*TP, F.col("_pos").alias("pos"), *carry, n.cast("bigint").alias("count"))
 
 
