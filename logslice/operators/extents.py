@@ -25,7 +25,13 @@ def distinct_records(log: DataFrame, columns: list[str] | None = None) -> DataFr
     if columns is not None:
         keep = list(dict.fromkeys(RECORD_KEY + list(columns)))
         log = log.select(*keep)
-    return log.dropDuplicates(RECORD_KEY)
+    rest = [c for c in log.columns if c not in RECORD_KEY]
+    if not rest:
+        return log.distinct()
+    # Copies are interchangeable: keep any one, with an aggregate that hashes instead of
+    # sorting the payloads (first() over binary columns falls back to a sort).
+    one = log.groupBy(*RECORD_KEY).agg(F.min_by(F.struct(*rest), F.lit(0)).alias("_r"))
+    return one.select(*RECORD_KEY, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*log.columns)
 
 
 def list_partitions(log: DataFrame) -> DataFrame:

@@ -517,7 +517,11 @@ def slice_log(
             raise DataLossError(f"offsets outside the log in {len(lost)} partitions: {lost[:20]}")
         log_.warning("reading past the log's extent in %d partitions; returning what exists", len(lost))
     records = fetch_collected(log, rows)
-    return records.dropDuplicates(RECORD_KEY) if dedupe else records
+    if not dedupe:
+        return records
+    from logslice.operators.extents import distinct_records
+
+    return distinct_records(records)
 
 
 def ranges_frame(spark, rows: list[tuple]) -> DataFrame:
