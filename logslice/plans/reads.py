@@ -179,6 +179,13 @@ def tombstone_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.tombstone_audit(read_table(spark, tables_dir, "records"))
 
 
+# Records whose payload bytes are not well-formed UTF-8.
+INVALID_UTF8_VALUES_SQL = """
+SELECT DISTINCT topic, "partition", "offset", CAST(octet_length(value) AS INTEGER) AS n_bytes
+FROM records WHERE value IS NOT NULL AND try(decode(value)) IS NULL
+"""
+
+
 def invalid_utf8_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose payload is not well-formed UTF-8 text, with its byte length."""
     return audit.invalid_utf8_values(read_table(spark, tables_dir, "records"))
