@@ -111,7 +111,7 @@ def explode_offsets(df: DataFrame, map_col: str, keep: list[str]) -> DataFrame:
         *keep,
         "topic",
         F.explode("_parts").alias("_partition", "offset"),
-    ).select(*keep, "topic", F.col("_partition").cast("int").alias("partition"), "offset")
+    ).select(*keep, "topic", F.col("_partition").try_cast("int").alias("partition"), "offset")
 
 
 def offsets_json_by(df: DataFrame, group_cols: list[str], offset_col: str = "offset") -> DataFrame:

@@ -129,7 +129,7 @@ def problem_column() -> Column:
     )
     numbers = ["recent_num", "multiply_factor", "max_size_per_partition"]
     number_bad = ~(_int_ok(F.col("recent_num")) & _int_ok(F.col("multiply_factor")) & _int_ok(F.col("max_size_per_partition")))
-    as_long = {c: F.col(c).cast("bigint") for c in numbers}
+    as_long = {c: F.col(c).try_cast("bigint") for c in numbers}
     range_bad = (
         F.coalesce(as_long["multiply_factor"] <= 0, F.lit(False))
         | F.coalesce(as_long["max_size_per_partition"] <= 0, F.lit(False))
@@ -160,7 +160,7 @@ def _selected_partitions(req: DataFrame, tps: DataFrame) -> DataFrame:
         req.where(F.col("_assign").isNotNull())
         .select("request_id", F.explode("_assign").alias("topic", "_ps"))
         .select("request_id", "topic", F.explode("_ps").alias("_p"))
-        .select("request_id", "topic", F.col("_p").cast("int").alias("partition"))
+        .select("request_id", "topic", F.col("_p").try_cast("int").alias("partition"))
         .join(tps, on=["topic", "partition"])
     )
     # Patterns are matched against the (small) list of the log's partitions.
@@ -203,9 +203,9 @@ def run_requests(requests: DataFrame, log: DataFrame, default_tz: str) -> DataFr
         "_end_map",
         F.unix_micros("_start_ts").alias("_s"),
         F.unix_micros("_end_ts").alias("_e"),
-        F.col("recent_num").cast("bigint").alias("_recent"),
-        F.col("multiply_factor").cast("bigint").alias("_factor"),
-        F.col("max_size_per_partition").cast("bigint").alias("_size"),
+        F.col("recent_num").try_cast("bigint").alias("_recent"),
+        F.col("multiply_factor").try_cast("bigint").alias("_factor"),
+        F.col("max_size_per_partition").try_cast("bigint").alias("_size"),
         F.coalesce(F.lower(F.col("fail_on_data_loss")) == "true", F.lit(True)).alias("_strict"),
         "value_like",
     )
@@ -275,7 +275,7 @@ def run_requests(requests: DataFrame, log: DataFrame, default_tz: str) -> DataFr
             )
         ).alias("_t"),
     ).select("request_id", F.col("_t.key").alias("topic"), F.explode(F.map_keys("_t.value")).alias("_p"))
-    unknown = named.select("request_id", "topic", F.col("_p").cast("int").alias("partition")).join(
+    unknown = named.select("request_id", "topic", F.col("_p").try_cast("int").alias("partition")).join(
         sel, on=["request_id", "topic", "partition"], how="left_anti"
     ).groupBy("request_id").agg(F.count("*").alias("_unknown"))
     nonempty = F.col("from_offset") < F.col("until_offset")

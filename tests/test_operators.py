@@ -143,3 +143,10 @@ def test_data_loss_pieces(spark):
     req = ranges_frame(spark, [("t", 0, 5, 25), ("t", 1, 0, 5), ("t", 2, 3, 9)])
     got = sorted(tuple(r) for r in checks.data_loss(ext, req).collect())
     assert got == [("t", 0, "head", 5, 10), ("t", 0, "tail", 20, 25), ("t", 2, "all", 3, 9)]
+
+
+def test_oversized_partition_numbers_do_not_fail_a_job(spark):
+    # Made-up saved offsets naming a partition number too large for an int.
+    df = spark.createDataFrame([(1, '{"a":{"99999999999":5,"0":1}}')], "id long, o string")
+    rows = explode_offsets(df.withColumn("_m", offsets_map("o")), "_m", ["id"]).collect()
+    assert {(r["partition"], r["offset"]) for r in rows} == {(None, 5), (0, 1)}
