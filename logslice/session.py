@@ -14,13 +14,22 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session, or None (e.g. under Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def _configured_dir(spark: SparkSession) -> str | None:
-    sc = spark.sparkContext
-    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None)
     if base:
         return base
-    current = sc.getCheckpointDir()
-    return current or None
+    sc = _context(spark)
+    if sc is None:
+        return None
+    return sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir() or None
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -28,12 +37,13 @@ def shared_dir(spark: SparkSession) -> str:
     base = _configured_dir(spark)
     if base:
         return base.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = _context(spark)
+    master = spark.conf.get("spark.master", None) or (sc.master if sc is not None else "")
+    if sc is None or not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     base = tempfile.mkdtemp(prefix="logslice-")
-    spark.sparkContext.setCheckpointDir(base)
-    return spark.sparkContext.getCheckpointDir() or base
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir() or base
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
@@ -42,8 +52,8 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable, reusing the configured folder when present."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    if sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
