@@ -7,7 +7,7 @@ key or topic that holds a third of all rows still sends one row per task to the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logslice.functions.text import contains_bytes, is_invalid_utf8, like_bytes
@@ -94,3 +94,74 @@ def topics_vs_catalog(log: DataFrame, catalog: DataFrame) -> DataFrame:
         "topic", F.when(F.col("_c").isNull(), "log_only").otherwise("catalog_only").alias("side")
     )
 
+
+
+# Beyond this many catalogue topics the per-topic cutoffs are joined instead of being
+# written into the plan as a literal map.
+MAX_LITERAL_TOPICS = 10_000
+
+
+def _deletes(policy: Column) -> Column:
+    """True when a ``cleanup.policy`` value (comma list) includes ``delete``."""
+    return F.array_contains(F.transform(F.split(F.coalesce(policy, F.lit("")), ","), F.trim), "delete")
+
+
+def retention_audit(log: DataFrame, catalog: DataFrame, as_of_micros: int) -> DataFrame:
+    """Per catalogue topic, how the archive compares with the topic's time retention.
+
+    ``retention_cutoff`` is ``as_of`` minus ``retention_ms`` for topics whose cleanup
+    policy deletes by time (null otherwise). ``past_retention`` counts archived records
+    older than it: the broker has dropped them, so the archive holds the only copy.
+    ``short_of_retention`` is true when the topic predates the cutoff but the archive's
+    oldest record is newer than it, i.e. the broker may still hold older records the
+    archive lacks. Records with timestampType -1 carry no time and count only in
+    ``records``; repeated copies of a record count once.
+
+    Output: ``topic, cleanup_policy, retention_ms, records, oldest_timestamp,
+    retention_cutoff, past_retention, short_of_retention``.
+    """
+    cutoff = F.when(
+        _deletes(F.col("cleanup_policy")) & F.col("retention_ms").isNotNull(),
+        F.timestamp_micros(F.lit(as_of_micros) - F.col("retention_ms") * 1000),
+    )
+    cat = catalog.select("topic", "cleanup_policy", F.col("retention_ms").cast("bigint"), "created_at").withColumn(
+        "retention_cutoff", cutoff
+    )
+    # One row per record with its usable time; the first aggregate is keyed by offset, so
+    # a topic or partition holding a third of the log is still spread over every task.
+    timed = F.when(F.col("timestampType") != -1, F.col("timestamp"))
+    per_record = log.select(*RECORD_KEY, timed.alias("_ts")).groupBy(*RECORD_KEY).agg(F.min("_ts").alias("_ts"))
+    rows = (
+        cat.where(F.col("retention_cutoff").isNotNull())
+        .select("topic", F.unix_micros("retention_cutoff").alias("c"))
+        .limit(MAX_LITERAL_TOPICS + 1)
+        .collect()
+    )
+    if len(rows) <= MAX_LITERAL_TOPICS:
+        entries = [F.lit(x) for r in rows for x in (r["topic"], r["c"])]
+        lookup = F.create_map(*entries) if entries else F.create_map().cast("map<string,bigint>")
+        flagged = per_record.withColumn("_cut", F.timestamp_micros(F.element_at(lookup, F.col("topic"))))
+    else:
+        flagged = per_record.join(
+            cat.select("topic", F.col("retention_cutoff").alias("_cut")), on="topic", how="left"
+        )
+    per_topic = flagged.groupBy("topic").agg(
+        F.count("*").alias("records"),
+        F.min("_ts").alias("oldest_timestamp"),
+        F.count(F.when(F.col("_ts") < F.col("_cut"), True)).alias("_past"),
+    )
+    out = cat.join(per_topic, on="topic", how="left")
+    return out.select(
+        "topic",
+        "cleanup_policy",
+        "retention_ms",
+        F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),
+        "oldest_timestamp",
+        "retention_cutoff",
+        F.when(F.col("retention_cutoff").isNotNull(), F.coalesce(F.col("_past"), F.lit(0))).cast("bigint").alias(
+            "past_retention"
+        ),
+        (
+            (F.col("created_at") < F.col("retention_cutoff")) & (F.col("oldest_timestamp") > F.col("retention_cutoff"))
+        ).alias("short_of_retention"),
+    )

@@ -228,3 +228,46 @@ SELECT topic, 'catalog_only' AS side FROM topics WHERE topic NOT IN (SELECT DIST
 def unlisted_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topics in the log but not in the catalogue, and catalogue topics without records."""
     return audit.topics_vs_catalog(read_table(spark, tables_dir, "records"), read_table(spark, tables_dir, "topics"))
+
+
+# Per catalogue topic: archived records, the oldest usable timestamp, and the records older
+# than the time-retention cutoff measured from the latest broker snapshot.
+TOPIC_RETENTION_AUDIT_SQL = """
+WITH snap AS (SELECT max(taken_at) AS t FROM offset_snapshots),
+cat AS (
+  SELECT topic, cleanup_policy, retention_ms, created_at,
+         CASE WHEN retention_ms IS NOT NULL AND list_contains(list_transform(string_split(coalesce(cleanup_policy, ''), ','), lambda x: trim(x)), 'delete')
+              THEN (SELECT t FROM snap) - to_microseconds(retention_ms * 1000) END AS retention_cutoff
+  FROM topics
+),
+r AS (
+  SELECT topic, "partition", "offset", min(CASE WHEN timestampType <> -1 THEN "timestamp" END) AS ts
+  FROM records GROUP BY topic, "partition", "offset"
+),
+t AS (SELECT topic, count(*) AS records, min(ts) AS oldest_timestamp FROM r GROUP BY topic)
+SELECT c.topic, c.cleanup_policy, c.retention_ms, coalesce(t.records, 0)::BIGINT AS records, t.oldest_timestamp,
+       c.retention_cutoff,
+       CASE WHEN c.retention_cutoff IS NOT NULL
+            THEN (SELECT count(*) FROM r WHERE r.topic = c.topic AND r.ts < c.retention_cutoff) END::BIGINT AS past_retention,
+       c.created_at < c.retention_cutoff AND t.oldest_timestamp > c.retention_cutoff AS short_of_retention
+FROM cat c LEFT JOIN t USING (topic)
+"""
+
+
+def topic_retention_audit(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """Per catalogue topic, the archive against the topic's time retention.
+
+    The cutoff is measured from ``as_of`` (UTC ``yyyy-MM-dd HH:mm:ss``), by default the
+    time of the latest broker snapshot. It shows which topics' archives hold records the
+    broker has already deleted (the only copy left) and which start later than what the
+    broker still keeps.
+    """
+    if as_of is None:
+        snaps = read_table(spark, tables_dir, "offset_snapshots")
+        micros = snaps.agg(F.unix_micros(F.max("taken_at")).alias("t")).first()["t"]
+        if micros is None:
+            raise ValueError("no broker snapshots to measure retention from; give as_of")
+    else:
+        micros = parse_time_micros(spark, as_of, "yyyy-MM-dd HH:mm:ss", "UTC")
+    recs = read_table(spark, tables_dir, "records")
+    return audit.retention_audit(recs, read_table(spark, tables_dir, "topics"), micros)
