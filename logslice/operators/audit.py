@@ -103,7 +103,7 @@ MAX_LITERAL_TOPICS = 10_000
 
 def _deletes(policy: Column) -> Column:
     """True when a ``cleanup.policy`` value (comma list) includes ``delete``."""
-    return F.array_contains(F.transform(F.split(F.coalesce(policy, F.lit("")), ","), F.trim), "delete")
+    return F.array_contains(F.transform(F.split(F.coalesce(policy, F.lit("")), ","), lambda x: F.trim(x)), "delete")
 
 
 def retention_audit(log: DataFrame, catalog: DataFrame, as_of_micros: int) -> DataFrame:
