@@ -116,13 +116,17 @@ def offset_gaps(log: DataFrame, block: int = BLOCK_OFFSETS) -> DataFrame:
     return gaps.select(*TP, (F.col("_prev") + 1).alias("gap_from"), F.col("offset").alias("gap_until"))
 
 
-def late_records(log: DataFrame, block: int = BLOCK_OFFSETS) -> DataFrame:
+def late_records(log: DataFrame, block: int = BLOCK_OFFSETS, prior: DataFrame | None = None) -> DataFrame:
     """Records whose timestamp is earlier than that of some record before them in their partition.
 
     Records with ``timestampType`` -1 carry no time and are ignored. Output
     ``topic, partition, offset, timestamp, lag_ms`` where ``lag_ms`` is the greatest earlier
     timestamp minus the record's, in milliseconds. The running maximum is computed within
     offset blocks and seeded with the maximum of all earlier blocks.
+
+    ``prior`` (``topic, partition, max_timestamp``) gives, per partition, the greatest
+    timestamp of records that precede all of ``log``'s (for example, those handled by an
+    earlier micro-batch); it is joined onto the per-block table, never onto the records.
     """
     recs = log.where(F.col("timestampType") != -1).select(*RECORD_KEY, "timestamp").dropDuplicates(RECORD_KEY)
     recs = _blocked(recs, block)
@@ -131,6 +135,10 @@ def late_records(log: DataFrame, block: int = BLOCK_OFFSETS) -> DataFrame:
     blocks = recs.groupBy(*TP, "_blk").agg(F.max("timestamp").alias("_bmax"))
     block_w = Window.partitionBy(*TP).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     seed = blocks.select(*TP, "_blk", F.max("_bmax").over(block_w).alias("_seed"))
+    if prior is not None:
+        seed = seed.join(prior.select(*TP, F.col("max_timestamp").alias("_prior")), on=TP, how="left").select(
+            *TP, "_blk", F.greatest(F.col("_seed"), F.col("_prior")).alias("_seed")
+        )
     joined = inner.join(seed, on=TP + ["_blk"], how="inner")
     before = F.greatest(F.col("_runmax"), F.col("_seed"))
     late = joined.withColumn("_before", before).where(F.col("timestamp") < F.col("_before"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logslice.operators import bookmarks as bm
 from logslice.operators import snapshots
 from logslice.operators.extents import log_extents
+from logslice.plans.integrity import FIND_LATE_RECORDS_SQL
 from logslice.schema import RECORD_KEY, TP
 from logslice.session import new_work_dir
 from logslice.sources.logs import read_table
@@ -16,6 +18,7 @@ from logslice.streaming.stream import (
     run_to_end,
     running_match_counts,
     stream_log as _stream_log,
+    write_late_records,
     write_log_stream,
     write_snapshots,
 )
@@ -113,3 +116,23 @@ def stream_resume_from_bookmark(spark: SparkSession, tables_dir: str, group: str
         assign.setdefault(t, []).append(p)
     followed = _stream_log(records_stream(spark, tables_dir), assign=assign, start_offsets=start)
     return _run_into_folder(spark, followed.select(*RECORD_KEY), "stream-bookmark").select(*RECORD_KEY)
+
+
+# The stream reports the same late records as one batch pass over the whole table.
+STREAM_LATE_RECORDS_SQL = FIND_LATE_RECORDS_SQL
+
+
+def stream_late_records(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Late records found by following the records table as a stream, batch by batch.
+
+    Each micro-batch is checked by the distributed batch operator, seeded with the
+    greatest timestamp seen so far in each partition.
+    """
+    work = new_work_dir(spark, "stream-late")
+    stream = records_stream(spark, tables_dir, max_files_per_trigger)
+    run_to_end(write_late_records(stream, f"{work}/late", f"{work}/state", f"{work}/checkpoint"))
+    cols = ["topic", "partition", "offset", "timestamp", "lag_ms"]
+    try:
+        return spark.read.parquet(f"{work}/late").select(*cols)
+    except AnalysisException:
+        return spark.createDataFrame([], "topic string, partition int, offset bigint, timestamp timestamp, lag_ms bigint")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logslice.operators.audit import count_matches
+from logslice.operators.checks import late_records
 from logslice.session import new_work_dir
 from logslice.sources.logs import read_archive
 from logslice.streaming.stream import (
@@ -13,6 +14,7 @@ from logslice.streaming.stream import (
     running_match_counts,
     start_predicate,
     stream_log,
+    write_late_records,
     write_log_stream,
     write_snapshots,
 )
@@ -81,3 +83,32 @@ def test_start_predicate_filters_by_partition(spark):
     assert all(o >= 10 for p, o in kept if p == 0)
     assert any(p == 1 and o < 10 for p, o in kept)
     assert log.where(F.col("partition") == 1).count() == log.where(pred & (F.col("partition") == 1)).count()
+
+
+def _late_steps(spark):
+    # Made-up records in three arrivals, each holding later offsets of its partitions.
+    first = [("s", 0, o, o * 10, "a") for o in range(10)] + [("s", 1, o, 100 + o, "a") for o in range(5)]
+    second = [("s", 0, o, o * 10, "b") for o in range(10, 20)]
+    second[3] = ("s", 0, 13, 55, "b")  # late against the first arrival only
+    second += [first[9], ("s", 2, 7, 3, "b"), ("s", 2, 8, 1, "b")]  # a re-sent copy; a new partition
+    third = [("s", 1, 5, 90, "c"), ("s", 1, 6, 200, "c"), ("s", 1, 7, 150, "c"), ("s", 2, 9, 2, "c")]
+    untimed = F.when(F.col("offset") == 16, F.lit(-1)).otherwise(F.col("timestampType"))
+    return [make_log(spark, rows).withColumn("timestampType", untimed) for rows in (first, second, third)]
+
+
+def test_late_records_stream_matches_the_batch_check_across_a_restart(spark):
+    work = new_work_dir(spark, "test-late")
+    landing, out, state, ck = f"{work}/in", f"{work}/late", f"{work}/state", f"{work}/ck"
+    steps = _late_steps(spark)
+    for i, step in enumerate(steps):
+        # One file per arrival: within a partition, later files hold later offsets.
+        step.coalesce(1).write.parquet(landing, mode="append")
+        if i == 0:
+            continue
+        run_to_end(write_late_records(read_log_stream(spark, landing, max_files_per_trigger=1), out, state, ck))
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select("topic", "partition", "offset", "lag_ms").collect())
+    whole = steps[0].unionByName(steps[1]).unionByName(steps[2])
+    want = sorted(tuple(r) for r in late_records(whole).select("topic", "partition", "offset", "lag_ms").collect())
+    assert got == want
+    assert ("s", 0, 13, 65_000) in got and ("s", 1, 5, 14_000) in got
+    assert ("s", 1, 7, 50_000) in got and ("s", 2, 9, 1_000) in got
