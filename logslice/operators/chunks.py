@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logslice.operators.slicing import MAX_BROADCAST_RANGES, MAX_LITERAL_RANGES, collect_ranges, range_predicate
+from logslice.operators.slicing import MAX_LITERAL_RANGES, collect_ranges, range_predicate
 from logslice.schema import RECORD_KEY, TP
+from logslice.session import ensure_checkpoint_dir
 
 # Chunk numbers are generated in blocks of this many, so no generated array grows with
 # the length of a range.
@@ -107,15 +108,20 @@ def rebalance(
     plan = plan.where(F.col("n_chunks") > 0)
     w = Window.orderBy(*TP, "from_offset").rowsBetween(Window.unboundedPreceding, -1)
     plan = plan.withColumn("base", F.coalesce(F.sum("n_chunks").over(w), F.lit(0)).cast("bigint"))
-    rows = collect_ranges(plan, MAX_BROADCAST_RANGES)
-    if rows is None:
-        raise ValueError(f"more than {MAX_BROADCAST_RANGES} ranges to rebalance")
-    total = sum(r["n_chunks"] for r in rows)
+    rows = collect_ranges(plan)
+    if rows is not None:
+        total = sum(r["n_chunks"] for r in rows)
+        chunk_table = spark.createDataFrame(rows, plan.schema)
+    else:
+        # Too many ranges for the driver: pin the plan once and join it without broadcast.
+        ensure_checkpoint_dir(spark)
+        chunk_table = plan.checkpoint(eager=True)
+        total = chunk_table.agg(F.sum("n_chunks").alias("n")).first()["n"] or 0
     if total == 0:
         return log.where(F.lit(False)).withColumn("chunk", F.lit(0))
     if total >= 2**31:
         raise ValueError("too many chunks for one read")
-    local = spark.createDataFrame(rows, plan.schema).select(
+    local = chunk_table.select(
         F.col("topic").alias("_c_topic"),
         F.col("partition").alias("_c_partition"),
         F.col("from_offset").alias("_c_from"),
@@ -124,7 +130,7 @@ def rebalance(
         F.col("base").alias("_c_base"),
     )
     candidates = log
-    nonempty = [r for r in rows if r["from_offset"] < r["until_offset"]]
+    nonempty = [r for r in rows or [] if r["from_offset"] < r["until_offset"]]
     if 0 < len(nonempty) <= MAX_LITERAL_RANGES:
         candidates = log.where(range_predicate(nonempty))
     cond = (
@@ -133,7 +139,7 @@ def rebalance(
         & (candidates["offset"] >= local["_c_from"])
         & (candidates["offset"] < local["_c_until"])
     )
-    tagged = candidates.join(F.broadcast(local), cond, "inner")
+    tagged = candidates.join(F.broadcast(local) if rows is not None else local, cond, "inner")
     chunk = F.when(F.col("_c_step") == 0, F.lit(0).cast("bigint")).otherwise(
         F.expr("(offset - _c_from) div _c_step")
     )

@@ -348,8 +348,37 @@ def in_ranges(log: DataFrame, rows: list[Row] | None, flag: str) -> DataFrame:
     return joined.select(*log.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
 
 
-def collect_ranges(ranges: DataFrame, limit: int = MAX_BROADCAST_RANGES) -> list[Row] | None:
-    """The rows of a ranges table when there are at most ``limit`` of them, else None."""
+def flag_ranges(log: DataFrame, ranges: DataFrame, flag: str) -> DataFrame:
+    """``log`` with a boolean column ``flag``: whether the record lies in one of ``ranges``.
+
+    Ranges that fit on the driver go through :func:`in_ranges` (literal predicate or
+    broadcast); more are left-joined on the partition key, where adaptive execution splits
+    hot partitions. Ranges of one partition must not overlap.
+    """
+    cols = ranges.select(*TP, "from_offset", "until_offset")
+    rows = collect_ranges(cols)
+    if rows is not None:
+        return in_ranges(log, rows, flag)
+    r = cols.where(F.col("from_offset") < F.col("until_offset")).select(
+        F.col("topic").alias("_r_topic"),
+        F.col("partition").alias("_r_partition"),
+        F.col("from_offset").alias("_r_from"),
+        F.col("until_offset").alias("_r_until"),
+        F.lit(True).alias(flag),
+    )
+    cond = (
+        (log["topic"] == r["_r_topic"])
+        & (log["partition"] == r["_r_partition"])
+        & (log["offset"] >= r["_r_from"])
+        & (log["offset"] < r["_r_until"])
+    )
+    joined = log.join(r, cond, "left")
+    return joined.select(*log.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
+
+
+def collect_ranges(ranges: DataFrame, limit: int | None = None) -> list[Row] | None:
+    """The rows of a ranges table when there are at most ``limit`` (default ``MAX_BROADCAST_RANGES``), else None."""
+    limit = MAX_BROADCAST_RANGES if limit is None else limit
     rows = ranges.limit(limit + 1).collect()
     return rows if len(rows) <= limit else None
 
@@ -490,7 +519,55 @@ def slice_log(
     ranges = ranges_from_bounds(bounds, spec)
     rows = collect_ranges(ranges)
     if rows is None:
-        raise SliceError(f"more than {MAX_BROADCAST_RANGES} partitions in one slice; use fetch_ranges")
+        records = _slice_distributed(log, ranges, spec, fail_on_data_loss)
+    else:
+        records = _slice_collected(log, rows, spec, fail_on_data_loss)
+    if not dedupe:
+        return records
+    from logslice.operators.extents import distinct_records
+
+    return distinct_records(records)
+
+
+def _slice_distributed(log: DataFrame, ranges: DataFrame, spec, fail_on_data_loss: bool) -> DataFrame:
+    """Checks and fetch for slices over more partitions than fit on the driver.
+
+    The ranges are pinned once in the checkpoint folder; the coverage and data-loss checks
+    are joins whose first few problems are brought back for the error message, and the
+    fetch is a shuffle join on the partition key.
+    """
+    from logslice.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(log.sparkSession)
+    ranges = ranges.checkpoint(eager=True)
+    selected = ranges.select(*TP).withColumn("_s", F.lit(True))
+    for name, used, value in (
+        ("start_offsets", spec.uses_start_offsets, spec.start_offsets),
+        ("end_offsets", spec.uses_end_offsets, spec.end_offsets),
+    ):
+        if used and not isinstance(value, str):
+            named = value if isinstance(value, DataFrame) else offsets_table(log.sparkSession, value)
+            named = named.select(*TP).distinct().withColumn("_n", F.lit(True))
+            both = selected.join(named, on=TP, how="full_outer")
+            problems = both.where(F.col("_s").isNull() | F.col("_n").isNull()).select(
+                *TP, F.when(F.col("_n").isNull(), "missing").otherwise("unknown").alias("problem")
+            )
+            shown = [tuple(r) for r in problems.limit(20).collect()]
+            if shown:
+                raise SliceError(f"{name} must name exactly the selected partitions: {shown}")
+    nonempty = F.col("from_offset").isNotNull() & F.col("until_offset").isNotNull() & (F.col("from_offset") < F.col("until_offset"))
+    outside = (F.col("from_offset") < F.col("begin_offset")) | (F.col("until_offset") > F.col("end_offset"))
+    lost = [tuple(r) for r in ranges.where(nonempty & outside).select(*TP, "from_offset", "until_offset").limit(20).collect()]
+    if lost:
+        if fail_on_data_loss:
+            raise DataLossError(f"offsets outside the log in some partitions, for example {lost}")
+        log_.warning("reading past the log's extent in some partitions; returning what exists")
+    log_.warning("more than %d partitions in one slice: fetching with a shuffle join", MAX_BROADCAST_RANGES)
+    return _semi_join(log, ranges.where(nonempty), broadcast=False)
+
+
+def _slice_collected(log: DataFrame, rows: list[Row], spec, fail_on_data_loss: bool) -> DataFrame:
+    """Checks on the driver and a literal or broadcast fetch, for ranges that fit there."""
     selected = [(r["topic"], r["partition"]) for r in rows]
     for name, used, value in (
         ("start_offsets", spec.uses_start_offsets, spec.start_offsets),
@@ -498,7 +575,8 @@ def slice_log(
     ):
         if used and not isinstance(value, str):
             if isinstance(value, DataFrame):
-                named = [(r["topic"], r["partition"]) for r in value.select(*TP).collect()]
+                named_rows = value.select(*TP).distinct().limit(MAX_BROADCAST_RANGES + 1).collect()
+                named = [(r["topic"], r["partition"]) for r in named_rows]
             else:
                 named = [(t, p) for t, p, _ in parse_offsets_param(value)]
             problems = offset_coverage_rows(selected, named)
@@ -516,12 +594,7 @@ def slice_log(
         if fail_on_data_loss:
             raise DataLossError(f"offsets outside the log in {len(lost)} partitions: {lost[:20]}")
         log_.warning("reading past the log's extent in %d partitions; returning what exists", len(lost))
-    records = fetch_collected(log, rows)
-    if not dedupe:
-        return records
-    from logslice.operators.extents import distinct_records
-
-    return distinct_records(records)
+    return fetch_collected(log, rows)
 
 
 def ranges_frame(spark, rows: list[tuple]) -> DataFrame:

@@ -12,7 +12,7 @@ from logslice.operators import slicing
 from logslice.operators.selection import select_partitions
 from logslice.plans._sql import bytes_contains, offsets_values, resolved, slice_sql, utc
 from logslice.schema import LOG_COLUMNS, RECORD_KEY, TP
-from logslice.session import new_work_dir
+from logslice.session import ensure_checkpoint_dir, new_work_dir
 from logslice.sources.logs import read_archive, read_table, write_log
 
 ISO = "yyyy-MM-dd HH:mm:ss"
@@ -240,12 +240,18 @@ def match_counts_by_partition(
     records = read_table(spark, tables_dir, "records")
     ranges = slicing.slice_ranges(records, start_time=start, end_time=end, time_format=ISO, tz=tz)
     rows = slicing.collect_ranges(ranges)
-    sliced = slicing.fetch_collected(records, rows)
+    if rows is not None:
+        sliced = slicing.fetch_collected(records, rows)
+        every = spark.createDataFrame([(r["topic"], r["partition"]) for r in rows], "topic string, partition int")
+    else:
+        ensure_checkpoint_dir(spark)
+        ranges = ranges.checkpoint(eager=True)
+        sliced = slicing.fetch_ranges(records, ranges)
+        every = ranges.select(*TP)
     per = sliced.select(*RECORD_KEY, contains_bytes("value", text).alias("_m")).groupBy(*RECORD_KEY).agg(
         F.max("_m").alias("_m")
     )
     counts = per.groupBy(*TP).agg(F.count("*").alias("records"), F.sum(F.col("_m").cast("bigint")).alias("matches"))
-    every = spark.createDataFrame([(r["topic"], r["partition"]) for r in rows], "topic string, partition int")
     return every.join(counts, on=TP, how="left").select(
         *TP, F.coalesce("records", F.lit(0)).alias("records"), F.coalesce("matches", F.lit(0)).alias("matches")
     )
@@ -319,7 +325,7 @@ def time_slice_vs_filter_diff(
     """
     records = select_partitions(read_table(spark, tables_dir, "records"), topics=topics)
     ranges = slicing.slice_ranges(records, start_time=start, end_time=end, time_format=ISO, tz=tz)
-    in_slice = slicing.in_ranges(records, slicing.collect_ranges(ranges), "_slice")
+    in_slice = slicing.flag_ranges(records, ranges, "_slice")
     s = parse_time_micros(spark, start, ISO, tz)
     e = parse_time_micros(spark, end, ISO, tz)
     in_filter = (F.col("timestamp") >= time_literal(s)) & (F.col("timestamp") < time_literal(e))

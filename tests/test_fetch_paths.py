@@ -52,3 +52,40 @@ def test_rebalance_over_many_ranges_keeps_rows(spark, ranges):
     spread = rebalance(records, rng, max_size=40)
     assert _keys(spread) == _keys(slicing.fetch_ranges(records, rng))
     assert spread.rdd.getNumPartitions() == split_ranges(rng, max_size=40).count()
+
+
+def test_slices_past_the_driver_limit_take_the_distributed_path(spark, sf01, monkeypatch):
+    records = read_table(spark, sf01, "records")
+    bounds = dict(topics="app.logs,payments", start_time="2025-03-06", end_time="2025-03-09", time_format="yyyy-MM-dd", tz="UTC")
+    on_driver = _keys(slicing.slice_log(records, **bounds))
+    last_n = _keys(slicing.slice_log(records, recent=7))
+    monkeypatch.setattr(slicing, "MAX_BROADCAST_RANGES", 2)
+    assert _keys(slicing.slice_log(records, **bounds)) == on_driver and on_driver
+    assert _keys(slicing.slice_log(records, recent=7)) == last_n
+
+
+def test_distributed_slice_checks_offsets_and_loss(spark, monkeypatch):
+    from logslice.operators.slicing import DataLossError, SliceError
+    from tests.helpers import make_log
+
+    # Made-up log: two partitions of offsets 5..14.
+    log = make_log(spark, [("t", p, o, o, "v") for p in (0, 1) for o in range(5, 15)])
+    monkeypatch.setattr(slicing, "MAX_BROADCAST_RANGES", 1)
+    with pytest.raises(SliceError):
+        slicing.slice_log(log, start_offsets={"t": {"0": 6}})
+    with pytest.raises(DataLossError):
+        slicing.slice_log(log, start_offsets={"t": {"0": 2, "1": 6}})
+    kept = _keys(slicing.slice_log(log, start_offsets={"t": {"0": 2, "1": 6}}, fail_on_data_loss=False))
+    assert kept == [("t", 0, o) for o in range(5, 15)] + [("t", 1, o) for o in range(6, 15)]
+
+
+def test_rebalance_and_flags_past_the_driver_limit(spark, ranges, monkeypatch):
+    records, rng = ranges
+    on_driver = _keys(rebalance(records, rng, max_size=40))
+    flagged = sorted(tuple(r) for r in slicing.flag_ranges(records, rng, "f").where("f").select(*RECORD_KEY).distinct().collect())
+    monkeypatch.setattr(slicing, "MAX_BROADCAST_RANGES", 5)
+    spread = rebalance(records, rng, max_size=40)
+    assert _keys(spread) == on_driver
+    assert spread.rdd.getNumPartitions() == split_ranges(rng, max_size=40).count()
+    again = sorted(tuple(r) for r in slicing.flag_ranges(records, rng, "f").where("f").select(*RECORD_KEY).distinct().collect())
+    assert again == flagged == on_driver
