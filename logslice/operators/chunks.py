@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from logslice.operators.slicing import MAX_LITERAL_RANGES, collect_ranges, range_predicate
 from logslice.schema import RECORD_KEY, TP
@@ -83,6 +84,30 @@ def split_ranges(ranges: DataFrame, factor: int | None = None, max_size: int | N
     )
 
 
+def _number_distributed(plan: DataFrame) -> tuple[DataFrame, int]:
+    """``plan`` with ``base``, the chunks of all ranges before it, and the total chunk count.
+
+    The plan is range-partitioned on its columns and pinned with ``checkpoint()``. Each of
+    its partitions is numbered by a running sum of its own, offset by the chunks of the
+    partitions before it; only one small row per partition reaches the driver. Ordering by
+    every column makes the numbering the same on every evaluation, because rows that tie
+    on all of them are interchangeable.
+    """
+    spark = plan.sparkSession
+    ensure_checkpoint_dir(spark)
+    order = [*TP, "from_offset", "until_offset", "step", "n_chunks"]
+    pinned = plan.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    starts, total = {}, 0
+    for r in sorted(pinned.groupBy("_pid").agg(F.sum("n_chunks").alias("n")).collect()):
+        starts[r["_pid"]] = total
+        total += r["n"]
+    start = F.create_map(*[F.lit(x) for kv in starts.items() for x in kv]) if starts else F.create_map()
+    w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n_chunks").over(w), F.lit(0))
+    numbered = pinned.withColumn("base", (start[F.col("_pid")] + before).cast("bigint")).drop("_pid")
+    return numbered, total
+
+
 def rebalance(
     log: DataFrame,
     ranges: DataFrame,
@@ -105,18 +130,18 @@ def rebalance(
         plan = base_ranges.withColumn("step", F.lit(0).cast("bigint")).withColumn("n_chunks", F.lit(1).cast("bigint"))
     else:
         plan = chunk_plan(base_ranges, factor, max_size)
-    plan = plan.where(F.col("n_chunks") > 0)
-    w = Window.orderBy(*TP, "from_offset").rowsBetween(Window.unboundedPreceding, -1)
-    plan = plan.withColumn("base", F.coalesce(F.sum("n_chunks").over(w), F.lit(0)).cast("bigint"))
+    plan = plan.where(F.col("n_chunks") > 0).select(*TP, "from_offset", "until_offset", "step", "n_chunks")
     rows = collect_ranges(plan)
     if rows is not None:
-        total = sum(r["n_chunks"] for r in rows)
-        chunk_table = spark.createDataFrame(rows, plan.schema)
+        # Each range's first task number is the count of chunks before it.
+        numbered, total = [], 0
+        for r in rows:
+            numbered.append((*r, total))
+            total += r["n_chunks"]
+        chunk_table = spark.createDataFrame(numbered, StructType([*plan.schema.fields, StructField("base", LongType())]))
     else:
-        # Too many ranges for the driver: pin the plan once and join it without broadcast.
-        ensure_checkpoint_dir(spark)
-        chunk_table = plan.checkpoint(eager=True)
-        total = chunk_table.agg(F.sum("n_chunks").alias("n")).first()["n"] or 0
+        # Too many ranges for the driver: number them distributed and join without broadcast.
+        chunk_table, total = _number_distributed(plan)
     if total == 0:
         return log.where(F.lit(False)).withColumn("chunk", F.lit(0))
     if total >= 2**31:
