@@ -81,9 +81,10 @@ def count_at_or_after(offsets: DataFrame, queries: DataFrame, carry: list[str],
     ``offsets`` holds distinct ``topic, partition, offset``. Offsets are grouped into
     bounded offset blocks. Blocks after a query's block contribute their count from one
     map-side-combined aggregate; only the blocks that contain a query position are
-    sorted, together with the query points, to count the offsets inside them. No
-    partition is gathered in one task, and the cost is one pass over the offsets however
-    many queries there are.
+    sorted, together with the query points, to count the offsets inside them. The later
+    blocks are summed by a running sum over one row per block, so no pairs of blocks are
+    formed, no partition's offsets are gathered in one task, and the cost is one pass
+    over the offsets however many queries there are.
     """
     q = queries.select(*TP, F.greatest(F.col("pos"), F.lit(0)).alias("_pos"), *carry).withColumn(
         "_blk", F.expr(f"_pos div {block}")
@@ -92,13 +93,14 @@ def count_at_or_after(offsets: DataFrame, queries: DataFrame, carry: list[str],
     offs = offsets.join(asked, on=TP, how="left_semi").withColumn("_blk", F.expr(f"offset div {block}"))
     counts = offs.groupBy(*TP, "_blk").agg(F.count("*").alias("_n"))
     qblocks = q.select(*TP, "_blk").distinct()
-    # Offsets in blocks after each query block.
-    later = (
-        qblocks.join(counts.withColumnRenamed("_blk", "_cblk"), on=TP)
-        .where(F.col("_cblk") > F.col("_blk"))
-        .groupBy(*TP, "_blk")
-        .agg(F.sum("_n").alias("_later"))
+    # Offsets in blocks after each query block: block rows and query-block rows of a
+    # partition in descending block order, a query block sorting before the count of its
+    # own block, so the running sum at a query block is the offsets in later blocks.
+    tally = counts.select(*TP, "_blk", "_n", F.lit(1).alias("_kind")).unionByName(
+        qblocks.select(*TP, "_blk", F.lit(0).cast("bigint").alias("_n"), F.lit(0).alias("_kind"))
     )
+    down = Window.partitionBy(*TP).orderBy(F.col("_blk").desc(), "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    later = tally.select(*TP, "_blk", "_kind", F.sum("_n").over(down).alias("_later")).where(F.col("_kind") == 0).drop("_kind")
     # Inside a query block: offsets and query points in offset order; a query point sorts
     # before an offset equal to it, so the running count is the offsets below it.
     null_carry = [F.lit(None).cast(queries.schema[c].dataType).alias(c) for c in carry]
