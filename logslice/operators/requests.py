@@ -10,11 +10,12 @@ requests is checked in one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logslice.functions.offsets_json import OFFSETS_MAP_TYPE
 from logslice.functions.times import parse_time_column
+from logslice.schema import TP
 from logslice.session import ensure_checkpoint_dir
 
 OPTION_COLUMNS = [
@@ -175,6 +176,55 @@ def _lookup(m: str) -> Column:
     return F.element_at(F.element_at(F.col(m), F.col("topic")), F.col("partition").cast("string"))
 
 
+def time_rank(ts: Column, times: list[int]) -> Column:
+    """How many of ``times`` (distinct epoch microseconds, ascending) are at or before ``ts``.
+
+    A balanced tree of comparisons, so each value costs about log2(len(times)) of them;
+    a null ``ts`` ranks 0.
+    """
+
+    def tree(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(ts >= F.timestamp_micros(F.lit(times[mid - 1])), tree(mid, hi)).otherwise(tree(lo, mid - 1))
+
+    return tree(0, len(times))
+
+
+def bounds_at_times(log: DataFrame, times: list[int]) -> tuple[DataFrame, DataFrame]:
+    """Per partition its offset extents, and its first offset at or after each of ``times``.
+
+    Returns ``topic, partition, begin_offset, end_offset`` and ``topic, partition, t,
+    first_offset`` (``t`` in epoch microseconds; times after a partition's last timestamp
+    are left out). Each record is ranked by the times at or before its timestamp, the
+    log is reduced to the smallest and largest offset per partition and rank (combined
+    map-side), and a suffix minimum over those at most ``len(times) + 1`` rows per
+    partition gives, for every time, the smallest offset of a record at or after it.
+    """
+    ranked = log.select(*TP, "offset", time_rank(F.col("timestamp"), times).alias("_b"))
+    per_rank = ranked.groupBy(*TP, "_b").agg(F.min("offset").alias("_m"), F.max("offset").alias("_x"))
+    extents = per_rank.groupBy(*TP).agg(F.min("_m").alias("begin_offset"), (F.max("_x") + 1).alias("end_offset"))
+    if not times:
+        return extents, log.sparkSession.createDataFrame([], "topic string, partition int, t bigint, first_offset bigint")
+    down = Window.partitionBy(*TP).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    up = Window.partitionBy(*TP).orderBy("_b")
+    suffix = per_rank.select(
+        *TP,
+        "_b",
+        F.min("_m").over(down).alias("first_offset"),
+        F.coalesce(F.lag("_b").over(up), F.lit(0)).alias("_p"),
+    )
+    # A record of rank b is at or after times 0 .. b-1; the smallest rank present above a
+    # time's index therefore gives that time's first offset, and each rank answers the
+    # time indexes between the rank present below it and itself.
+    idx = suffix.where(F.col("_b") > F.col("_p")).select(
+        *TP, "first_offset", F.explode(F.sequence(F.col("_p"), F.col("_b") - 1)).alias("_j")
+    )
+    t = F.element_at(F.array(*[F.lit(x) for x in times]), F.col("_j") + 1)
+    return extents, idx.select(*TP, t.cast("bigint").alias("t"), "first_offset")
+
+
 def run_requests(requests: DataFrame, log: DataFrame, default_tz: str) -> DataFrame:
     """Run every valid request against ``log`` together and report what each returns.
 
@@ -184,9 +234,9 @@ def run_requests(requests: DataFrame, log: DataFrame, default_tz: str) -> DataFr
     ``read_tasks`` (chunks by factor or size, one per partition otherwise), ``records``
     and ``matches`` of ``value_like``. Repeated copies of a record count once.
 
-    All requests share one aggregate over the log's offsets and timestamps (one column per
-    distinct time bound among them) and one pass over the records' keys; each record is
-    paired with the requests whose ranges hold it.
+    All requests share one aggregate over the log's offsets and timestamps, which finds
+    every distinct time bound among them at once (``bounds_at_times``), and one pass over
+    the records' keys; each record is paired with the requests whose ranges hold it.
     """
     from logslice.functions.text import like_bytes
     from logslice.operators.slicing import join_ranges
@@ -220,19 +270,13 @@ def run_requests(requests: DataFrame, log: DataFrame, default_tz: str) -> DataFr
     patterns = sorted(
         r["value_like"] for r in req.select("value_like").where(F.col("value_like").isNotNull()).distinct().collect()
     )
-    narrow = log.select("topic", "partition", "offset", "timestamp")
-    aggs = [F.min("offset").alias("begin_offset"), (F.max("offset") + 1).alias("end_offset")]
-    aggs += [F.min(F.when(F.col("timestamp") >= F.timestamp_micros(F.lit(t)), F.col("offset"))).alias(f"_f{i}") for i, t in enumerate(times)]
-    bounds = narrow.groupBy("topic", "partition").agg(*aggs)
-    firsts = F.array(*[F.struct(F.lit(t).alias("t"), F.col(f"_f{i}").alias("f")) for i, t in enumerate(times)]) if times else None
+    bounds, firsts = bounds_at_times(log.select("topic", "partition", "offset", "timestamp"), times)
     tps = bounds.select("topic", "partition")
     sel = _selected_partitions(req, tps)
     per = sel.join(req, on="request_id").join(bounds, on=["topic", "partition"])
-    if firsts is not None:
-        lookup = F.map_from_entries(firsts)
-        per = per.withColumn("_fs", F.element_at(lookup, F.col("_s"))).withColumn("_fe", F.element_at(lookup, F.col("_e")))
-    else:
-        per = per.withColumn("_fs", F.lit(None).cast("bigint")).withColumn("_fe", F.lit(None).cast("bigint"))
+    for col, name in (("_s", "_fs"), ("_e", "_fe")):
+        at = firsts.select(*TP, F.col("t").alias(col), F.col("first_offset").alias(name))
+        per = per.join(at, on=[*TP, col], how="left")
     begin, end = F.col("begin_offset"), F.col("end_offset")
 
     def resolved(c: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logslice.functions.offsets_json import explode_offsets, offsets_map
 from logslice.operators import bookmarks as bm
-from logslice.operators import checks
+from logslice.operators import checks, requests
 from logslice.operators.chunks import split_ranges
 from logslice.operators.slicing import ranges_frame
 from logslice.schema import OFFSETS_SCHEMA
@@ -150,3 +150,35 @@ def test_oversized_partition_numbers_do_not_fail_a_job(spark):
     df = spark.createDataFrame([(1, '{"a":{"99999999999":5,"0":1}}')], "id long, o string")
     rows = explode_offsets(df.withColumn("_m", offsets_map("o")), "_m", ["id"]).collect()
     assert {(r["partition"], r["offset"]) for r in rows} == {(None, 5), (0, 1)}
+
+
+@pytest.mark.parametrize("seed", [4, 5, 6])
+def test_bounds_at_times_match_brute_force(spark, seed):
+    log, rows = _random_log(spark, seed)
+    # One record without a timestamp: it counts for the extents but for no time.
+    untimed = spark.createDataFrame([(None, None, "t", 1, 10_000, None, 0, None)], log.schema)
+    log = log.unionByName(untimed)
+    rng = random.Random(seed)
+    secs = sorted({rng.randint(-50, 700) for _ in range(rng.randint(0, 12))} | {rows[0][3]})
+    base = log.where(F.col("offset") == rows[0][2]).select(F.unix_micros("timestamp")).first()[0] - rows[0][3] * 10**6
+    times = [base + s * 10**6 for s in secs]
+    extents, firsts = requests.bounds_at_times(log, times)
+    got_ext = sorted(tuple(r) for r in extents.collect())
+    parts = {p for _, p, _, _, _ in rows} | {1}
+    offs = {p: [o for _, q, o, _, _ in rows if q == p] + ([10_000] if p == 1 else []) for p in parts}
+    assert got_ext == sorted(("t", p, min(o), max(o) + 1) for p, o in offs.items())
+    got = sorted(tuple(r) for r in firsts.collect())
+    want = []
+    for p in parts:
+        for s, t in zip(secs, times):
+            after = [o for _, q, o, sec, _ in rows if q == p and sec >= s]
+            if after:
+                want.append(("t", p, t, min(after)))
+    assert got == sorted(want)
+
+
+def test_time_rank_counts_times_at_or_before(spark):
+    times = [10, 20, 30, 40, 50]
+    df = spark.createDataFrame([(v,) for v in [None, 0, 10, 15, 20, 49, 50, 99]], "us bigint")
+    got = [r[0] for r in df.select(requests.time_rank(F.timestamp_micros("us"), times)).collect()]
+    assert got == [0, 0, 1, 1, 2, 4, 5, 5]
