@@ -259,7 +259,7 @@ def range_predicate(rows: list[Row]) -> Column:
     return reduce(lambda a, b: a | b, terms)
 
 
-def _topic_envelope(rows: list[Row]) -> Column | None:
+def offset_envelope(rows: list[Row]) -> Column | None:
     """Coarse offset envelope of many ranges, for row-group skipping.
 
     One ``[min from, max until)`` per partition when there are few enough partitions,
@@ -313,7 +313,7 @@ def fetch_collected(log: DataFrame, rows: list[Row]) -> DataFrame:
         return log.where(F.lit(False))
     if len(rows) <= MAX_LITERAL_RANGES:
         return log.where(range_predicate(rows))
-    envelope = _topic_envelope(rows)
+    envelope = offset_envelope(rows)
     narrowed = log.where(envelope) if envelope is not None else log
     spark = log.sparkSession
     local = spark.createDataFrame(
@@ -439,7 +439,7 @@ def join_ranges(log: DataFrame, ranges: DataFrame, carry: list[str]) -> DataFram
         nonempty = [x for x in nonempty if x["from_offset"] < x["until_offset"]]
         if not nonempty:
             return log.where(F.lit(False)).select(*log.columns, *[F.lit(None).cast(r.schema[c].dataType).alias(c) for c in carry])
-        envelope = _topic_envelope(nonempty)
+        envelope = offset_envelope(nonempty)
         if envelope is not None:
             log = log.where(envelope)
         r = log.sparkSession.createDataFrame(nonempty, r.schema)

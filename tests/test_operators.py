@@ -182,3 +182,24 @@ def test_time_rank_counts_times_at_or_before(spark):
     df = spark.createDataFrame([(v,) for v in [None, 0, 10, 15, 20, 49, 50, 99]], "us bigint")
     got = [r[0] for r in df.select(requests.time_rank(F.timestamp_micros("us"), times)).collect()]
     assert got == [0, 0, 1, 1, 2, 4, 5, 5]
+
+
+@pytest.mark.parametrize(("limit", "null_offset"), [(None, False), (None, True), (1, True)])
+def test_distinct_records_keeps_one_row_per_record(spark, monkeypatch, limit, null_offset):
+    from logslice.operators import extents
+
+    if limit is not None:
+        monkeypatch.setattr(extents, "MAX_BROADCAST_COPIES", limit)
+    log, rows = _random_log(spark, 9)
+    odd = [(b"k", None, "u", 5, 2**40, None, 0, []), (b"k", None, "u", 5, 2**40, None, 0, [])]
+    want = {(t, p, o) for t, p, o, _, _ in rows} | {("u", 5, 2**40)}
+    if null_offset:
+        odd += [(None, None, "t", 0, None, None, -1, None)] * 2
+        want.add(("t", 0, -1))
+    log = log.unionByName(spark.createDataFrame(odd, log.schema))
+    out = extents.distinct_records(log).collect()
+    got = sorted((r["topic"], r["partition"], -1 if r["offset"] is None else r["offset"]) for r in out)
+    assert got == sorted(want)
+    # Copies keep their payload: every value of a record is one it was stored with.
+    stored = {(t, p, o): v.encode() for t, p, o, _, v in rows}
+    assert all(r["value"] == stored[(r["topic"], r["partition"], r["offset"])] for r in out if r["topic"] == "t" and r["offset"] is not None)
