@@ -19,6 +19,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,12 @@ WINDOW = 4
 _EDGE = re.compile(r"[^\s\x1c-\x1f](?= )")
 
 
+@lru_cache(1)
+def tree_codec(ranks_file: str) -> TreeCodec:
+    """The codec of this process."""
+    return TreeCodec(ranks_file)
+
+
 class TreeCodec:
     """Encodes and decodes with the ranks of a ``.tiktoken`` file and a split pattern.
 
@@ -152,7 +159,7 @@ def round_trip(docs: DataFrame, ranks_file: str, *, id_col: str = "doc_id", text
     names = ["doc_id", "ids", "decoded", *["text"] * keep_text]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = TreeCodec(ranks_file)
+        codec = tree_codec(ranks_file)
         for batch in batches:
             for part in range(0, len(batch), 200):
                 docs, texts = batch.slice(part, 200).columns

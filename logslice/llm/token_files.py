@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,18 @@ from logslice.session import new_work_dir
 MAX_LENGTH = 16
 STRIDE = 256
 BLOCK_IDS = 500_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 BLOCKS = "shard int, block int, before long, docs array<long>, lengths array<int>, ids binary"
 CODED = "shard int, block int, before long, docs array<long>, lengths array<int>, offsets array<long>, bits binary"
 
 
+@lru_cache(1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this process, so that tasks share the words it knows."""
+    return WordEncoder(path)
+
+
 class WordEncoder:
     """Encodes texts with the tokenizers library, each distinct piece between spaces and line feeds once.
 
@@ -63,7 +70,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, *, id_col: str =
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encoder, end = word_encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
         shard, block, before, held, size = 0, 0, 0, [], 0
 
         def row() -> pa.RecordBatch:
