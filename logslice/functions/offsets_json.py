@@ -18,6 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logslice.functions.strict_json import parse_object
 from logslice.schema import OFFSETS_SCHEMA
 
 OFFSETS_MAP_TYPE = "map<string,map<string,bigint>>"
@@ -78,15 +79,6 @@ def offsets_table(spark: SparkSession, value) -> DataFrame:
     return spark.createDataFrame(parse_offsets_param(value), OFFSETS_SCHEMA)
 
 
-def to_json_offsets(value) -> str:
-    """Offsets dict, or ``(topic, partition, offset)`` entries, as compact offsets JSON."""
-    entries = parse_offsets_param(value) if not isinstance(value, list) else value
-    nested: dict[str, dict[str, int]] = {}
-    for topic, part, off in sorted(entries, key=lambda e: (e[0].encode(), e[1])):
-        nested.setdefault(topic, {})[str(part)] = off
-    return json.dumps(nested, separators=(",", ":"), ensure_ascii=False)
-
-
 def offsets_map(text: str | Column) -> Column:
     """Row-wise parse of offsets JSON text; null unless it is a usable offsets object.
 
@@ -94,7 +86,7 @@ def offsets_map(text: str | Column) -> Column:
     integers. Surrounding white space and indentation are fine.
     """
     c = F.col(text) if isinstance(text, str) else text
-    parsed = F.from_json(F.trim(c), OFFSETS_MAP_TYPE, {"mode": "PERMISSIVE"})
+    parsed = parse_object(c, OFFSETS_MAP_TYPE)
     inner_ok = F.forall(
         F.map_values(parsed),
         lambda inner: inner.isNotNull()

@@ -31,8 +31,3 @@ def is_invalid_utf8(col: str | Column) -> Column:
     """True for a non-null payload whose bytes are not well-formed UTF-8."""
     c = F.col(col) if isinstance(col, str) else col
     return c.isNotNull() & ~F.is_valid_utf8(c.cast("string"))
-
-
-def display_text(col: str | Column) -> Column:
-    """Text for display: invalid sequences become U+FFFD, valid text is unchanged."""
-    return F.make_valid_utf8(as_text(col))

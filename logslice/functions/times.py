@@ -85,10 +85,22 @@ def time_literal(micros: int) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
+# What Spark accepts when it reads times: each letter with its longest run.
+_RUNS = {"G": 4, "y": 6, "M": 4, "L": 4, "d": 2, "D": 3, "a": 1, "h": 2, "H": 2, "k": 2, "K": 2, "m": 2, "s": 2, "S": 9, "V": 2, "z": 4, "O": 4, "X": 5, "x": 5, "Z": 5}
+
+
+def is_time_pattern(pattern: Column) -> Column:
+    """Whether Spark can read times by a pattern; an unknown one would fail the whole query."""
+    bare = F.regexp_replace(F.regexp_replace(pattern, "'[^']*'", ""), r"\[([^\[\]]*)\]", "$1")
+    too_long = "|".join(f"{letter}{{{n + 1}}}" for letter, n in _RUNS.items())
+    odd = r"(?<!V)V(?!V)|(?<!O)O{2,3}(?!O)"
+    return ~bare.rlike(rf"[A-Za-z&&[^{''.join(_RUNS)}]]|[\[\]{{}}#']|{too_long}|{odd}")
+
+
 def parse_time_column(text: Column, time_format: Column, tz: Column, default_tz: str) -> Column:
     """Row-wise version of :func:`parse_time_micros`: a TIMESTAMP, or null when it does not parse."""
     zone = F.coalesce(tz, F.lit(default_tz))
     has_zone = F.regexp_replace(time_format, "'[^']*'", "").rlike(f"[{_ZONE_LETTERS}]")
     value = F.when(has_zone, text).otherwise(F.concat(text, F.lit(" "), zone))
     pattern = F.when(has_zone, time_format).otherwise(F.concat(time_format, F.lit(" VV")))
-    return F.try_to_timestamp(value, pattern)
+    return F.when(is_time_pattern(time_format), F.try_to_timestamp(value, pattern))

@@ -15,54 +15,17 @@ from logslice.functions.offsets_json import offsets_table
 from logslice.functions.times import parse_time_micros, time_literal
 from logslice.schema import EARLIEST, LATEST, RECORD_KEY, TP
 
-# Up to this many repeated records are broadcast (three small columns each) so that only
-# their copies are shuffled; more are removed with a shuffle of every row.
-MAX_BROADCAST_COPIES = 200_000
-
 
 def distinct_records(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per record (topic, partition, offset); repeated copies count once.
 
-    Give ``columns`` to project first, so the shuffle that removes copies carries only
-    what the caller needs. The repeated records are found first (keys only, one job);
-    when there are at most ``MAX_BROADCAST_COPIES`` of them only their rows are shuffled.
+    Copies are identical, so any one stays. Removing them shuffles every row given: name the
+    ``columns`` needed, or drop copies after the rows are reduced. Archives written without
+    copies need no such step.
     """
     if columns is not None:
-        keep = list(dict.fromkeys(RECORD_KEY + list(columns)))
-        log = log.select(*keep)
-    rest = [c for c in log.columns if c not in RECORD_KEY]
-    if not rest:
-        return log.distinct()
-    # Find the repeated records with an aggregate over the key columns alone. When their
-    # number is bounded, records stored once pass through where they were read and only
-    # the copies are shuffled; otherwise every row is shuffled with its payload.
-    repeated = log.groupBy(*RECORD_KEY).count().where(F.col("count") > 1).select(*RECORD_KEY)
-    rows = repeated.limit(MAX_BROADCAST_COPIES + 1).collect()
-    if len(rows) > MAX_BROADCAST_COPIES:
-        return _one_per_key(log, rest)
-    if not rows:
-        return log
-    keys = F.broadcast(log.sparkSession.createDataFrame(rows, log.select(*RECORD_KEY).schema))
-    cond = [log[c].eqNullSafe(keys[c]) for c in RECORD_KEY]
-    single = log.join(keys, cond, "left_anti")
-    repeated_in = log
-    if all(r[c] is not None for r in rows for c in RECORD_KEY):
-        from logslice.operators.slicing import offset_envelope
-
-        # The copies' offset envelope lets the second read skip row groups holding none.
-        spans = [{"topic": r[0], "partition": r[1], "from_offset": r[2], "until_offset": r[2] + 1} for r in rows]
-        envelope = offset_envelope(spans)
-        if envelope is not None:
-            repeated_in = log.where(envelope)
-    copies = repeated_in.join(keys, [repeated_in[c].eqNullSafe(keys[c]) for c in RECORD_KEY], "left_semi")
-    return single.unionByName(_one_per_key(copies, rest))
-
-
-def _one_per_key(log: DataFrame, rest: list[str]) -> DataFrame:
-    # Copies are interchangeable: keep any one, with an aggregate that hashes instead of
-    # sorting the payloads (first() over binary columns falls back to a sort).
-    one = log.groupBy(*RECORD_KEY).agg(F.min_by(F.struct(*rest), F.lit(0)).alias("_r"))
-    return one.select(*RECORD_KEY, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*log.columns)
+        log = log.select(*dict.fromkeys(RECORD_KEY + list(columns)))
+    return log.dropDuplicates(RECORD_KEY)
 
 
 def list_partitions(log: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logslice.functions.offsets_json import OFFSETS_MAP_TYPE
+from logslice.functions.offsets_json import offsets_map
+from logslice.functions.strict_json import parse_object
 from logslice.functions.times import parse_time_column
 from logslice.schema import TP
 from logslice.session import ensure_checkpoint_dir
@@ -62,17 +63,6 @@ def normalized(requests: DataFrame) -> DataFrame:
     return requests.select(*[c for c in requests.columns if c not in OPTION_COLUMNS], *[_opt(c).alias(c) for c in OPTION_COLUMNS])
 
 
-def _offsets_json(c: Column) -> Column:
-    parsed = F.from_json(c, OFFSETS_MAP_TYPE)
-    ok = F.forall(
-        F.map_values(parsed),
-        lambda inner: inner.isNotNull()
-        & F.forall(F.map_keys(inner), lambda k: k.rlike(r"^[0-9]+$"))
-        & F.forall(F.map_values(inner), lambda v: v.isNotNull()),
-    )
-    return F.when(c.startswith("{") & parsed.isNotNull() & ok, parsed)
-
-
 def _has_offset(m: Column, value: int) -> Column:
     return F.exists(F.map_values(m), lambda inner: F.exists(F.map_values(inner), lambda v: v == value))
 
@@ -89,8 +79,8 @@ def with_parsed_options(requests: DataFrame, default_tz: str) -> DataFrame:
     """Normalized options plus parsed forms: topic list, assignment, offsets maps, times, numbers."""
     r = normalized(requests)
     topics = F.filter(F.transform(F.split(F.col("subscribe"), ","), lambda t: F.trim(t)), lambda t: t != "")
-    assign = F.from_json(F.col("assign"), "map<string,array<bigint>>")
-    assign_ok = F.col("assign").startswith("{") & assign.isNotNull() & F.forall(
+    assign = parse_object(F.col("assign"), "map<string,array<bigint>>")
+    assign_ok = assign.isNotNull() & F.forall(
         F.map_values(assign), lambda ps: ps.isNotNull() & F.forall(ps, lambda p: p.isNotNull())
     )
     start_time = parse_time_column(F.col("starting_time"), F.col("time_format"), F.col("tz"), default_tz)
@@ -99,8 +89,8 @@ def with_parsed_options(requests: DataFrame, default_tz: str) -> DataFrame:
         "*",
         F.when(F.col("subscribe").isNotNull(), topics).alias("_topics"),
         F.when(assign_ok, assign).alias("_assign"),
-        _offsets_json(F.col("starting_offsets")).alias("_start_map"),
-        _offsets_json(F.col("ending_offsets")).alias("_end_map"),
+        offsets_map(F.col("starting_offsets")).alias("_start_map"),
+        offsets_map(F.col("ending_offsets")).alias("_end_map"),
         start_time.alias("_start_ts"),
         end_time.alias("_end_ts"),
     )
@@ -153,7 +143,12 @@ def validate_requests(requests: DataFrame, default_tz: str) -> DataFrame:
     )
 
 
-def _selected_partitions(req: DataFrame, tps: DataFrame) -> DataFrame:
+def is_regex(pattern: Column) -> Column:
+    """Whether a text compiles as a Java regular expression."""
+    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
+
+
+def selected_partitions(req: DataFrame, tps: DataFrame) -> DataFrame:
     """``request_id, topic, partition`` for each request's selector over the log's partitions."""
     by_list = req.where(F.col("_topics").isNotNull()).select("request_id", F.explode("_topics").alias("topic"))
     by_list = by_list.join(tps, on="topic")
@@ -166,7 +161,7 @@ def _selected_partitions(req: DataFrame, tps: DataFrame) -> DataFrame:
     )
     # Patterns are matched against the (small) list of the log's partitions.
     patterns = req.where(F.col("subscribe_pattern").isNotNull()).select(
-        "request_id", F.concat(F.lit("^(?:"), F.col("subscribe_pattern"), F.lit(")$")).alias("_re")
+        "request_id", F.when(is_regex(F.col("subscribe_pattern")), F.concat(F.lit("^(?:"), F.col("subscribe_pattern"), F.lit(")$"))).alias("_re")
     )
     by_pattern = patterns.join(tps, F.expr("topic rlike _re")).select("request_id", "topic", "partition")
     return by_list.unionByName(by_assign).unionByName(by_pattern).distinct()
@@ -229,7 +224,8 @@ def run_requests(requests: DataFrame, log: DataFrame, default_tz: str) -> DataFr
     """Run every valid request against ``log`` together and report what each returns.
 
     Output per valid request: ``request_id, status`` (``ok``, ``offset_coverage`` when
-    explicit offsets do not name exactly the selected partitions, ``data_loss`` when
+    explicit offsets do not name exactly the selected partitions, ``bad_pattern`` when the
+    topic pattern is not a regular expression, ``data_loss`` when
     offsets outside the log are asked for and loss is not tolerated), ``partitions``,
     ``read_tasks`` (chunks by factor or size, one per partition otherwise), ``records``
     and ``matches`` of ``value_like``. Repeated copies of a record count once.
@@ -258,6 +254,7 @@ def run_requests(requests: DataFrame, log: DataFrame, default_tz: str) -> DataFr
         F.col("max_size_per_partition").try_cast("bigint").alias("_size"),
         F.coalesce(F.lower(F.col("fail_on_data_loss")) == "true", F.lit(True)).alias("_strict"),
         "value_like",
+        (F.col("subscribe_pattern").isNotNull() & ~is_regex(F.col("subscribe_pattern"))).alias("_no_regex"),
     )
     spark = log.sparkSession
     ensure_checkpoint_dir(spark)
@@ -272,7 +269,7 @@ def run_requests(requests: DataFrame, log: DataFrame, default_tz: str) -> DataFr
     )
     bounds, firsts = bounds_at_times(log.select("topic", "partition", "offset", "timestamp"), times)
     tps = bounds.select("topic", "partition")
-    sel = _selected_partitions(req, tps)
+    sel = selected_partitions(req, tps)
     per = sel.join(req, on="request_id").join(bounds, on=["topic", "partition"])
     for col, name in (("_s", "_fs"), ("_e", "_fe")):
         at = firsts.select(*TP, F.col("t").alias(col), F.col("first_offset").alias(name))
@@ -358,11 +355,11 @@ def run_requests(requests: DataFrame, log: DataFrame, default_tz: str) -> DataFr
         F.count("*").alias("records"),
         F.sum(F.when(F.col("_li") > 0, F.element_at("_flags", F.col("_li").cast("int")).cast("bigint"))).alias("matches"),
     )
-    out = req.select("request_id", "value_like").join(status, on="request_id", how="left").join(counts, on="request_id", how="left")
+    out = req.select("request_id", "value_like", "_no_regex").join(status, on="request_id", how="left").join(counts, on="request_id", how="left")
     ok = F.col("status") == "ok"
     return out.select(
         "request_id",
-        F.coalesce("status", F.lit("ok")).alias("status"),
+        F.when(F.col("_no_regex"), "bad_pattern").otherwise(F.coalesce("status", F.lit("ok"))).alias("status"),
         F.coalesce("partitions", F.lit(0)).cast("bigint").alias("partitions"),
         F.coalesce("read_tasks", F.lit(0)).cast("bigint").alias("read_tasks"),
         F.when(ok | F.col("status").isNull(), F.coalesce("records", F.lit(0))).cast("bigint").alias("records"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logslice.operators.live import live_read_bounds
 from logslice.operators.requests import run_requests, validate_requests
 from logslice.sources.logs import read_table
 
@@ -27,3 +28,8 @@ def run_saved_slice_requests(spark: SparkSession, tables_dir: str, tz: str | Non
     """
     zone = tz or spark.conf.get("spark.sql.session.timeZone")
     return run_requests(read_table(spark, tables_dir, "slice_requests"), read_table(spark, tables_dir, "records"), zone)
+
+
+def live_read_options(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
+    """The start and end that a live read takes for each valid saved slice request."""
+    return live_read_bounds(read_table(spark, tables_dir, "slice_requests"), read_table(spark, tables_dir, "offset_snapshots"), tz)

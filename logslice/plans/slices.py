@@ -378,13 +378,14 @@ def sql_over_slice(
     """
     register_slice(
         "table1", read_table(spark, tables_dir, "records"),
-        topics=topic, start_time=start, end_time=end, time_format=time_format, tz=tz,
+        topics=topic, start_time=start, end_time=end, time_format=time_format, tz=tz, dedupe=False,
     )
+    # Copies of a record are counted once by its key, so no payload is shuffled.
     return chain_sql(
         spark,
         [
-            ("SELECT CAST(value AS STRING) AS textValue FROM table1", "table2"),
-            ("SELECT count(*) AS n FROM table2 WHERE textValue LIKE :pattern", "output"),
+            ("SELECT topic, partition, `offset`, CAST(value AS STRING) AS textValue FROM table1", "table2"),
+            ("SELECT count(DISTINCT topic, partition, `offset`) AS n FROM table2 WHERE textValue LIKE :pattern", "output"),
         ],
         args={"pattern": like},
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +10,10 @@ from logslice.operators import snapshots
 from logslice.operators.extents import log_extents
 from logslice.plans.integrity import FIND_LATE_RECORDS_SQL
 from logslice.schema import RECORD_KEY, TP
-from logslice.session import new_work_dir
+from logslice.session import is_folder, new_work_dir
 from logslice.sources.logs import read_table
 from logslice.streaming.stream import (
+    read_late_records,
     read_log_stream,
     run_to_end,
     running_match_counts,
@@ -25,7 +25,10 @@ from logslice.streaming.stream import (
 
 
 def records_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The records table read as a stream."""
+    """The records table, one file or a folder of files, read as a stream."""
+    path = f"{tables_dir}/records.parquet"
+    if is_folder(spark, path):
+        return read_log_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
     return read_log_stream(spark, tables_dir, file_filter="records.parquet", max_files_per_trigger=max_files_per_trigger)
 
 
@@ -125,14 +128,10 @@ STREAM_LATE_RECORDS_SQL = FIND_LATE_RECORDS_SQL
 def stream_late_records(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Late records found by following the records table as a stream, batch by batch.
 
-    Each micro-batch is checked by the distributed batch operator, seeded with the
-    greatest timestamp seen so far in each partition.
+    Files may arrive in any order: a batch with earlier offsets has the later blocks of its
+    partitions checked again.
     """
     work = new_work_dir(spark, "stream-late")
     stream = records_stream(spark, tables_dir, max_files_per_trigger)
     run_to_end(write_late_records(stream, f"{work}/late", f"{work}/state", f"{work}/checkpoint"))
-    cols = ["topic", "partition", "offset", "timestamp", "lag_ms"]
-    try:
-        return spark.read.parquet(f"{work}/late").select(*cols)
-    except AnalysisException:
-        return spark.createDataFrame([], "topic string, partition int, offset bigint, timestamp timestamp, lag_ms bigint")
+    return read_late_records(spark, f"{work}/late")

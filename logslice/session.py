@@ -46,6 +46,12 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or base
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path on any file system that Spark reaches is a folder."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory()
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder path for one job run (``purpose`` names it)."""
     base = shared_dir(spark)

@@ -184,12 +184,10 @@ def test_time_rank_counts_times_at_or_before(spark):
     assert got == [0, 0, 1, 1, 2, 4, 5, 5]
 
 
-@pytest.mark.parametrize(("limit", "null_offset"), [(None, False), (None, True), (1, True)])
-def test_distinct_records_keeps_one_row_per_record(spark, monkeypatch, limit, null_offset):
+@pytest.mark.parametrize("null_offset", [False, True])
+def test_distinct_records_keeps_one_row_per_record(spark, null_offset):
     from logslice.operators import extents
 
-    if limit is not None:
-        monkeypatch.setattr(extents, "MAX_BROADCAST_COPIES", limit)
     log, rows = _random_log(spark, 9)
     odd = [(b"k", None, "u", 5, 2**40, None, 0, []), (b"k", None, "u", 5, 2**40, None, 0, [])]
     want = {(t, p, o) for t, p, o, _, _ in rows} | {("u", 5, 2**40)}

@@ -36,6 +36,12 @@ def test_counting_shuffles_flags_not_payloads(spark, sf01):
         assert all("value" not in line for line in inputs)
 
 
+def test_sql_over_slice_shuffles_keys_only(spark, sf01):
+    blocks = plan_text(slices.sql_over_slice(spark, sf01)).split("\n\n")
+    inputs = [line for b in blocks if ") Exchange" in b for line in b.splitlines() if line.startswith("Input")]
+    assert inputs and all(name not in line for line in inputs for name in ("headers", "value", "key#", "textValue"))
+
+
 def test_no_python_in_any_slice(spark, sf01):
     for df in (
         slices.slice_time_interval(spark, sf01),

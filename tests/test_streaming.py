@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from logslice.operators.audit import count_matches
 from logslice.operators.checks import late_records
+from logslice.plans import streams
 from logslice.session import new_work_dir
 from logslice.sources.logs import read_archive
 from logslice.streaming.stream import (
+    from_start_offsets,
     pinned_start_offsets,
+    read_late_records,
     read_log_stream,
     run_to_end,
     running_match_counts,
-    start_predicate,
     stream_log,
     write_late_records,
     write_log_stream,
@@ -62,9 +64,8 @@ def test_stream_rejects_an_end_and_unresolved_latest(spark):
     with pytest.raises(ValueError):
         stream_log(stream, end_offsets={"s": {"0": 5}})
     with pytest.raises(ValueError):
-        start_predicate({"s": {"0": -1}})
-    assert start_predicate({"s": {"0": -2}}) is None
-    assert start_predicate("earliest") is None
+        from_start_offsets(stream, {"s": {"0": -1}})
+    assert from_start_offsets(stream, "earliest") is stream
 
 
 def test_start_offsets_are_pinned_once(spark):
@@ -76,13 +77,18 @@ def test_start_offsets_are_pinned_once(spark):
     assert got == again == [("s", 0, 7), ("s", 1, 9)]
 
 
-def test_start_predicate_filters_by_partition(spark):
+def test_start_offsets_apply_to_their_partition(spark):
     log = _log(spark, True)
-    pred = start_predicate({"s": {"0": 10}})
-    kept = sorted({(r["partition"], r["offset"]) for r in log.where(pred).collect()})
-    assert all(o >= 10 for p, o in kept if p == 0)
-    assert any(p == 1 and o < 10 for p, o in kept)
-    assert log.where(F.col("partition") == 1).count() == log.where(pred & (F.col("partition") == 1)).count()
+    kept = from_start_offsets(log, {"s": {"0": 10}})
+    rows = sorted({(r["partition"], r["offset"]) for r in kept.collect()})
+    assert rows == sorted({(r["partition"], r["offset"]) for r in log.collect() if r["partition"] == 1 or r["offset"] >= 10})
+
+
+def test_any_number_of_start_offsets(spark):
+    # Made-up offsets for more partitions than a literal could hold.
+    starts = spark.range(150_000).select(F.lit("s").alias("topic"), F.col("id").cast("int").alias("partition"), F.lit(10).cast("long").alias("offset"))
+    log = _log(spark, True)
+    assert from_start_offsets(log, starts).count() == log.where("offset >= 10").count()
 
 
 def _late_steps(spark):
@@ -106,9 +112,29 @@ def test_late_records_stream_matches_the_batch_check_across_a_restart(spark):
         if i == 0:
             continue
         run_to_end(write_late_records(read_log_stream(spark, landing, max_files_per_trigger=1), out, state, ck))
-    got = sorted(tuple(r) for r in spark.read.parquet(out).select("topic", "partition", "offset", "lag_ms").collect())
+    got = sorted(tuple(r) for r in read_late_records(spark, out).select("topic", "partition", "offset", "lag_ms").collect())
     whole = steps[0].unionByName(steps[1]).unionByName(steps[2])
     want = sorted(tuple(r) for r in late_records(whole).select("topic", "partition", "offset", "lag_ms").collect())
     assert got == want
     assert ("s", 0, 13, 65_000) in got and ("s", 1, 5, 14_000) in got
     assert ("s", 1, 7, 50_000) in got and ("s", 2, 9, 1_000) in got
+
+
+def test_late_records_do_not_depend_on_the_order_of_arrival(spark):
+    work = new_work_dir(spark, "test-late-order")
+    steps = _late_steps(spark)
+    whole = steps[0].unionByName(steps[1]).unionByName(steps[2])
+    whole.repartition(6, F.hash("offset", "value")).write.parquet(f"{work}/in")
+    stream = read_log_stream(spark, f"{work}/in", max_files_per_trigger=1)
+    run_to_end(write_late_records(stream, f"{work}/late", f"{work}/state", f"{work}/ck", block=4))
+    columns = ["topic", "partition", "offset", "lag_ms"]
+    got = sorted(tuple(r) for r in read_late_records(spark, f"{work}/late").select(*columns).collect())
+    assert got == sorted(tuple(r) for r in late_records(whole).select(*columns).collect())
+
+
+def test_streams_read_a_table_of_many_files(spark, data_root):
+    source, tables = str(data_root / "sf0.001"), new_work_dir(spark, "test-folders")
+    for name in ("records", "offset_snapshots", "bookmarks"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{tables}/{name}.parquet")
+    for job in (streams.stream_log, streams.stream_count_matches, streams.stream_resume_from_bookmark, streams.stream_late_records):
+        assert sorted(map(str, job(spark, tables).collect())) == sorted(map(str, job(spark, source).collect())) != []
