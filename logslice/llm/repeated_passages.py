@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logslice.llm import hashing
-from logslice.llm.storage import saved
+from logslice.llm.storage import Scratch, saved
 
 LENGTH = 200
 ANCHOR = 100
@@ -72,10 +72,13 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
                 columns = [key, at.astype(np.int32), n.astype(np.int32), name.astype(np.uint64).view(np.int64), context.astype(np.uint64).view(np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row_key", "at", "n", "anchor", "context"])
 
-    cover = saved(texts.mapInArrow(cut, "row_key long, at int, n int, anchor long, context long"), "passage-pieces", compression="zstd")
+    scratch = Scratch()
+    cover = scratch.saved(texts.mapInArrow(cut, "row_key long, at int, n int, anchor long, context long"), "passage-pieces", compression="zstd")
     contexts = cover.groupBy("anchor", "context").agg(F.count("*").alias("copies"), F.min(F.struct("row_key", "at", "n")).alias("first"))
-    contexts = saved(contexts.select("anchor", "context", "copies", "first.*"), "passage-contexts", compression="zstd")
+    contexts = scratch.saved(contexts.select("anchor", "context", "copies", "first.*"), "passage-contexts", compression="zstd")
     whole = cover.join(contexts.where("copies > 1").select("anchor", "context"), ["anchor", "context"], "left_semi").select("row_key", "at", "n")
+    whole = saved(whole, "passage-runs", compression="zstd")
+    scratch.drop(cover)
 
     # One piece stands for each context of an anchor that has several; its starts are compared one by one.
     several = contexts.groupBy("anchor").agg(F.count("*").alias("contexts")).where("contexts > 1").select("anchor")
@@ -92,10 +95,13 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["name", "row_key", "at", "open"])
 
     compared = texts.dropDuplicates(["row_key"]).join(open_pieces, "row_key").select("row_key", "text", "pieces")
-    named = saved(compared.mapInArrow(name, "name long, row_key long, at int, open boolean"), "passage-starts", compression="uncompressed")
+    named = scratch.saved(compared.mapInArrow(name, "name long, row_key long, at int, open boolean"), "passage-starts", compression="zstd")
+    scratch.drop(contexts)
     twice = named.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
     single = named.where("open").join(twice, "name", "left_semi").select("row_key", "at", F.lit(1).alias("n"))
-    return saved(whole.union(single), "passage-runs", compression="zstd")
+    single = saved(single, "passage-runs", compression="zstd")
+    scratch.drop(named)
+    return whole.union(single)
 
 
 def remove_repeats(docs: DataFrame, *, length: int = LENGTH, anchor: int = ANCHOR, text_col: str = "text", as_text: bool = False) -> DataFrame:

@@ -15,8 +15,11 @@ def saved(df: DataFrame, purpose: str, **options: str) -> DataFrame:
     The shuffle files behind the written table go as soon as it is complete, so a job of many
     stages holds the data of one stage at a time on disk.
     """
+    return _write(df, new_work_dir(df.sparkSession, purpose), options)
+
+
+def _write(df: DataFrame, path: str, options: dict[str, str]) -> DataFrame:
     spark = df.sparkSession
-    path = new_work_dir(spark, purpose)
     before = spark.conf.get(_CLEANUP, None)
     spark.conf.set(_CLEANUP, "true")
     try:
@@ -29,5 +32,27 @@ def saved(df: DataFrame, purpose: str, **options: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Tables of one run that go once the next ones are written."""
+
+    def __init__(self) -> None:
+        self._folders: list[tuple[DataFrame, str]] = []
+
+    def saved(self, df: DataFrame, purpose: str, **options: str) -> DataFrame:
+        path = new_work_dir(df.sparkSession, purpose)
+        out = _write(df, path, options)
+        self._folders.append((out, path))
+        return out
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete the files of tables that this object has written; nothing may read them later."""
+        for k, (table, path) in reversed(list(enumerate(self._folders))):
+            if any(table is t for t in tables):
+                spark = table.sparkSession
+                folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+                del self._folders[k]
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
