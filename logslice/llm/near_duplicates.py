@@ -7,7 +7,7 @@ differ between two sketches estimate a high similarity closely, which drops most
 before their shingle sets are compared.
 
 Documents with equal sets are one class from the start, so copies cost one row each. Within a
-band, every class is compared with the smallest one first; most of a large group is then one
+band, every class is compared with a few leaders first; most of a large group is then one
 component, and only classes of different components are still paired.
 """
 
@@ -28,10 +28,15 @@ from logslice.llm.storage import saved
 
 ROWS = 5
 BANDS = 24
-SAMPLES = ROWS * BANDS
-SKETCH_BITS = 256
-#: Estimates this far below the wanted similarity still go to the exact comparison: five standard deviations.
-MARGIN = 0.2
+#: The first ``ROWS * BANDS`` samples make the bands, all of them the sketch.
+SAMPLES = 2 * ROWS * BANDS
+SKETCH_BITS = 512
+#: Estimates this far below the wanted similarity still go to the exact comparison: over three standard deviations.
+MARGIN = 0.12
+#: Leaders that each band compares its members with before it compares members of different components.
+LEADERS = 3
+#: Document ids that may be sent to every executor; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 _FACTORS = hashing.sequence(SAMPLES, 3) | hashing.U(1)
 _SHIFTS = hashing.sequence(SAMPLES, 4)
@@ -70,7 +75,7 @@ def signatures(docs: DataFrame, size: int, id_col: str = "doc_id", text_col: str
                 n = np.array([len(s) for s in sets], np.int32)
                 samples = np.array([min_hashes(s) for s in sets])
                 keys = np.array([hashing.mix(s).sum(dtype=np.uint64) ^ hashing.U(len(s)) for s in sets], np.uint64)
-                bands = hashing.mix((samples.reshape(-1, BANDS, ROWS) * weights).sum(2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+                bands = hashing.mix((samples[:, : ROWS * BANDS].reshape(-1, BANDS, ROWS) * weights).sum(2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
                 none = pa.array(n == 0)
                 lists = [pa.array(list(hashing.signed(x)), pa.list_(pa.int64())) for x in (bands, odd_sketches(samples))]
                 columns = [batch.column(0).slice(texts.first, len(texts)), pa.array(n), *(pc.if_else(none, None, x) for x in (pa.array(hashing.signed(keys)), *lists))]
@@ -109,6 +114,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int, id_col
                 alike.append(100 * common >= percent * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([a, b], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
+    wanted = saved(wanted, "wanted-ids")
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_col).join(wanted, "id", "left_semi")
     sets = saved(texts.mapInArrow(collect, "id long, shingles array<long>"), "shingle-sets", compression="uncompressed")
     joined = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
@@ -131,43 +138,45 @@ def near_duplicates(docs: DataFrame, *, size: int = 5, percent: int = 80, id_col
     firsts = saved(firsts.select("doc_id", "bands", "sketch"), "classes")
     sketches = firsts.select("doc_id", "sketch")
     banded = firsts.select(F.col("doc_id").alias("a"), F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("a").alias("b")).where("n > 1").drop("n")
-    banded = saved(banded.join(shared, "band"), "bands")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    banded = saved(banded.join(shared, "band", "left_semi"), "bands")
     limit = most_differing_bits(percent / 100 - MARGIN)
-
-    def close(pairs: DataFrame) -> DataFrame:
+    links, groups = None, None
+
+    def with_component(rows: DataFrame, of: str) -> DataFrame:
+        if groups is None:
+            return rows.withColumn(f"c_{of}", F.col(of))
+        return rows.join(groups.toDF(of, f"c_{of}"), of, "left").withColumn(f"c_{of}", F.coalesce(f"c_{of}", of))
+
+    def connect(pairs: DataFrame) -> None:
+        nonlocal links, groups
+        if not pairs.isEmpty():
+            found = confirmed(pairs, docs, size, percent, id_col, text_col)
+            links = found if links is None else links.union(found)
+            groups = saved(connected_components(links), "components")
+
+    # Each class meets the most similar of its bands' leaders. A few turns with other leaders
+    # connect most of a large group by one pair a class and turn.
+    for turn in range(LEADERS):
+        leaders = banded.groupBy("band").agg(F.min_by("a", F.xxhash64("a", F.lit(turn))).alias("b"))
+        pairs = banded.join(leaders, "band").where("a <> b").select("a", "b").distinct()
+        pairs = with_component(with_component(pairs, "a"), "b").where("c_a <> c_b").select("a", "b")
         pairs = pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-        return pairs.select("a", "b", differing_bits(F.col("sketch_a"), F.col("sketch_b")).alias("bits")).where(F.col("bits") <= limit)
-
-    # Each class meets its most similar band leader first, then the others it is not yet connected with.
-    led = saved(close(banded.where("a <> b").select("a", "b").distinct()), "candidates")
-    nearest = led.groupBy("a").agg(F.min_by("b", F.struct("bits", "b")).alias("b"))
-    links = confirmed(nearest, docs, size, percent, id_col, text_col)
-    groups = saved(connected_components(links), "components")
-
-    def apart(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.join(groups.toDF("a", "ca"), "a", "left").join(groups.toDF("b", "cb"), "b", "left")
-        return pairs.where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
-
-    rest = saved(apart(led.join(nearest, ["a", "b"], "left_anti").select("a", "b")), "candidates")
-    if not rest.isEmpty():
-        links = links.union(confirmed(rest, docs, size, percent, id_col, text_col))
-        groups = saved(connected_components(links), "components")
-
-    # What is left: classes that share a band, lie in different components and were never compared.
-    members = banded.join(groups.toDF("a", "c"), "a", "left").select("band", "a", F.coalesce("c", "a").alias("c"))
-    mixed = members.groupBy("band").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low <> high").select("band")
+        pairs = pairs.select("a", "b", differing_bits(F.col("sketch_a"), F.col("sketch_b")).alias("bits")).where(F.col("bits") <= limit)
+        connect(saved(pairs.groupBy("a").agg(F.min_by("b", F.struct("bits", "b")).alias("b")), "candidates"))
+
+    # What is left: classes that share a band but lie in different components.
+    members = with_component(banded, "a")
+    mixed = members.groupBy("band").agg(F.min("c_a").alias("low"), F.max("c_a").alias("high")).where("low <> high").select("band")
     members = members.join(mixed, "band", "left_semi").join(sketches.withColumnRenamed("doc_id", "a"), "a")
-    members = saved(members, "band-members")
-    other = members.toDF(*(f"{c}2" for c in members.columns))
-    alike = differing_bits(F.col("sketch"), F.col("sketch2")) <= limit
-    pairs = members.join(other, (F.col("band") == F.col("band2")) & (F.col("a") > F.col("a2")) & (F.col("c") != F.col("c2")) & alike)
-    pairs = saved(pairs.select("a", F.col("a2").alias("b")).distinct().join(led, ["a", "b"], "left_anti"), "candidates")
-    if not pairs.isEmpty():
-        links = links.union(confirmed(pairs, docs, size, percent, id_col, text_col))
-        groups = connected_components(links)
-
-    classes = classes.join(groups.withColumnRenamed("node", "class"), "class", "left").select("set_key", "n_shingles", F.coalesce("component", "class").alias("component_id"))
+    members = saved(members.select("band", "a", "c_a", "sketch"), "band-members")
+    other = members.toDF("band", "b", "c_b", "sketch_b")
+    alike = differing_bits(F.col("sketch"), F.col("sketch_b")) <= limit
+    pairs = members.join(other, "band").where((F.col("a") > F.col("b")) & (F.col("c_a") != F.col("c_b")) & alike)
+    connect(saved(pairs.select("a", "b").distinct(), "candidates"))
+
+    groups = classes.select("class", F.col("class").alias("component")).limit(0) if groups is None else groups.toDF("class", "component")
+    classes = classes.join(groups, "class", "left").select("set_key", "n_shingles", F.coalesce("component", "class").alias("component_id"))
     out = signed.select("doc_id", "n_shingles", "set_key").join(classes, ["set_key", "n_shingles"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return out.select("doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
