@@ -61,7 +61,7 @@ def word_counts(docs: DataFrame, text_col: str) -> np.ndarray:
     found = docs.select(text_col).mapInArrow(lambda batches: _counted(batches, lambda w: np.concatenate(_bins(w.hashes))), "key long, n long")
     rows = found.groupBy("key").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(2 * BINS, np.int64)
-    counts[rows["key"].to_numpy()] = rows["n"].to_numpy()
+    counts[rows["key"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
     return counts
 
 
@@ -88,9 +88,9 @@ def frequent_pairs(docs: DataFrame, counts: np.ndarray, text_col: str) -> tuple[
 
     found = docs.select(text_col).mapInArrow(lambda batches: _counted(batches, keys), "key long, n long")
     rows = found.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas()
-    hashes = rows["key"].to_numpy().astype(np.int64).view(np.uint64)
+    hashes = rows["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    return hashes[order], rows["n"].to_numpy()[order]
+    return hashes[order], rows["n"].to_numpy(np.int64)[order]
 
 
 def backoff_scores(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

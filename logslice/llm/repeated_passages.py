@@ -110,8 +110,9 @@ def remove_repeats(docs: DataFrame, *, length: int = LENGTH, anchor: int = ANCHO
     A byte goes if it lies in a string of ``length`` bytes that also starts anywhere else in the
     corpus, in the same text or another; every occurrence goes, and overlapping ones count. A null
     text is empty. Texts shorter than ``length`` bytes stay as they are. ``as_text`` gives ``rest`` as a
-    string, without characters of which a part is gone.
+    string, without characters of which a part is gone. Own columns with these names are replaced.
     """
+    docs = docs.drop("n_bytes", "n_removed", "n_spans", "rest")
     columns = [f.name for f in docs.schema]
     key = F.xxhash64(*(F.col(c) for c in columns))
     texts = docs.select(key.alias("row_key"), F.coalesce(text_col, F.lit("")).alias("text"))
