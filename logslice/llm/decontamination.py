@@ -32,14 +32,19 @@ ITEMS_PER_PASS = 20_000
 FOUND = "doc_id long, item_id long, first_word long, n_words int, similarity double"
 
 
-def fingerprints(words: np.ndarray, size: int, starts: np.ndarray) -> np.ndarray:
-    """SimHash of the ``size`` words from each start, which must be multiples of ``STEP``."""
+def bit_sums(words: np.ndarray) -> np.ndarray:
+    """How many of the words before each ``STEP``-th one have each bit of their hash set."""
     whole = len(words) // STEP * STEP
     bits = np.unpackbits(words[:whole].view(np.uint8).reshape(-1, 8), axis=1)
     sums = np.zeros((whole // STEP + 1, 64), np.int32)
     np.cumsum(bits.reshape(-1, STEP, 64).sum(1, dtype=np.int32), axis=0, out=sums[1:])
-    ones = sums[(starts + size) // STEP] - sums[starts // STEP]
-    return np.packbits(ones * 2 > size, axis=1).view(np.uint64).ravel()
+    return sums
+
+
+def fingerprints(sums: np.ndarray, size: int) -> np.ndarray:
+    """SimHash of the ``size`` words from each ``STEP``-th word on."""
+    ones = sums[size // STEP :] - sums[: len(sums) - size // STEP]
+    return np.packbits(ones > size // 2, axis=1).view(np.uint64).ravel()
 
 
 class ItemIndex:
@@ -65,7 +70,7 @@ class ItemIndex:
             size = int(SIZES[SIZES <= len(own) - STEP + 1][-1])
             for offset in range(STEP):
                 part = own[offset : offset + size]
-                windows[size].append((fingerprints(part, size, np.zeros(1, np.int64))[0], item, offset))
+                windows[size].append((fingerprints(bit_sums(part), size)[0], item, offset))
         self.tables = {size: self._table(*zip(*rows, strict=True)) for size, rows in windows.items()}
 
     @staticmethod
@@ -83,12 +88,11 @@ class ItemIndex:
 
     def candidates(self, words: np.ndarray) -> set[tuple[int, int]]:
         """``(item, first word)`` of every stretch whose fingerprint lies within the radius of an item's."""
-        found = set()
+        found, sums = set(), bit_sums(words)
         for size, (marks, items, offsets, blocks) in self.tables.items():
-            starts = np.arange(0, len(words) // STEP * STEP - size + 1, STEP)
-            if not len(starts):
+            if size // STEP >= len(sums):
                 continue
-            own = fingerprints(words, size, starts)
+            own = fingerprints(sums, size)
             for k, (edges, rows) in enumerate(blocks):
                 value = ((own >> np.uint64(16 * k)) & np.uint64(0xFFFF)).astype(np.int64)
                 n = edges[value + 1] - edges[value]
@@ -96,7 +100,7 @@ class ItemIndex:
                 row = rows[np.arange(len(at)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(edges[value], n)]
                 close = np.bitwise_count(own[at] ^ marks[row]) <= RADIUS
                 at, row = at[close], row[close]
-                found.update(zip(items[row].tolist(), (starts[at] - offsets[row]).tolist(), strict=True))
+                found.update(zip(items[row].tolist(), (at * STEP - offsets[row]).tolist(), strict=True))
         return found
 
     def similarity(self, item: int, stretch: np.ndarray) -> float:
