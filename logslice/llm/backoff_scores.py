@@ -59,9 +59,9 @@ def _bins(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def word_counts(docs: DataFrame, text_col: str) -> np.ndarray:
     """Occurrences of words by bin, two rows of ``BINS`` numbers."""
     found = docs.select(text_col).mapInArrow(lambda batches: _counted(batches, lambda w: np.concatenate(_bins(w.hashes))), "key long, n long")
-    rows = found.groupBy("key").agg(F.sum("n").alias("n")).toPandas()
+    rows = found.groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(2 * BINS, np.int64)
-    counts[rows["key"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
+    counts[rows["key"].to_numpy()] = rows["n"].to_numpy()
     return counts
 
 
@@ -80,17 +80,18 @@ def _befores(words: hashing.Words) -> np.ndarray:
 def frequent_pairs(docs: DataFrame, counts: np.ndarray, text_col: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and counts of the pairs that make up at least a ``FREQUENT``-th of all words."""
     least = max(2, -(-int(counts[:BINS].sum()) // FREQUENT))
+    often = counts >= least
 
     def keys(words: hashing.Words) -> np.ndarray:
         before = _befores(words)
-        both = (count_of(counts, words.hashes) >= least) & ((before == 0) | (count_of(counts, before) >= least))
+        both = count_of(often, words.hashes) & ((before == 0) | count_of(often, before))
         return _pair(before[both], words.hashes[both])
 
     found = docs.select(text_col).mapInArrow(lambda batches: _counted(batches, keys), "key long, n long")
-    rows = found.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas()
-    hashes = rows["key"].to_numpy(np.int64).view(np.uint64)
+    rows = found.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow()
+    hashes = rows["key"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    return hashes[order], rows["n"].to_numpy(np.int64)[order]
+    return hashes[order], rows["n"].to_numpy()[order]
 
 
 def backoff_scores(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -190,7 +190,7 @@ class Code:
 
 def write_ids(blocks: DataFrame, folder: str) -> None:
     """Code blocks of ids by their counts over all blocks and write them to a new folder."""
-    counts = count_ids(blocks).toPandas().sort_values("id")  # at most one row for each vocabulary entry
+    counts = count_ids(blocks).toArrow().sort_by("id")  # at most one row for each vocabulary entry
     spark = blocks.sparkSession
     ids, lengths = counts["id"].to_numpy(), code_lengths(counts["n"].to_numpy())
     spark.createDataFrame(list(zip(ids.tolist(), lengths.tolist(), strict=True)), "id long, length int").coalesce(1).write.parquet(f"{folder}/codes")
@@ -207,7 +207,7 @@ def write_ids(blocks: DataFrame, folder: str) -> None:
 
 def read_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Per document of a written folder: ``doc_id``, ``start`` (ids before it), ``n_tokens`` and ``ids`` (little-endian 32-bit)."""
-    codes = spark.read.parquet(f"{folder}/codes").toPandas()
+    codes = spark.read.parquet(f"{folder}/codes").toArrow()
     ids, lengths = codes["id"].to_numpy(), codes["length"].to_numpy()
     blocks = spark.read.schema(CODED).parquet(f"{folder}/blocks")
     # One row for each shard, of which there are as many as writing tasks.
