@@ -28,6 +28,8 @@ BINS = 1 << 21
 FREQUENT = 50_000
 BACKOFF = 0.4
 _HELD = 4_000_000
+#: Gains travel as whole thousandths in two bytes, since there is one for nearly every word of the corpus.
+_GAIN = 1_000
 
 
 def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -107,7 +109,8 @@ def backoff_scores(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     n_texts = max(docs.select(text_col).where(F.coalesce(text_col, F.lit("")).rlike(r"[^\x20\x09-\x0D]")).count(), 1)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "pair", "n", "gain", "n_words"]
+        # The columns that hardly change from row to row stand together, which compresses best.
+        names = ["pair", "gain", "n", "n_words", "settled", "doc_id"]
         for batch in batches:
             for texts in hashing.slices(batch.column(1)):
                 found = hashing.words(texts)
@@ -128,15 +131,19 @@ def backoff_scores(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
                 first = np.flatnonzero(np.concatenate(([True], (pair[1:] != pair[:-1]) | (row[1:] != row[:-1]))))[: len(row)]
                 n = np.diff(np.append(first, len(row)))
                 ids = batch.column(0).slice(texts.first, len(texts))
+                gain = np.clip(np.rint(gain[first] * _GAIN), -32_768, 32_767).astype(np.int16)
                 none = np.zeros(len(first), np.int32)
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(row[first])), pa.array(hashing.signed(pair[first])), pa.array(n.astype(np.int32)), pa.array(gain[first].astype(np.float32)), pa.array(none)], names)
+                columns = [hashing.signed(pair[first]), gain, n.astype(np.int32), none, none.astype(np.float64)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), ids.take(pa.array(row[first]))], names)
                 # The backed-off sum of a text travels as a pair of its own that never occurs.
                 own = hashing.mix(settled.view(np.uint64) + np.arange(len(texts), dtype=np.uint64))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(hashing.signed(own)), pa.array(np.zeros(len(texts), np.int32)), pa.array(settled.astype(np.float32)), pa.array(n_words.astype(np.int32))], names)
+                none = np.zeros(len(texts), np.int32)
+                columns = [hashing.signed(own), none.astype(np.int16), none, n_words.astype(np.int32), settled]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), ids], names)
 
-    rows = docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(explode, "doc_id long, pair long, n int, gain float, n_words int")
+    rows = docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(explode, "pair long, gain short, n int, n_words int, settled double, doc_id long")
     rows = rows.withColumn("count", F.sum("n").over(Window.partitionBy("pair"))).where("n = 0 or count > 1")
-    added = F.when(F.col("n") == 0, F.col("gain")).otherwise(F.col("n") * (F.log("count") + F.col("gain")))
+    added = F.when(F.col("n") == 0, F.col("settled")).otherwise(F.col("n") * (F.log("count") + F.col("gain") / _GAIN))
     scores = rows.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum(added.cast("double")).alias("log_score"))
     return scores.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
 

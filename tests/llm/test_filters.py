@@ -24,7 +24,7 @@ def test_backoff_scores_equal_plain_counts(docs, no_docs, texts):
     want = {i: sum(math.log(double[p] / single[p[0]]) if double[p] > 1 else math.log(0.4 * single[p[1]] / total) for p in ps) for i, ps in pairs.items()}
     got = backoff_scores(docs).collect()
     assert {r["doc_id"]: r["n_words"] for r in got} == {i: len(w) for i, w in words.items()}
-    assert {r["doc_id"]: r["log_score"] for r in got} == pytest.approx(want, rel=1e-4, abs=1e-3)
+    assert {r["doc_id"]: r["log_score"] for r in got} == pytest.approx(want, rel=1e-3, abs=1e-2)
     assert backoff_scores(no_docs).count() == 0
 
 
