@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_CHARS = 2_000
+LEAF_CHARS = 4_000
 LEAF_IDS = 4_096
 WINDOW = 4
 _EDGE = re.compile(r"[^\s\x1c-\x1f](?= )")
@@ -178,7 +178,7 @@ def round_trip_digests(spark: SparkSession, sf_dir: str, ranks_file: str | None
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, ids, decoded = batch.columns
-            lists = ids.to_pylist()
+            lists = [x.values.to_numpy().tolist() for x in ids]
             yield pa.RecordBatch.from_arrays(
                 [
                     docs,
