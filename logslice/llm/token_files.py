@@ -9,6 +9,8 @@ noted, so any stretch can be decoded alone and a whole block decodes in parallel
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,6 +27,11 @@ STRIDE = 256
 BLOCK_IDS = 500_000
 CACHED_WORDS = 1_000_000
 
+_PLAIN = re.compile(r"[!-@\[-~ß-öø-ÿ]*")
+_PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+#: Byte-level BPE writes bytes without a visible Latin-1 character as the characters from 256 on.
+_SYMBOLS = {byte: 256 + k for k, byte in enumerate([*range(33), *range(127, 161), 173])}
+
 BLOCKS = "shard int, block int, before long, docs array<long>, lengths array<int>, ids binary"
 CODED = "shard int, block int, before long, docs array<long>, lengths array<int>, offsets array<long>, bits binary"
 
@@ -36,10 +43,12 @@ def word_encoder(path: str) -> WordEncoder:
 
 
 class WordEncoder:
-    """Encodes texts with the tokenizers library, each distinct piece between spaces and line feeds once.
+    """Encodes texts with the tokenizers library, each distinct word once.
 
-    The tokenizer file must drop white space and never join characters across it, as
-    pre-tokenizers that split into words do; then the ids of a text are those of its pieces.
+    The tokenizer file must hold a byte-level BPE that lower-cases texts, drops white space and splits
+    the rest into contractions, runs of letters, single digits and runs of marks. Pieces of ASCII and
+    common accented letters are split here, and the model encodes their parts, which the other steps
+    of the tokenizer would not change. Any other piece goes through the whole tokenizer.
     A full cache starts anew.
     """
 
@@ -49,19 +58,34 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         pieces = [(t or "").encode().lower().decode().replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*pieces).difference(self.known))
+        new = set().union(*pieces).difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known = {}
-            new = list(set().union(*pieces))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
+            new = set().union(*pieces)
+        plain = set(filter(_PLAIN.fullmatch, new))
+        other = list(new - plain)
+        for piece, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            self.known[piece] = _packed(found.ids)
+        for piece in plain:
+            self.known[piece] = b"".join(map(self._part, _PARTS.findall(piece)))
         return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
 
+    def _part(self, part: str) -> bytes:
+        if part not in self.known:
+            symbols = part if part.isascii() else part.encode().decode("latin-1").translate(_SYMBOLS)
+            self.known[part] = _packed([t.id for t in self.model.tokenize(symbols)])
+        return self.known[part]
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Blocks of ids of whole texts in ascending id order, each text closed by ``end_id``.

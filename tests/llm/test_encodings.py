@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from logslice.llm.bpe_tree import TreeCodec, round_trip
-from logslice.llm.token_files import Code, code_lengths, read_ids, tokenize, write_ids
+from logslice.llm.token_files import Code, WordEncoder, code_lengths, read_ids, tokenize, write_ids
 from logslice.session import new_work_dir
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -44,6 +44,17 @@ def test_token_files_hold_the_library_ids(spark, docs, texts):
         start += len(ids)
 
 
+def test_word_encoding_equals_the_library():
+    from tokenizers import Tokenizer
+
+    rng, tokenizer, encoder = random.Random(1), Tokenizer.from_file(WORDS), WordEncoder(WORDS)
+    tokenizer.encode_special_tokens = True
+    parts = [*"aZeÉéßÿøŒ÷ªº1²½.,!'=\u0338\u0301\x85\t\n\x00\x7f\xad~`@[\u200b日ſİΣσ“—", " ", " ", "'s", "'RE", "tre", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(5_000)]
+    wanted = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.encode(texts) == wanted
+
+
 def test_an_empty_table_gives_empty_files(spark, no_docs):
     folder = new_work_dir(spark, "test-tokens")
     write_ids(tokenize(no_docs, WORDS, 2), folder)
