@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from logslice.functions.offsets_json import explode_offsets, offsets_json_by, offsets_map
 from logslice.operators.checks import BLOCK_OFFSETS
 from logslice.schema import EARLIEST, LATEST, RECORD_KEY, TP
+from logslice.session import ensure_checkpoint_dir
 
 
 def to_bookmarks(offsets: DataFrame, group_cols: list[str], offset_col: str = "offset") -> DataFrame:
@@ -75,7 +76,17 @@ def validate(bookmarks: DataFrame, extents: DataFrame) -> DataFrame:
     return out.select("bookmark_id", status.alias("status"))
 
 
-def count_at_or_after(offsets: DataFrame, queries: DataFrame, carry: list[str], block: int = BLOCK_OFFSETS) -> DataFrame:
+def offset_blocks(log: DataFrame, block: int = BLOCK_OFFSETS) -> DataFrame:
+    """Per partition and block of offsets: distinct offsets ``_n``, ``begin_offset`` and ``end_offset`` (largest + 1)."""
+    offsets = log.select(*RECORD_KEY).distinct().withColumn("_blk", F.expr(f"offset div {block}"))
+    return offsets.groupBy(*TP, "_blk").agg(
+        F.count("*").alias("_n"), F.min("offset").alias("begin_offset"), (F.max("offset") + 1).alias("end_offset")
+    )
+
+
+def count_at_or_after(
+    offsets: DataFrame, queries: DataFrame, carry: list[str], block: int = BLOCK_OFFSETS, blocks: DataFrame | None = None
+) -> DataFrame:
     """For each query ``(topic, partition, pos, *carry)``, how many ``offsets`` of its partition are >= pos.
 
     ``offsets`` holds distinct ``topic, partition, offset``. Offsets are grouped into
@@ -84,14 +95,14 @@ def count_at_or_after(offsets: DataFrame, queries: DataFrame, carry: list[str],
     sorted, together with the query points, to count the offsets inside them. The later
     blocks are summed by a running sum over one row per block, so no pairs of blocks are
     formed, no partition's offsets are gathered in one task, and the cost is one pass
-    over the offsets however many queries there are.
+    over the offsets however many queries there are. ``blocks`` may give the counts, as
+    ``offset_blocks`` does for the same ``block``; otherwise they take a pass of their own.
     """
     q = queries.select(*TP, F.greatest(F.col("pos"), F.lit(0)).alias("_pos"), *carry).withColumn(
         "_blk", F.expr(f"_pos div {block}")
     )
-    asked = q.select(*TP).distinct()
-    offs = offsets.join(asked, on=TP, how="left_semi").withColumn("_blk", F.expr(f"offset div {block}"))
-    counts = offs.groupBy(*TP, "_blk").agg(F.count("*").alias("_n"))
+    offs = offsets.withColumn("_blk", F.expr(f"offset div {block}"))
+    counts = (offset_blocks(offsets, block) if blocks is None else blocks).join(q.select(*TP).distinct(), on=TP, how="left_semi")
     qblocks = q.select(*TP, "_blk").distinct()
     # Offsets in blocks after each query block: block rows and query-block rows of a
     # partition in descending block order, a query block sorting before the count of its
@@ -120,15 +131,21 @@ def count_at_or_after(offsets: DataFrame, queries: DataFrame, carry: list[str],
     return j.select(*TP, F.col("_pos").alias("pos"), *carry, n.cast("bigint").alias("count"))
 
 
-def backlog(bookmarks: DataFrame, log: DataFrame, extents: DataFrame) -> DataFrame:
+def backlog(bookmarks: DataFrame, log: DataFrame) -> DataFrame:
     """Per usable bookmark and partition it names that has records: ``from_offset`` (markers
     replaced, not clamped) and ``backlog``, the records at or after it.
+
+    The log is read twice: once for its offset blocks, which give the extents and most of the
+    counts and are kept in the checkpoint folder, and once for the blocks that hold a position.
     """
-    entries = usable_entries(bookmarks, ["bookmark_id"]).join(extents.select(*TP, "begin_offset", "end_offset"), on=TP)
+    ensure_checkpoint_dir(log.sparkSession)
+    blocks = offset_blocks(log).checkpoint()
+    extents = blocks.groupBy(*TP).agg(F.min("begin_offset").alias("begin_offset"), F.max("end_offset").alias("end_offset"))
+    entries = usable_entries(bookmarks, ["bookmark_id"]).join(extents, on=TP)
     queries = entries.select("bookmark_id", *TP, resolve_entry().alias("from_offset"))
     queries = queries.withColumn("pos", F.col("from_offset"))
     offsets = log.select(*RECORD_KEY).distinct()
-    counted = count_at_or_after(offsets, queries, ["bookmark_id", "from_offset"])
+    counted = count_at_or_after(offsets, queries, ["bookmark_id", "from_offset"], blocks=blocks)
     return counted.select("bookmark_id", *TP, "from_offset", F.col("count").alias("backlog"))
 
 
@@ -138,9 +155,6 @@ def resume_ranges(bookmarks: DataFrame, extents: DataFrame, by: str = "group_nam
     """
     latest = latest_usable(bookmarks, by)
     entries = explode_offsets(latest, "_map", [by]).join(extents.select(*TP, "begin_offset", "end_offset"), on=TP)
-    return entries.select(
-        by,
-        *TP,
-        F.greatest(resolve_entry(), F.col("begin_offset")).alias("from_offset"),
-        F.col("end_offset").alias("until_offset"),
-    )
+    start = F.greatest(resolve_entry(), F.col("begin_offset"))
+    # One range each, also where a bookmark writes a partition number in two ways.
+    return entries.groupBy(by, *TP).agg(F.min(start).alias("from_offset"), F.max("end_offset").alias("until_offset"))

@@ -91,9 +91,7 @@ FROM q
 
 def bookmark_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per usable bookmark and named partition, how many records lie at or after its offset."""
-    records = read_table(spark, tables_dir, "records")
-    extents = log_extents(records, count_records=False)
-    return bm.backlog(read_table(spark, tables_dir, "bookmarks"), records, extents)
+    return bm.backlog(read_table(spark, tables_dir, "bookmarks"), read_table(spark, tables_dir, "records"))
 
 
 RESUME_FROM_BOOKMARK_SQL = f"""
@@ -115,8 +113,9 @@ def resume_from_bookmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = read_table(spark, tables_dir, "records")
     extents = log_extents(records, count_records=False)
     ranges = bm.resume_ranges(read_table(spark, tables_dir, "bookmarks"), extents)
-    hits = slicing.join_ranges(records.select(*RECORD_KEY), ranges, ["group_name"])
-    return hits.select("group_name", *RECORD_KEY).distinct()
+    # Copies go before the join, which gives a row for each group, so those rows need no shuffle.
+    hits = slicing.join_ranges(records.select(*RECORD_KEY).distinct(), ranges, ["group_name"])
+    return hits.select("group_name", *RECORD_KEY)
 
 
 INCREMENTAL_READS_BY_SNAPSHOT_SQL = """
