@@ -8,7 +8,8 @@ before their shingle sets are compared.
 
 Documents with equal sets are one class from the start, so copies cost one row each. Within a
 band, every class is compared with a few leaders first; most of a large group is then one
-component, and only classes of different components are still paired.
+component. Only classes of different components are still paired, by odd sketches of their whole
+sets: these differ in no more bits than the sets do in shingles, so no link is lost.
 """
 
 from __future__ import annotations
@@ -94,9 +95,33 @@ def differing_bits(a: Column, b: Column) -> Column:
     return sum(words[1:], words[0])
 
 
+def texts_of(ids: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id`` and text of the documents in ``ids``."""
+    ids = saved(ids.distinct(), "wanted-ids")
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    return docs.select(F.col(id_col).cast("long").alias("id"), text_col).join(ids, "id", "left_semi")
+
+
+def whole_sketches(texts: DataFrame, size: int) -> DataFrame:
+    """Per row of ``texts_of``: ``n`` shingles, and ``whole``, a bitmap in which each of them flips one bit.
+
+    Two such bitmaps never differ in more bits than their sets do in shingles.
+    """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in hashing.slices(batch.column(1)):
+                sets = list(shingle_sets(texts, size))
+                flips = [np.bincount((s % hashing.U(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1 for s in sets]
+                bits = [np.packbits(f.astype(np.uint8)).view(np.int64) for f in flips]
+                columns = [batch.column(0).slice(texts.first, len(texts)), pa.array(map(len, sets), pa.int64()), pa.array(bits, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "whole"])
+
+    return texts.mapInArrow(sketch, "id long, n long, whole array<long>")
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     """The pairs ``a``, ``b`` of document ids whose whole shingle sets are alike enough."""
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,14 +139,18 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int, id_col
                 alike.append(100 * common >= percent * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([a, b], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    wanted = saved(wanted, "wanted-ids")
-    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), text_col).join(wanted, "id", "left_semi")
+    texts = texts_of(pairs.select(F.col("a").alias("id")).union(pairs.select("b")), docs, id_col, text_col)
     sets = saved(texts.mapInArrow(collect, "id long, shingles array<long>"), "shingle-sets", compression="uncompressed")
     joined = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     return saved(joined.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"), "near-links")
 
 
+def mixed_bands(members: DataFrame) -> DataFrame:
+    """The rows of the bands (``band``) whose members lie in different components (``c_a``)."""
+    mixed = members.groupBy("band").agg(F.min("c_a").alias("low"), F.max("c_a").alias("high")).where("low <> high").select("band")
+    return members.join(mixed, "band", "left_semi")
+
+
 def near_duplicates(docs: DataFrame, *, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -148,6 +177,11 @@ def near_duplicates(docs: DataFrame, *, size: int = 5, percent: int = 80, id_col
             return rows.withColumn(f"c_{of}", F.col(of))
         return rows.join(groups.toDF(of, f"c_{of}"), of, "left").withColumn(f"c_{of}", F.coalesce(f"c_{of}", of))
 
+    def close(pairs: DataFrame) -> DataFrame:
+        """The pairs whose samples look similar enough, with the differing ``bits`` of their sketches."""
+        pairs = pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
+        return pairs.select("a", "b", differing_bits(F.col("sketch_a"), F.col("sketch_b")).alias("bits")).where(F.col("bits") <= limit)
+
     def connect(pairs: DataFrame) -> None:
         nonlocal links, groups
         if not pairs.isEmpty():
@@ -161,19 +195,20 @@ def near_duplicates(docs: DataFrame, *, size: int = 5, percent: int = 80, id_col
         leaders = banded.groupBy("band").agg(F.min_by("a", F.xxhash64("a", F.lit(turn))).alias("b"))
         pairs = banded.join(leaders, "band").where("a <> b").select("a", "b").distinct()
         pairs = with_component(with_component(pairs, "a"), "b").where("c_a <> c_b").select("a", "b")
-        pairs = pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-        pairs = pairs.select("a", "b", differing_bits(F.col("sketch_a"), F.col("sketch_b")).alias("bits")).where(F.col("bits") <= limit)
-        connect(saved(pairs.groupBy("a").agg(F.min_by("b", F.struct("bits", "b")).alias("b")), "candidates"))
-
-    # What is left: classes that share a band but lie in different components.
-    members = with_component(banded, "a")
-    mixed = members.groupBy("band").agg(F.min("c_a").alias("low"), F.max("c_a").alias("high")).where("low <> high").select("band")
-    members = members.join(mixed, "band", "left_semi").join(sketches.withColumnRenamed("doc_id", "a"), "a")
-    members = saved(members.select("band", "a", "c_a", "sketch"), "band-members")
-    other = members.toDF("band", "b", "c_b", "sketch_b")
-    alike = differing_bits(F.col("sketch"), F.col("sketch_b")) <= limit
-    pairs = members.join(other, "band").where((F.col("a") > F.col("b")) & (F.col("c_a") != F.col("c_b")) & alike)
-    connect(saved(pairs.select("a", "b").distinct(), "candidates"))
+        connect(saved(close(pairs).groupBy("a").agg(F.min_by("b", F.struct("bits", "b")).alias("b")), "candidates"))
+
+    # What is left: classes that share a band but lie in different components, mostly copies with too
+    # many edits. Bitmaps of their whole sets rule pairs out for certain. Members of a band's largest
+    # component are compared with those of the others only.
+    members = mixed_bands(with_component(banded, "a"))
+    whole = whole_sketches(texts_of(members.select(F.col("a").alias("id")), docs, id_col, text_col), size)
+    members = saved(members.join(whole.withColumnRenamed("id", "a"), "a"), "band-members")
+    largest = members.groupBy("band", "c_a").agg(F.count("*").alias("n")).groupBy("band").agg(F.max_by("c_a", F.struct("n", "c_a")).alias("c_a"))
+    others = members.join(largest, ["band", "c_a"], "left_anti").select("band", *(F.col(c).alias(f"{c}_2") for c in ("a", "c_a", "n", "whole")))
+    possible = (100 + percent) * differing_bits(F.col("whole"), F.col("whole_2")) <= (100 - percent) * (F.col("n") + F.col("n_2"))
+    pairs = members.join(others, "band").where((F.col("c_a") != F.col("c_a_2")) & possible)
+    pairs = pairs.select(F.least("a", "a_2").alias("a"), F.greatest("a", "a_2").alias("b")).distinct()
+    connect(saved(close(pairs).select("a", "b"), "candidates"))
 
     groups = classes.select("class", F.col("class").alias("component")).limit(0) if groups is None else groups.toDF("class", "component")
     classes = classes.join(groups, "class", "left").select("set_key", "n_shingles", F.coalesce("component", "class").alias("component_id"))
