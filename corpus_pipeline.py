@@ -16,16 +16,13 @@ from logslice.llm.decontamination import leaked_passages
 from logslice.llm.near_duplicates import near_duplicates
 from logslice.llm.repeated_passages import remove_repeats
 from logslice.llm.storage import saved
-from logslice.llm.toxicity import toxicity_scores
-
-#: A document goes if it is more likely toxic than not.
-TOXIC_SCORE = 0.5
+from logslice.llm.toxicity import THRESHOLD, toxicity_scores
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the labelled ones calls toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return toxicity_scores(docs, labels).where(F.col("score") < TOXIC_SCORE).drop("score")
+    return toxicity_scores(docs, labels).where(F.col("score") < THRESHOLD).drop("score")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Stages of the corpus pipeline over small made-up tables."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from logslice.llm.storage import saved
+from logslice.llm.toxicity import THRESHOLD
 
 
 def test_one_row_of_repeated_documents_is_left(spark, docs):
@@ -13,3 +16,10 @@ def test_one_row_of_repeated_documents_is_left(spark, docs):
     got = corpus_pipeline.drop_repeated_passages(spark, left, "").select("doc_id", "text").collect()
     want = [(1, texts[0]), (None, texts[1]), (2, texts[2]), (5, texts[3]), (5, "other"), (6, None), (6, None)]
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
+def test_every_document_called_toxic_goes(spark, docs, sf01, monkeypatch):
+    # Made-up scores: hundredths of the ids.
+    monkeypatch.setattr(corpus_pipeline, "toxicity_scores", lambda docs, labels: docs.withColumn("score", F.col("doc_id") / 100))
+    left = corpus_pipeline.drop_toxic(spark, docs, sf01)
+    assert {r["doc_id"] for r in left.collect()} == {r["doc_id"] for r in docs.collect() if r["doc_id"] / 100 < THRESHOLD}
