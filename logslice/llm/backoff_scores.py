@@ -7,10 +7,10 @@ That sum is taken relationally. Each document gives its backed-off sum and a row
 distinct pairs, with what the pair adds if it is repeated. Pairs are partitioned by hash, where their
 counts over all documents meet the rows of each document; what repeated pairs add is summed per document.
 
-Word counts are held in two rows of ``BINS`` hashed bins, a fixed size for any vocabulary. The smaller of a
-word's two bins is its count: exact unless other words share both, never too low. Pairs that make up a
-``FREQUENT``-th of all words or more, of which there can be only that many, are counted beforehand and
-scored where they stand. So no pair has many rows in one partition.
+Words that make up a ``COMMON``-th of all words or more, of which there can be only that many, have their
+counts in memory. The counts of all others are a table, partitioned by hash: a repeated pair meets the count
+of ``v`` there, any other pair that of ``w``. In the same way, pairs that make up a ``FREQUENT``-th of all words or
+more are counted beforehand and scored where they stand. So no word or pair has many rows in one partition.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logslice.llm import hashing
+from logslice.llm.storage import saved
 
-BINS = 1 << 21
+COMMON = 1_000_000
 FREQUENT = 50_000
 BACKOFF = 0.4
 _HELD = 4_000_000
@@ -54,78 +55,90 @@ def _counted(batches: Iterator[pa.RecordBatch], keys_of) -> Iterator[pa.RecordBa
         yield summed()
 
 
-def _bins(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return hashes % hashing.U(BINS), (hashes >> hashing.U(32)) % hashing.U(BINS) + hashing.U(BINS)
+class Counts:
+    """Counts of hashes (``key``, ``n``) in memory; any other hash has the count 0."""
 
+    def __init__(self, rows: pa.Table) -> None:
+        hashes = rows["key"].to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        self.hashes, self.n = hashes[order], rows["n"].to_numpy()[order]
+        bits = max(len(hashes), 1).bit_length()
+        self.shift = hashing.U(64 - bits)
+        self.first = np.append(np.searchsorted(self.hashes, np.arange(1 << bits, dtype=np.uint64) << self.shift), len(hashes))
 
-def word_counts(docs: DataFrame, text_col: str) -> np.ndarray:
-    """Occurrences of words by bin, two rows of ``BINS`` numbers."""
-    found = docs.select(text_col).mapInArrow(lambda batches: _counted(batches, lambda w: np.concatenate(_bins(w.hashes))), "key long, n long")
-    rows = found.groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(2 * BINS, np.int64)
-    counts[rows["key"].to_numpy()] = rows["n"].to_numpy()
-    return counts
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        group = (hashes >> self.shift).astype(np.int64)
+        at, end, found = self.first[group], self.first[group + 1], np.zeros(len(hashes), np.int64)
+        left = np.flatnonzero(at < end)
+        while len(left):
+            same = self.hashes[at[left]] == hashes[left]
+            found[left[same]] = self.n[at[left[same]]]
+            at[left] += 1
+            left = left[~same & (at[left] < end[left])]
+        return found
 
 
-def count_of(counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return np.minimum(*(counts[b] for b in _bins(hashes)))
+def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
+    """Occurrences ``n`` of each word, by its hash ``key``."""
+    found = docs.select(text_col).mapInArrow(lambda batches: _counted(batches, lambda w: w.hashes), "key long, n long")
+    return saved(found.groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
 
 
-def _befores(words: hashing.Words) -> np.ndarray:
-    """The word before each word; 0 at the start of a text."""
-    before = np.concatenate((np.zeros(1, np.uint64), words.hashes[:-1]))[: len(words.hashes)]
+def _befores(words: hashing.Words, values: np.ndarray, start: float = 0) -> np.ndarray:
+    """Of a value for each word, that of the word before; ``start`` at the start of a text."""
+    before = np.concatenate((np.zeros(1, values.dtype), values[:-1]))[: len(values)]
     first = words.rows[:-1]
-    before[first[first < words.rows[1:]]] = 0
+    before[first[first < words.rows[1:]]] = start
     return before
 
 
-def frequent_pairs(docs: DataFrame, counts: np.ndarray, text_col: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and counts of the pairs that make up at least a ``FREQUENT``-th of all words."""
-    least = max(2, -(-int(counts[:BINS].sum()) // FREQUENT))
-    often = counts >= least
+def frequent_pairs(docs: DataFrame, common: Counts, total: int, text_col: str) -> Counts:
+    """Counts of the pairs that make up at least a ``FREQUENT``-th of all words."""
+    least = max(2, -(-total // FREQUENT))
 
     def keys(words: hashing.Words) -> np.ndarray:
-        before = _befores(words)
-        both = count_of(often, words.hashes) & ((before == 0) | count_of(often, before))
-        return _pair(before[both], words.hashes[both])
+        often = common(words.hashes) >= least
+        both = often & _befores(words, often, True)
+        return _pair(_befores(words, words.hashes)[both], words.hashes[both])
 
     found = docs.select(text_col).mapInArrow(lambda batches: _counted(batches, keys), "key long, n long")
-    rows = found.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow()
-    hashes = rows["key"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], rows["n"].to_numpy()[order]
+    return Counts(found.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow())
 
 
-def backoff_scores(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def backoff_scores(docs: DataFrame, *, common: int = COMMON, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``log_score`` and ``mean_log_score`` (natural logarithms).
 
     Words are split at ASCII white space with A-Z lower-cased. Texts without words, null ones included,
-    have the score 0 and no mean. Rows that share an id, or have none, count as one document.
+    have the score 0 and no mean. Rows that share an id, or have none, count as one document. Up to ``common``
+    words are counted in memory; the scores do not depend on it.
     """
     counts = word_counts(docs, text_col)
-    known, known_counts = frequent_pairs(docs, counts, text_col)
-    total = max(int(counts[:BINS].sum()), 1)
-    log_counts = np.log(np.maximum(counts, 1)).astype(np.float32)
+    total = max(counts.agg(F.sum("n")).first()[0] or 0, 1)
+    is_common = F.col("n") >= -(-total // common)
+    held = Counts(counts.where(is_common).toArrow())
+    known = frequent_pairs(docs, held, total, text_col)
     n_texts = max(docs.select(text_col).where(F.coalesce(text_col, F.lit("")).rlike(r"[^\x20\x09-\x0D]")).count(), 1)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The columns that hardly change from row to row stand together, which compresses best.
-        names = ["pair", "gain", "n", "n_words", "settled", "doc_id"]
+        names = ["pair", "gain", "n", "word", "before", "n_words", "settled", "doc_id"]
         for batch in batches:
             for texts in hashing.slices(batch.column(1)):
                 found = hashing.words(texts)
                 n_words = np.diff(found.rows)
                 row = np.repeat(np.arange(len(texts)), n_words)
-                before = _befores(found)
-                alone = count_of(log_counts, found.hashes) + np.log(BACKOFF / total)
-                after = np.where(before == 0, np.log(n_texts), count_of(log_counts, before))
-                pair, gain = _pair(before, found.hashes), -after - alone
+                n_held = held(found.hashes)
+                log_n = np.log(np.maximum(n_held, 1))
+                # Hashes of words whose counts are not in memory; 0 for the others.
+                word = np.where(n_held == 0, found.hashes, hashing.U(0))
+                before, pair = _befores(found, word), _pair(_befores(found, found.hashes), found.hashes)
+                alone = log_n + np.log(BACKOFF / total)
+                gain = -_befores(found, log_n, np.log(n_texts)) - alone
                 settled = np.bincount(row, alone, len(texts))
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, pair), len(known) - 1)
-                    often = known[at] == pair
-                    settled += np.bincount(row[often], (gain + np.log(known_counts[at]))[often], len(texts))
-                    row, pair, gain = row[~often], pair[~often], gain[~often]
+                n_known = known(pair)
+                often = n_known > 0
+                settled += np.bincount(row[often], gain[often] + np.log(n_known[often]), len(texts))
+                row, pair, gain, word, before = (x[~often] for x in (row, pair, gain, word, before))
                 order = np.lexsort((pair, row))
                 row, pair, gain = row[order], pair[order], gain[order]
                 first = np.flatnonzero(np.concatenate(([True], (pair[1:] != pair[:-1]) | (row[1:] != row[:-1]))))[: len(row)]
@@ -133,18 +146,29 @@ def backoff_scores(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
                 ids = batch.column(0).slice(texts.first, len(texts))
                 gain = np.clip(np.rint(gain[first] * _GAIN), -32_768, 32_767).astype(np.int16)
                 none = np.zeros(len(first), np.int32)
-                columns = [hashing.signed(pair[first]), gain, n.astype(np.int32), none, none.astype(np.float64)]
+                word, before = (hashing.signed(x[order][first]) for x in (word, before))
+                columns = [hashing.signed(pair[first]), gain, n.astype(np.int32), word, before, none, none.astype(np.float64)]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), ids.take(pa.array(row[first]))], names)
                 # The backed-off sum of a text travels as a pair of its own that never occurs.
                 own = hashing.mix(settled.view(np.uint64) + np.arange(len(texts), dtype=np.uint64))
                 none = np.zeros(len(texts), np.int32)
-                columns = [hashing.signed(own), none.astype(np.int16), none, n_words.astype(np.int32), settled]
+                columns = [hashing.signed(own), none.astype(np.int16), none, none.astype(np.int64), none.astype(np.int64), n_words.astype(np.int32), settled]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), ids], names)
 
-    rows = docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(explode, "pair long, gain short, n int, n_words int, settled double, doc_id long")
-    rows = rows.withColumn("count", F.sum("n").over(Window.partitionBy("pair"))).where("n = 0 or count > 1")
-    added = F.when(F.col("n") == 0, F.col("settled")).otherwise(F.col("n") * (F.log("count") + F.col("gain") / _GAIN))
-    scores = rows.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum(added.cast("double")).alias("log_score"))
+    schema = "pair long, gain short, n int, word long, before long, n_words int, settled double, doc_id long"
+    rows = docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(explode, schema)
+    rows = rows.withColumn("count", F.sum("n").over(Window.partitionBy("pair"))).where("n = 0 or count > 1 or word <> 0")
+    repeated = F.col("count") > 1
+    added = F.when(F.col("n") == 0, F.col("settled")).when(repeated, F.col("n") * (F.log("count") + F.col("gain") / _GAIN)).otherwise(0.0)
+    wanted = F.when(repeated, F.col("before")).otherwise(F.col("word"))
+    # Rows that want no count are spread by document; whatever they meet is taken 0 times.
+    times = F.when(wanted == 0, 0).when(repeated, -F.col("n")).otherwise(F.col("n"))
+    key = F.when(wanted == 0, F.xxhash64("doc_id")).otherwise(wanted)
+    parts = rows.select("doc_id", key.alias("key"), "n_words", added.alias("added"), times.alias("times"))
+    parts = parts.groupBy("doc_id", "key").agg(*(F.sum(c).alias(c) for c in ("n_words", "added", "times")))
+    parts = parts.join(counts.where(~is_common), "key", "left")
+    score = F.col("added") + F.col("times") * F.log(F.coalesce("n", F.lit(1)))
+    scores = parts.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum(score).alias("log_score"))
     return scores.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
 
 

@@ -15,19 +15,27 @@ from logslice.llm.url_filter import RULES, filter_urls
 from logslice.session import new_work_dir
 
 
-def test_backoff_scores_equal_plain_counts(docs, no_docs, texts):
+@pytest.mark.parametrize("common", [1_000_000, 40])
+def test_backoff_scores_equal_plain_counts(docs, no_docs, texts, common):
     words = {i: (t or "").encode().lower().split() for i, t in texts}
     pairs = {i: list(zip([None, *w], w, strict=False)) for i, w in words.items()}
     single, double = Counter(w for ws in words.values() for w in ws), Counter(p for ps in pairs.values() for p in ps)
     single[None] = sum(map(bool, words.values()))
     total = sum(map(len, words.values()))
     want = {i: sum(math.log(double[p] / single[p[0]]) if double[p] > 1 else math.log(0.4 * single[p[1]] / total) for p in ps) for i, ps in pairs.items()}
-    got = backoff_scores(docs).collect()
+    got = backoff_scores(docs, common=common).collect()
     assert {r["doc_id"]: r["n_words"] for r in got} == {i: len(w) for i, w in words.items()}
     assert {r["doc_id"]: r["log_score"] for r in got} == pytest.approx(want, rel=1e-3, abs=1e-2)
     assert backoff_scores(no_docs).count() == 0
 
 
+def test_backoff_scores_of_a_large_vocabulary(spark):
+    # Made-up documents of a million words, each of which occurs once.
+    docs = spark.range(40).selectExpr("id as doc_id", "array_join(transform(sequence(1, 25000), k -> concat('w', id * 25000 + k)), ' ') as text")
+    for row in backoff_scores(docs).collect():
+        assert row["log_score"] == pytest.approx(25_000 * math.log(0.4 / 1_000_000), rel=1e-6)
+
+
 def test_quality_statistics_equal_plain_python(docs, no_docs, texts, spark):
     trusted = spark.createDataFrame([(3 * k,) for k in range(20)], "trusted_id long")
     want = {}
