@@ -48,8 +48,8 @@ class WordEncoder:
     The tokenizer file must hold a byte-level BPE that lower-cases texts, drops white space and splits
     the rest into contractions, runs of letters, single digits and runs of marks. Pieces of ASCII and
     common accented letters are split here, and the model encodes their parts, which the other steps
-    of the tokenizer would not change. Any other piece goes through the whole tokenizer.
-    A full cache starts anew.
+    of the tokenizer would not change. Any other piece goes through the whole tokenizer, and so does
+    every text that holds a special token. A full cache starts anew.
     """
 
     def __init__(self, path: str) -> None:
@@ -57,12 +57,16 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
+        whole = {k: t for k, t in enumerate(texts) if t and any(s in t for s in self.special)}
+        if whole:
+            rest = iter(self.encode([t for k, t in enumerate(texts) if k not in whole]))
+            return [_packed(self.tokenizer.encode(whole[k], add_special_tokens=False).ids) if k in whole else next(rest) for k in range(len(texts))]
         pieces = [(t or "").encode().lower().decode().replace("\n", " ").split(" ") for t in texts]
         new = set().union(*pieces).difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
@@ -70,8 +74,11 @@ class WordEncoder:
             new = set().union(*pieces)
         plain = set(filter(_PLAIN.fullmatch, new))
         other = list(new - plain)
+        # What looks like a special token here was written in capitals, which is ordinary text.
+        self.tokenizer.encode_special_tokens = True
         for piece, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
             self.known[piece] = _packed(found.ids)
+        self.tokenizer.encode_special_tokens = False
         for piece in plain:
             self.known[piece] = b"".join(map(self._part, _PARTS.findall(piece)))
         return [b"".join(map(self.known.__getitem__, p)) for p in pieces]

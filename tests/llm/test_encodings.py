@@ -48,11 +48,11 @@ def test_word_encoding_equals_the_library():
     from tokenizers import Tokenizer
 
     rng, tokenizer, encoder = random.Random(1), Tokenizer.from_file(WORDS), WordEncoder(WORDS)
-    tokenizer.encode_special_tokens = True
-    parts = [*"aZeÉéßÿøŒ÷ªº1²½.,!'=\u0338\u0301\x85\t\n\x00\x7f\xad~`@[\u200b日ſİΣσ“—", " ", " ", "'s", "'RE", "tre", "<|endoftext|>"]
+    parts = [*"aZeÉéßÿøŒ÷ªº1²½.,!'=\u0338\u0301\x85\t\n\x00\x7f\xad~`@[\u200b日ſİΣσ“—", " ", " ", "'s", "'RE", "tre", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(5_000)]
     wanted = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert encoder.encode(texts) == wanted
+    assert np.frombuffer(encoder.encode(["a <|endoftext|> b"])[0], "<u4").tolist() == [320, 49407, 321]
 
 
 def test_an_empty_table_gives_empty_files(spark, no_docs):
