@@ -2,16 +2,17 @@
 
 An item's words are fingerprinted over windows a little shorter than the item, at each of
 ``STEP`` offsets; documents over windows of the same sizes at every ``STEP``-th word. So a copied
-passage always holds a document window that starts like one of the item's. Fingerprints within
-``RADIUS`` bits must agree up to one bit in one of four 16-bit blocks: tables of the blocks' values
+passage always holds a document window that starts like one of the item's. Fingerprints
+within ``RADIUS`` bits must agree up to one bit in one of four 16-bit blocks: tables of the blocks' values
 give all candidates. Each candidate stretch is then compared with the item by shared five-word
-shingles, each weighted by how few items hold it.
+shingles, each weighted by how few different items hold it.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
 import numpy as np
@@ -20,14 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logslice.llm import hashing
+from logslice.llm.storage import saved
 
 STEP = 4
 RADIUS = 7
 SHINGLE = 5
 MIN_WORDS = 8
 SIZES = np.array([4, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512])
-#: Items indexed at once; more take further passes over the documents.
+#: Items indexed at once, of ``ITEM_LETTERS`` each; more or longer ones take further passes over the documents.
 ITEMS_PER_PASS = 20_000
+ITEM_LETTERS = 400
 
 FOUND = "doc_id long, item_id long, first_word long, n_words int, similarity double"
 
@@ -48,12 +51,13 @@ def fingerprints(sums: np.ndarray, size: int) -> np.ndarray:
 
 
 class ItemIndex:
-    """Benchmark items by window size and by the blocks of their fingerprints."""
+    """Benchmark items by window size and by the blocks of their fingerprints.
 
-    def __init__(self, ids: list[int], texts: list[str | None]) -> None:
+    ``held`` tells how many different items hold a shingle, where that is more than one.
+    """
+
+    def __init__(self, ids: list[int], texts: list[str | None], held: Mapping[int, int]) -> None:
         self.ids, self.words, self.weights = [], [], []
-        held: dict[int, int] = defaultdict(int)
-        shingles = []
         for part in hashing.slices(pa.array(texts, pa.string())):
             found = hashing.words(part, hashing.IS_MARK)
             for k in range(len(part)):
@@ -61,10 +65,9 @@ class ItemIndex:
                 if len(own) >= MIN_WORDS:
                     self.ids.append(ids[part.first + k])
                     self.words.append(own)
-                    shingles.append(np.unique(hashing.shingles(own, SHINGLE)).tolist())
-                    for s in shingles[-1]:
-                        held[s] += 1
-        self.weights = [{s: 1 / held[s] for s in own} for own in shingles]
+                    shingles = np.unique(hashing.shingles(own, SHINGLE)).tolist()
+                    weights = np.array([1 / held.get(s, 1) for s in shingles])
+                    self.weights.append(dict(zip(shingles, (weights / weights.mean()).tolist(), strict=True)))
         windows = defaultdict(list)
         for item, own in enumerate(self.words):
             size = int(SIZES[SIZES <= len(own) - STEP + 1][-1])
@@ -104,7 +107,7 @@ class ItemIndex:
         return found
 
     def similarity(self, item: int, stretch: np.ndarray) -> float:
-        """Weighted share of common shingles; shingles that no item holds weigh one."""
+        """Weighted share of common shingles; those that the item lacks weigh one, as its own do on average."""
         weights = self.weights[item]
         own = set(hashing.shingles(stretch, SHINGLE).tolist())
         common = sum(weights[s] for s in own & weights.keys())
@@ -122,6 +125,27 @@ def best_places(places: list[tuple]) -> list[tuple]:
     return best
 
 
+def shingle_holders(items: DataFrame) -> DataFrame:
+    """Per ``part`` of the items (``part``, ``text``) and ``shingle`` in it: ``n``, the different items of all parts that hold it, if several."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = batch.column(0).to_numpy()
+            for texts in hashing.slices(batch.column(1)):
+                found = hashing.words(texts, hashing.IS_MARK)
+                for k in range(len(texts)):
+                    own = found.hashes[found.rows[k] : found.rows[k + 1]]
+                    if len(own) >= MIN_WORDS:
+                        shingles = np.unique(hashing.shingles(own, SHINGLE))
+                        item = hashing.signed(np.repeat(hashing.shingles(own, len(own)), len(shingles)))
+                        columns = [np.repeat(parts[texts.first + k], len(shingles)), item, hashing.signed(shingles)]
+                        yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["part", "item", "shingle"])
+
+    held = saved(items.select(F.col("part").cast("long"), "text").mapInArrow(explode, "part long, item long, shingle long"), "item-shingles")
+    several = held.select("item", "shingle").distinct().groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    return saved(held.select("part", "shingle").distinct().join(several, "shingle"), "shingle-holders")
+
+
 def leaked_passages(docs: DataFrame, items: DataFrame, *, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each document and place that holds a passage like a benchmark item.
 
@@ -152,12 +176,16 @@ def leaked_passages(docs: DataFrame, items: DataFrame, *, least: float = 0.8, id
         names = ["doc_id", "item_id", "first_word", "n_words", "similarity"]
         return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(search, FOUND)
 
-    parts = max(1, -(-items.count() // ITEMS_PER_PASS))
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    size = items.agg(F.sum(F.greatest(F.lit(1.0), F.length("text") / ITEM_LETTERS))).first()[0] or 0
+    parts = max(1, math.ceil(size / ITEMS_PER_PASS))
+    items = items.select("item_id", "text", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)).alias("part"))
+    holders = shingle_holders(items)
     found = []
     for k in range(parts):
-        rows = items.where(part == k).select("item_id", "text").collect()
-        found.append(passes(ItemIndex([r["item_id"] for r in rows], [r["text"] for r in rows])))
+        rows = items.where(F.col("part") == k).select("item_id", "text").collect()
+        several = holders.where(F.col("part") == k).select("shingle", "n").toArrow()
+        held = dict(zip(several["shingle"].to_numpy().view(np.uint64).tolist(), several["n"].to_pylist(), strict=True))
+        found.append(passes(ItemIndex([r["item_id"] for r in rows], [r["text"] for r in rows], held)))
     return reduce(DataFrame.union, found)
 
 

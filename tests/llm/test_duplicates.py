@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logslice.llm.components import connected_components
+from logslice.llm import decontamination
 from logslice.llm.decontamination import leaked_passages
 from logslice.llm.near_duplicates import near_duplicates
 from logslice.llm.repeated_passages import remove_repeats
@@ -80,3 +81,15 @@ def test_leaks_are_found_in_any_casing_and_near_copies_too(spark):
     got = leaked_passages(docs, items).select("doc_id", "item_id", "first_word", "n_words").collect()
     assert sorted(map(tuple, got)) == [(0, 1, 3, 30), (1, 1, 1, 30), (2, 1, 0, 30), (6, 4, 0, 9)]
     assert leaked_passages(docs, items.limit(0)).count() == leaked_passages(docs.limit(0), items).count() == 0
+
+
+@pytest.mark.parametrize("items_per_pass", [20_000, 2])
+def test_near_copies_of_repeated_items_are_found(spark, monkeypatch, items_per_pass):
+    # A made-up item that stands in the benchmark five times.
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", items_per_pass)
+    words = [f"word{k}" for k in range(54)]
+    items = spark.createDataFrame([(k, " ".join(words)) for k in range(5)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join([*words[:27], "other", *words[28:]]))], "doc_id long, text string")
+    got = leaked_passages(docs, items).collect()
+    assert sorted(r["item_id"] for r in got) == list(range(5))
+    assert {r["similarity"] for r in got} == {45 / 55}
