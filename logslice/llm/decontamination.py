@@ -1,8 +1,8 @@
 """Find passages of benchmark items in documents by SimHash windows.
 
-An item's words are fingerprinted over windows a little shorter than the item, at each of
-``STEP`` offsets; documents over windows of the same sizes at every ``STEP``-th word. So a copied
-passage always holds a document window that starts like one of the item's. Fingerprints
+An item's words are fingerprinted over several windows, each at ``STEP`` offsets; documents over windows of
+the same sizes at every ``STEP``-th word. There are more windows than an edited copy can have changed and still
+be similar enough, so a copied passage holds a document window that starts like one of the item's. Fingerprints
 within ``RADIUS`` bits must agree up to one bit in one of four 16-bit blocks: tables of the blocks' values
 give all candidates. Each candidate stretch is then compared with the item by shared five-word
 shingles, each weighted by how few different items hold it.
@@ -50,13 +50,29 @@ def fingerprints(sums: np.ndarray, size: int) -> np.ndarray:
     return np.packbits(ones > size // 2, axis=1).view(np.uint64).ravel()
 
 
+def item_windows(n_words: int, weights: np.ndarray, least: float) -> tuple[int, list[int]]:
+    """Size and first words of an item's windows, of which any copy with a similarity of ``least`` leaves one unchanged.
+
+    ``weights`` are those of the item's shingles. Replaced words at least ``SHINGLE`` apart change ``SHINGLE`` shingles
+    each, so the windows stand that far apart; at the ends of an item they change fewer.
+    """
+    left = weights.sum() - np.cumsum(np.sort(weights))
+    changed = int((left >= least * (weights.sum() + weights.mean() * np.arange(1, len(weights) + 1))).sum())
+    margin, gap, shortest = min(SHINGLE - 1, changed), SHINGLE - 1, int(SIZES[0]) + STEP - 1
+    margin = min(margin, (n_words - shortest) // 2)
+    usable = n_words - 2 * margin + gap
+    n = max(1, min(changed // SHINGLE + 1, usable // (shortest + gap)))
+    size = int(SIZES[SIZES <= usable // n - gap - STEP + 1][-1])
+    return size, [margin + k * usable // n for k in range(n)]
+
+
 class ItemIndex:
     """Benchmark items by window size and by the blocks of their fingerprints.
 
     ``held`` tells how many different items hold a shingle, where that is more than one.
     """
 
-    def __init__(self, ids: list[int], texts: list[str | None], held: Mapping[int, int]) -> None:
+    def __init__(self, ids: list[int], texts: list[str | None], held: Mapping[int, int], least: float) -> None:
         self.ids, self.words, self.weights = [], [], []
         for part in hashing.slices(pa.array(texts, pa.string())):
             found = hashing.words(part, hashing.IS_MARK)
@@ -70,8 +86,8 @@ class ItemIndex:
                     self.weights.append(dict(zip(shingles, (weights / weights.mean()).tolist(), strict=True)))
         windows = defaultdict(list)
         for item, own in enumerate(self.words):
-            size = int(SIZES[SIZES <= len(own) - STEP + 1][-1])
-            for offset in range(STEP):
+            size, firsts = item_windows(len(own), np.array(list(self.weights[item].values())), least)
+            for offset in (first + k for first in firsts for k in range(STEP)):
                 part = own[offset : offset + size]
                 windows[size].append((fingerprints(bit_sums(part), size)[0], item, offset))
         self.tables = {size: self._table(*zip(*rows, strict=True)) for size, rows in windows.items()}
@@ -185,7 +201,7 @@ def leaked_passages(docs: DataFrame, items: DataFrame, *, least: float = 0.8, id
         rows = items.where(F.col("part") == k).select("item_id", "text").collect()
         several = holders.where(F.col("part") == k).select("shingle", "n").toArrow()
         held = dict(zip(several["shingle"].to_numpy().view(np.uint64).tolist(), several["n"].to_pylist(), strict=True))
-        found.append(passes(ItemIndex([r["item_id"] for r in rows], [r["text"] for r in rows], held)))
+        found.append(passes(ItemIndex([r["item_id"] for r in rows], [r["text"] for r in rows], held, least)))
     return reduce(DataFrame.union, found)
 
 

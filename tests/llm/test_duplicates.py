@@ -1,5 +1,6 @@
 """Near-duplicates, repeated passages and benchmark passages against brute force over all pairs and strings."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -93,3 +94,20 @@ def test_near_copies_of_repeated_items_are_found(spark, monkeypatch, items_per_p
     got = leaked_passages(docs, items).collect()
     assert sorted(r["item_id"] for r in got) == list(range(5))
     assert {r["similarity"] for r in got} == {45 / 55}
+
+
+def test_no_near_copy_is_missed(spark):
+    # Made-up items, and copies with as many replaced words as the similarity allows.
+    rng, items, docs = random.Random(3), [], []
+    for k in range(1_500):
+        words = [f"w{rng.randrange(10**9)}" for _ in range(rng.randint(13, 250))]
+        copy, n = list(words), len(words) - 4
+        for at in rng.sample(range(len(words)), len(words)):
+            tried = [*copy[:at], "other", *copy[at + 1 :]]
+            same = sum(tried[j : j + 5] == words[j : j + 5] for j in range(n))
+            if same >= 0.8 * (2 * n - same):
+                copy = tried
+        items.append((k, " ".join(words)))
+        docs.append((k, " ".join(["before"] * rng.randint(0, 9) + copy + ["after"])))
+    found = leaked_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r["doc_id"] for r in found.where("doc_id = item_id").collect()} == set(range(1_500))
