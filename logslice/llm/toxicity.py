@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 #: Labelled documents used for the lexicon and the regression, half each.
 TRAINING_DOCS = 20_000
-MAX_TERMS = 600
-FUZZY_TERMS = 64
 FUZZY_LETTERS = 5
 STEMS = (5, 6, 7)
 THRESHOLD = 0.3
@@ -130,7 +128,11 @@ def features(lexicon: Lexicon, text: str | None) -> list[float]:
 
 
 def learn_terms(docs: DataFrame) -> tuple[dict[str, float], set[str]]:
-    """Terms of labelled documents (``text``, ``toxic``) with their log-odds, and those to match inexactly."""
+    """Terms of labelled documents (``text``, ``toxic``) with their log-odds, and those to match inexactly.
+
+    Support and log-odds decide which terms count as evidence; every whole word among them that is long
+    enough is matched inexactly too.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{4,})"), F.lit(1)))
     stems = [F.transform(F.filter("words", lambda w, n=n: F.length(w) > n), lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("*"))) for n in STEMS]
     terms = docs.select("toxic", words.alias("words")).select("toxic", F.explode(F.array_distinct(F.concat("words", *stems))).alias("term"))
@@ -138,10 +140,9 @@ def learn_terms(docs: DataFrame) -> tuple[dict[str, float], set[str]]:
     toxic, clean = (totals["p"] or 0) + 1, totals["n"] - (totals["p"] or 0) + 1
     counts = terms.groupBy("term").agg(F.sum("toxic").alias("p"), F.count("*").alias("n"))
     odds = F.log((F.col("p") + 0.5) / toxic) - F.log((F.col("n") - F.col("p") + 0.5) / clean)
-    best = counts.where("p >= 3").withColumn("odds", odds).where("odds >= 2").orderBy(F.desc(F.col("p") * F.col("odds")), "term").limit(MAX_TERMS).collect()
+    best = counts.where("p >= 3").withColumn("odds", odds).where("odds >= 2").orderBy(F.desc(F.col("p") * F.col("odds")), "term").collect()
     terms = {r["term"]: r["odds"] for r in best}
-    whole = [t for t in terms if not t.endswith("*") and len(t) >= FUZZY_LETTERS]
-    return terms, set(whole[:FUZZY_TERMS])
+    return terms, {t for t in terms if not t.endswith("*") and len(t) >= FUZZY_LETTERS}
 
 
 def fit(rows: np.ndarray, toxic: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logslice.llm.backoff_scores import backoff_scores
 from logslice.llm.quality_ratio import judge_quality
 from logslice.llm.shuffled_shards import shuffle_into_shards
-from logslice.llm.toxicity import Lexicon, features, held_out, toxicity_scores
+from logslice.llm.toxicity import Lexicon, features, held_out, learn_terms, toxicity_scores
 from logslice.llm.url_filter import RULES, filter_urls
 from logslice.session import new_work_dir
 
@@ -95,6 +95,14 @@ def test_automaton_finds_exactly_the_words_within_one_edit():
     assert features(lexicon, 'he said "abcde"')[:2] == [0.0, pytest.approx(math.log1p(2))]
 
 
+def test_every_toxic_word_is_matched_inexactly(spark):
+    # 1,000 made-up words that stand in toxic documents only.
+    words = [f"{a}{b}{c}{b}{a}" for a in "abcdefghij" for b in "klmnopqrst" for c in "abcdefghij"]
+    docs = spark.createDataFrame([(int(k < 9), " ".join(words) if k < 9 else "harmless") for k in range(90)], "toxic int, text string")
+    terms, fuzzy = learn_terms(docs)
+    assert fuzzy == set(words) <= set(terms)
+
+
 def test_toxicity_on_held_out_labels(spark, data_root, docs, no_docs):
     table = spark.read.parquet(str(data_root / "sf0.1" / "documents.parquet"))
     labels = spark.read.parquet(str(data_root / "sf0.1" / "labels.parquet"))
