@@ -2,9 +2,9 @@
 
 The question for each start is whether the suffix there shares its first ``LENGTH`` bytes with
 another suffix. As in difference-cover suffix sorting, a sample of the suffixes is named and
-grouped first and the remaining ones are merged through it. A sample at fixed distances would fall
-on other places in each copy, so the cover is taken from the content: the start of the least
-``ANCHOR``-byte string of each ``LENGTH``-byte window. Equal windows then hold the same sampled place.
+grouped first and the remaining ones are merged through it. The cover is taken from the content: the
+start of the least ``ANCHOR``-byte string of each ``LENGTH``-byte window. Equal windows then hold the same
+sampled place, so grouping by names is enough and no suffix needs a rank among all others.
 
 1. Sample: neighbouring starts with one sampled place form a piece, with the name of the anchor and the
    name of all bytes that the piece's windows cover.
