@@ -134,8 +134,12 @@ def learn_terms(docs: DataFrame) -> tuple[dict[str, float], set[str]]:
     enough is matched inexactly too.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{4,})"), F.lit(1)))
-    stems = [F.transform(F.filter("words", lambda w, n=n: F.length(w) > n), lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("*"))) for n in STEMS]
-    terms = docs.select("toxic", words.alias("words")).select("toxic", F.explode(F.array_distinct(F.concat("words", *stems))).alias("term"))
+
+    def beginnings(n: int) -> Column:
+        return F.transform(F.filter("words", lambda w: F.length(w) > n), lambda w: F.concat(F.substring(w, 1, n), F.lit("*")))
+
+    terms = F.explode(F.array_distinct(F.concat("words", *map(beginnings, STEMS))))
+    terms = docs.select("toxic", words.alias("words")).select("toxic", terms.alias("term"))
     totals = docs.agg(F.sum("toxic").alias("p"), F.count("*").alias("n")).first()
     toxic, clean = (totals["p"] or 0) + 1, totals["n"] - (totals["p"] or 0) + 1
     counts = terms.groupBy("term").agg(F.sum("toxic").alias("p"), F.count("*").alias("n"))

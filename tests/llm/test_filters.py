@@ -103,6 +103,13 @@ def test_every_toxic_word_is_matched_inexactly(spark):
     assert fuzzy == set(words) <= set(terms)
 
 
+def test_word_beginnings_have_the_set_lengths(spark):
+    # Made-up documents: toxic ones hold long words with a common beginning.
+    docs = spark.createDataFrame([(int(k < 9), f"vilest{'abcdefghi'[k]}x fine" if k < 9 else "fine") for k in range(90)], "toxic int, text string")
+    terms, _ = learn_terms(docs)
+    assert set(terms) == {"viles*", "vilest*"}
+
+
 def test_toxicity_on_held_out_labels(spark, data_root, docs, no_docs):
     table = spark.read.parquet(str(data_root / "sf0.1" / "documents.parquet"))
     labels = spark.read.parquet(str(data_root / "sf0.1" / "labels.parquet"))
