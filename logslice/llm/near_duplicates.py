@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from logslice.llm import hashing
 from logslice.llm.components import connected_components
-from logslice.llm.storage import saved
+from logslice.llm.storage import Scratch, saved
 
 ROWS = 5
 BANDS = 24
@@ -65,13 +65,18 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
     return np.packbits(flips.astype(np.uint8)).view(np.int64).reshape(len(samples), -1)
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart that differ in id or text."""
+    return F.xxhash64(F.col(id_col).cast("long"), text_col)
+
+
 def signatures(docs: DataFrame, size: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: ``n_shingles``, ``set_key`` (equal for equal sets), ``bands`` and ``sketch``; no keys without shingles."""
+    """Per row: ``doc_id``, ``row_key``, ``n_shingles``, ``set_key`` (equal for equal sets), ``bands`` and ``sketch``; no keys without shingles."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = hashing.sequence(ROWS, 5) | hashing.U(1)
         for batch in batches:
-            for texts in hashing.slices(batch.column(1)):
+            for texts in hashing.slices(batch.column(2)):
                 sets = list(shingle_sets(texts, size))
                 n = np.array([len(s) for s in sets], np.int32)
                 samples = np.array([min_hashes(s) for s in sets])
@@ -79,10 +84,12 @@ def signatures(docs: DataFrame, size: int, id_col: str = "doc_id", text_col: str
                 bands = hashing.mix((samples[:, : ROWS * BANDS].reshape(-1, BANDS, ROWS) * weights).sum(2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
                 none = pa.array(n == 0)
                 lists = [pa.array(list(hashing.signed(x)), pa.list_(pa.int64())) for x in (bands, odd_sketches(samples))]
-                columns = [batch.column(0).slice(texts.first, len(texts)), pa.array(n), *(pc.if_else(none, None, x) for x in (pa.array(hashing.signed(keys)), *lists))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "bands", "sketch"])
+                own = [batch.column(k).slice(texts.first, len(texts)) for k in range(2)]
+                columns = [*own, pa.array(n), *(pc.if_else(none, None, x) for x in (pa.array(hashing.signed(keys)), *lists))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row_key", "n_shingles", "set_key", "bands", "sketch"])
 
-    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(sign, "doc_id long, n_shingles int, set_key long, bands array<long>, sketch array<long>")
+    rows = docs.select(F.col(id_col).cast("long"), row_key(id_col, text_col), text_col)
+    return rows.mapInArrow(sign, "doc_id long, row_key long, n_shingles int, set_key long, bands array<long>, sketch array<long>")
 
 
 def most_differing_bits(similarity: float) -> int:
@@ -96,10 +103,10 @@ def differing_bits(a: Column, b: Column) -> Column:
 
 
 def texts_of(ids: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id`` and text of the documents in ``ids``."""
+    """``id`` (a row key) and text of the rows in ``ids``, each once."""
     ids = saved(ids.distinct(), "wanted-ids")
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    return docs.select(F.col(id_col).cast("long").alias("id"), text_col).join(ids, "id", "left_semi")
+    return docs.select(row_key(id_col, text_col).alias("id"), text_col).join(ids, "id", "left_semi").dropDuplicates(["id"])
 
 
 def whole_sketches(texts: DataFrame, size: int) -> DataFrame:
@@ -121,7 +128,7 @@ def whole_sketches(texts: DataFrame, size: int) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """The pairs ``a``, ``b`` of document ids whose whole shingle sets are alike enough."""
+    """The pairs ``a``, ``b`` of row keys whose whole shingle sets are alike enough."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,9 +147,12 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int, id_col
             yield pa.RecordBatch.from_arrays([a, b], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     texts = texts_of(pairs.select(F.col("a").alias("id")).union(pairs.select("b")), docs, id_col, text_col)
-    sets = saved(texts.mapInArrow(collect, "id long, shingles array<long>"), "shingle-sets", compression="uncompressed")
+    scratch = Scratch()
+    sets = scratch.saved(texts.mapInArrow(collect, "id long, shingles array<long>"), "shingle-sets", compression="uncompressed")
     joined = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    return saved(joined.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"), "near-links")
+    links = saved(joined.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"), "near-links")
+    scratch.drop()
+    return links
 
 
 def mixed_bands(members: DataFrame) -> DataFrame:
@@ -158,17 +168,18 @@ def near_duplicates(docs: DataFrame, *, size: int = 5, percent: int = 80, id_col
     ``size`` words have a Jaccard similarity of at least ``percent`` are linked; ``component_id`` is
     the smallest id reachable over links and ``kept`` marks that document. A text shorter than
     ``size`` words is one shingle. Documents without words, and those without an id, are linked
-    with nothing and kept. Rows with the same id and text each get their row.
+    with nothing and kept. Every row gets one; different texts may share an id.
     """
-    signed = saved(signatures(docs, size, id_col, text_col), "signatures")
+    scratch = Scratch()
+    signed = scratch.saved(signatures(docs, size, id_col, text_col), "signatures")
     usable = signed.where("doc_id is not null and set_key is not null")
-    classes = usable.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("class"))
-    firsts = usable.join(classes.select("class"), F.col("doc_id") == F.col("class"), "left_semi").dropDuplicates(["doc_id"])
-    firsts = saved(firsts.select("doc_id", "bands", "sketch"), "classes")
-    sketches = firsts.select("doc_id", "sketch")
-    banded = firsts.select(F.col("doc_id").alias("a"), F.explode("bands").alias("band"))
+    classes = usable.groupBy("set_key", "n_shingles").agg(F.min("row_key").alias("class"), F.min("doc_id").alias("first_id"))
+    firsts = usable.join(classes.select("class"), F.col("row_key") == F.col("class"), "left_semi").dropDuplicates(["row_key"])
+    firsts = scratch.saved(firsts.select("row_key", "bands", "sketch"), "classes")
+    sketches = firsts.select("row_key", "sketch")
+    banded = firsts.select(F.col("row_key").alias("a"), F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    banded = saved(banded.join(shared, "band", "left_semi"), "bands")
+    banded = scratch.saved(banded.join(shared, "band", "left_semi"), "bands")
     limit = most_differing_bits(percent / 100 - MARGIN)
     links, groups = None, None
 
@@ -202,7 +213,7 @@ def near_duplicates(docs: DataFrame, *, size: int = 5, percent: int = 80, id_col
     # component are compared with those of the others only.
     members = mixed_bands(with_component(banded, "a"))
     whole = whole_sketches(texts_of(members.select(F.col("a").alias("id")), docs, id_col, text_col), size)
-    members = saved(members.join(whole.withColumnRenamed("id", "a"), "a"), "band-members")
+    members = scratch.saved(members.join(whole.withColumnRenamed("id", "a"), "a"), "band-members")
     largest = members.groupBy("band", "c_a").agg(F.count("*").alias("n")).groupBy("band").agg(F.max_by("c_a", F.struct("n", "c_a")).alias("c_a"))
     others = members.join(largest, ["band", "c_a"], "left_anti").select("band", *(F.col(c).alias(f"{c}_2") for c in ("a", "c_a", "n", "whole")))
     possible = (100 + percent) * differing_bits(F.col("whole"), F.col("whole_2")) <= (100 - percent) * (F.col("n") + F.col("n_2"))
@@ -211,10 +222,15 @@ def near_duplicates(docs: DataFrame, *, size: int = 5, percent: int = 80, id_col
     connect(saved(close(pairs).select("a", "b"), "candidates"))
 
     groups = classes.select("class", F.col("class").alias("component")).limit(0) if groups is None else groups.toDF("class", "component")
-    classes = classes.join(groups, "class", "left").select("set_key", "n_shingles", F.coalesce("component", "class").alias("component_id"))
+    classes = classes.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    ids = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    classes = classes.join(ids, "component").select("set_key", "n_shingles", "component_id")
     out = signed.select("doc_id", "n_shingles", "set_key").join(classes, ["set_key", "n_shingles"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return out.select("doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+    kept = F.coalesce(component == F.col("doc_id"), F.lit(True))
+    out = saved(out.select("doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), component.alias("component_id"), kept.alias("kept")), "near-duplicates")
+    scratch.drop()
+    return out
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -114,14 +114,14 @@ def remove_repeats(docs: DataFrame, *, length: int = LENGTH, anchor: int = ANCHO
     """
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "rest")
     columns = [f.name for f in docs.schema]
-    key = F.xxhash64(*(F.col(c) for c in columns))
+    key = F.xxhash64(*(docs[f"`{c}`"] for c in columns))
     texts = docs.select(key.alias("row_key"), F.coalesce(text_col, F.lit("")).alias("text"))
-    runs = repeated_starts(texts, length, anchor).groupBy("row_key").agg(F.collect_list(F.struct("at", "n")).alias("_runs"))
+    runs = repeated_starts(texts, length, anchor).distinct().groupBy("row_key").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, rests = [], []
-            for text, own in zip(batch.column(text_col), batch.column("_runs"), strict=True):
+            for text, own in zip(batch.column(columns.index(text_col)), batch.column(len(columns)), strict=True):
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 edges = np.zeros(len(data) + 1, np.int32)
                 if own.is_valid:
@@ -135,7 +135,7 @@ def remove_repeats(docs: DataFrame, *, length: int = LENGTH, anchor: int = ANCHO
             added = [*(pa.array(c, pa.int64()) for c in zip(*counts, strict=True)), pa.array(rests, pa.string() if as_text else pa.binary())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *added], [*columns, "n_bytes", "n_removed", "n_spans", "rest"])
 
-    keyed = docs.withColumn("_key", key).join(runs, F.col("_key") == F.col("row_key"), "left").select(*(docs[c] for c in columns), "_runs")
+    keyed = docs.join(runs, key == runs["row_key"], "left").select(*(docs[f"`{c}`"] for c in columns), runs["runs"])
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return keyed.mapInArrow(strip, f"{schema}, n_bytes long, n_removed long, n_spans long, rest {'string' if as_text else 'binary'}")
 

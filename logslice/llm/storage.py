@@ -45,9 +45,9 @@ class Scratch:
         return out
 
     def drop(self, *tables: DataFrame) -> None:
-        """Delete the files of tables that this object has written; nothing may read them later."""
+        """Delete the files of tables that this object has written, by default all; nothing may read them later."""
         for k, (table, path) in reversed(list(enumerate(self._folders))):
-            if any(table is t for t in tables):
+            if not tables or any(table is t for t in tables):
                 spark = table.sparkSession
                 folder = spark._jvm.org.apache.hadoop.fs.Path(path)
                 folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

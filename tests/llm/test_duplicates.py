@@ -44,6 +44,16 @@ def test_near_duplicates_equal_all_pairs(docs, texts, size, percent):
     assert sorted(map(tuple, got)) == sorted((d, len(sets[d]), want[d], want[d] == d) for d in sets)
 
 
+def test_different_texts_under_one_id_keep_their_links(spark):
+    # Made-up texts: id 1 has two of them, and ids 2 and 3 hold a near copy of one each.
+    texts = [[f"{name}{k}" for k in range(60)] for name in ("left", "right")]
+    near = [[*t[:59], "changed"] for t in texts]
+    rows = [(1, texts[0]), (1, texts[1]), (2, near[0]), (3, near[1]), (3, near[1]), (9, ["other"])]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    got = near_duplicates(table).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, got)) == [(1, 1), (1, 1), (2, 1), (3, 1), (3, 1), (9, 9)]
+
+
 def test_near_duplicates_without_ids_or_rows(spark, docs, no_docs):
     assert near_duplicates(no_docs).count() == 0
     nameless = docs.withColumn("doc_id", F.lit(None).cast("long")).limit(3)
