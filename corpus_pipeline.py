@@ -25,13 +25,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity_scores(docs, labels).where(F.col("score") < THRESHOLD).drop("score")
 
 
+def keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a hash of each whole row, and the name of that column, which is none of their own.
+
+    Rows may share an id or have none, so stages tell them apart by this key. Rows that are equal in all columns share it.
+    """
+    name = "row_key"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return docs.withColumn(name, F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns))), name
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near-duplicates, that with the smallest id. Rows may share an id or have none."""
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicates(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(docs.columns)
+    """Keep one row of each group of near-duplicates, that with the smallest id. Rows without any words all stay."""
+    rows, key = keyed(docs)
+    groups = near_duplicates(rows, id_col=key).select(F.col("doc_id").alias(key), "component_id", "n_shingles")
+    named = rows.select(key, F.struct(F.col("doc_id").isNull(), "doc_id", key).alias("order")).distinct()
+    counted = groups.groupBy(key).agg(F.min("component_id").alias("component_id"), (F.sum(F.signum("n_shingles")) > 1).alias("repeated"))
+    best = named.join(counted, key).groupBy("component_id").agg(F.min_by(F.struct(key, "repeated"), "order").alias("best")).select("best.*")
+    best = saved(best, "first-documents")
+    single = rows.join(best.where("not repeated"), key, "left_semi")
+    return single.union(rows.join(best.where("repeated"), key, "left_semi").dropDuplicates([key])).select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +59,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
-    leaks = leaked_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows, key = keyed(docs)
+    leaks = leaked_passages(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=key)
+    return rows.join(leaks.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
