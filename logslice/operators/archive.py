@@ -9,7 +9,7 @@ from logslice.operators.extents import distinct_records, log_extents
 from logslice.operators.slicing import fetch_ranges
 from logslice.schema import RECORD_KEY, TP
 from logslice.session import ensure_checkpoint_dir
-from logslice.sources.logs import read_archive, write_log
+from logslice.sources.logs import read_archive, read_log, write_log
 
 
 def new_records(archive: DataFrame, batch: DataFrame) -> DataFrame:
@@ -40,3 +40,12 @@ def upsert_into_archive(spark: SparkSession, archive_path: str, batch: DataFrame
     staged = fresh.checkpoint(eager=True)
     write_log(staged, archive_path, mode="append")
     return staged
+
+
+def migrate_archive(spark: SparkSession, source: str, target: str, **reading) -> DataFrame:
+    """Store an archive of another tool as a log folder, each record once, and return it.
+
+    ``reading`` tells :func:`logslice.sources.logs.read_log` the format, schema and columns of the source.
+    """
+    write_log(distinct_records(read_log(spark, source, **reading)), target)
+    return read_archive(spark, target)

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from logslice.functions.offsets_json import offsets_table, parse_offsets_param
-from logslice.functions.times import parse_times_micros
+from logslice.functions.times import parse_times_micros, time_literal
 from logslice.operators.extents import first_offset_at
 from logslice.operators.selection import select_partitions
 from logslice.schema import EARLIEST, LATEST, RANGES_SCHEMA, RECORD_KEY, TP
@@ -130,13 +130,22 @@ def slice_spec(
     return SliceSpec(start_offsets, end_offsets, s, e, recent, on_no_match)
 
 
-def partition_bounds(log: DataFrame, spec: SliceSpec, extents: DataFrame | None = None) -> DataFrame:
+def partition_bounds(log: DataFrame, spec: SliceSpec, extents: DataFrame | None = None, index: DataFrame | None = None) -> DataFrame:
     """Per partition: ``begin_offset``, ``end_offset`` and the first offsets at the two times.
 
     With ``extents`` (``topic, partition, begin_offset, end_offset``, e.g. what a broker
     reports) the partitions and their begin and end come from it; the time lookups still
-    come from the records.
+    come from the records. With ``index``, the log's time index, both come from it and only the
+    blocks that hold a bound are read.
     """
+    if index is not None:
+        from logslice.operators.time_index import indexed_bounds
+
+        times = {"first_start": spec.start_micros, "first_end": spec.end_micros} if spec.recent is None else {}
+        bounds = indexed_bounds(log, index, {k: t for k, t in times.items() if t is not None})
+        if extents is not None:
+            bounds = extents.select(*TP, "begin_offset", "end_offset").join(bounds.drop("begin_offset", "end_offset"), on=TP, how="left")
+        return _with_first_offsets(bounds)
     aggs = []
     if extents is None:
         aggs += [F.min("offset").alias("begin_offset"), (F.max("offset") + 1).alias("end_offset")]
@@ -150,7 +159,14 @@ def partition_bounds(log: DataFrame, spec: SliceSpec, extents: DataFrame | None
     else:
         bounds = extents.select(*TP, "begin_offset", "end_offset")
         if aggs:
-            bounds = bounds.join(log.groupBy(*TP).agg(*aggs), on=TP, how="left")
+            # Records before both times change nothing.
+            earliest = min(t for t in (spec.start_micros, spec.end_micros) if t is not None)
+            late = log.where(F.col("timestamp") >= time_literal(earliest))
+            bounds = bounds.join(late.groupBy(*TP).agg(*aggs), on=TP, how="left")
+    return _with_first_offsets(bounds)
+
+
+def _with_first_offsets(bounds: DataFrame) -> DataFrame:
     for name in ("first_start", "first_end"):
         if name not in bounds.columns:
             bounds = bounds.withColumn(name, F.lit(None).cast("bigint"))
@@ -288,21 +304,38 @@ def offset_envelope(rows: list[Row]) -> Column | None:
     return reduce(lambda a, b: a | b, terms)
 
 
-def _semi_join(log: DataFrame, ranges: DataFrame, broadcast: bool) -> DataFrame:
-    r = ranges.select(
+def _in_range(log: DataFrame, ranges: DataFrame, block: int, carry: list[str]) -> tuple[DataFrame, Column]:
+    """``ranges`` cut at the edges of offset blocks, and the condition that a record of ``log`` lies in one, with the block as a key.
+
+    A record then meets the ranges that touch its block only, not all those of its partition.
+    """
+    r = ranges.where(F.col("from_offset") < F.col("until_offset")).select(
         F.col("topic").alias("_r_topic"),
         F.col("partition").alias("_r_partition"),
         F.col("from_offset").alias("_r_from"),
         F.col("until_offset").alias("_r_until"),
+        *carry,
+        F.explode(F.expr(f"sequence(from_offset - pmod(from_offset, {block}), until_offset - 1, {block})")).alias("_r_block"),
     )
-    r = F.broadcast(r) if broadcast else r
     cond = (
         (log["topic"] == r["_r_topic"])
         & (log["partition"] == r["_r_partition"])
+        & (log["offset"] - F.pmod(log["offset"], F.lit(block)) == r["_r_block"])
         & (log["offset"] >= r["_r_from"])
         & (log["offset"] < r["_r_until"])
     )
-    return log.join(r, cond, "left_semi")
+    return r, cond
+
+
+def _mean_length(ranges: DataFrame) -> int:
+    """Blocks of the ranges' mean length cut them into no more than three times as many pieces."""
+    length = ranges.where(F.col("from_offset") < F.col("until_offset")).agg(F.avg(F.col("until_offset") - F.col("from_offset"))).first()[0]
+    return max(1, int(length or 1))
+
+
+def _semi_join(log: DataFrame, ranges: DataFrame, broadcast: bool) -> DataFrame:
+    r, cond = _in_range(log, ranges, _mean_length(ranges), [])
+    return log.join(F.broadcast(r) if broadcast else r, cond, "left_semi")
 
 
 def fetch_collected(log: DataFrame, rows: list[Row]) -> DataFrame:
@@ -429,7 +462,7 @@ def join_ranges(log: DataFrame, ranges: DataFrame, carry: list[str]) -> DataFram
     """Records paired with every range that holds them, adding the ranges' ``carry`` columns.
 
     Ranges are broadcast when there are at most ``MAX_BROADCAST_RANGES``; otherwise the
-    join shuffles on the partition key and adaptive execution splits hot partitions.
+    join shuffles on partition and offset block, which also spreads hot partitions.
     """
     cols = [*TP, "from_offset", "until_offset", *carry]
     r = ranges.select(*cols)
@@ -443,22 +476,10 @@ def join_ranges(log: DataFrame, ranges: DataFrame, carry: list[str]) -> DataFram
         if envelope is not None:
             log = log.where(envelope)
         r = log.sparkSession.createDataFrame(nonempty, r.schema)
-    r = r.select(
-        F.col("topic").alias("_r_topic"),
-        F.col("partition").alias("_r_partition"),
-        F.col("from_offset").alias("_r_from"),
-        F.col("until_offset").alias("_r_until"),
-        *carry,
-    )
+    r, cond = _in_range(log, r, _mean_length(r), carry)
     if rows is not None:
         r = F.broadcast(r)
-    cond = (
-        (log["topic"] == r["_r_topic"])
-        & (log["partition"] == r["_r_partition"])
-        & (log["offset"] >= r["_r_from"])
-        & (log["offset"] < r["_r_until"])
-    )
-    return log.join(r, cond, "inner").drop("_r_topic", "_r_partition", "_r_from", "_r_until")
+    return log.join(r, cond, "inner").drop("_r_topic", "_r_partition", "_r_from", "_r_until", "_r_block")
 
 
 def offset_coverage_rows(selected: list[tuple[str, int]], named: list[tuple[str, int]]) -> list[tuple]:
@@ -482,6 +503,7 @@ def slice_log(
     on_no_match: str = "earliest",
     fail_on_data_loss: bool = True,
     extents: DataFrame | None = None,
+    index: DataFrame | None = None,
     dedupe: bool = True,
 ) -> DataFrame:
     """Records of a slice of the log.
@@ -497,7 +519,7 @@ def slice_log(
     checked: explicit offsets must name exactly the selected partitions, and with
     ``fail_on_data_loss`` no requested offset may lie outside the log's extent. Gaps inside
     the extent are compaction, not loss. With ``dedupe`` repeated copies of a record count
-    once.
+    once. With ``index``, the log's current time index, the bounds need no pass over the log.
     """
     spark = log.sparkSession
     spec = slice_spec(
@@ -515,7 +537,9 @@ def slice_log(
         log = select_partitions(log, topics=topics, pattern=pattern, assign=assign)
         if extents is not None:
             extents = select_partitions(extents, topics=topics, pattern=pattern, assign=assign)
-    bounds = partition_bounds(log, spec, extents)
+        if index is not None:
+            index = select_partitions(index, topics=topics, pattern=pattern, assign=assign)
+    bounds = partition_bounds(log, spec, extents, index)
     ranges = ranges_from_bounds(bounds, spec)
     rows = collect_ranges(ranges)
     if rows is None:

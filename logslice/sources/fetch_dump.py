@@ -7,7 +7,7 @@ fetches that repeat an offset are merged, keeping the lowest ``fetch_line``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logslice.schema import HEADERS_TYPE, LOG_COLUMNS, RECORD_KEY
@@ -19,6 +19,12 @@ BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=
 TIMESTAMP_TYPES = {"NoTimestampType": -1, "CreateTime": 0, "LogAppendTime": 1}
 
 
+def timestamp_type(name: str | Column) -> Column:
+    """The number of a timestamp type that is given by name; null for any other name."""
+    named = F.col(name) if isinstance(name, str) else name
+    return F.coalesce(*[F.when(named == k, F.lit(v)) for k, v in TIMESTAMP_TYPES.items()]).cast("int")
+
+
 def _bad_base64(c: str):
     return F.col(c).isNotNull() & ~F.col(c).rlike(BASE64_PATTERN)
 
@@ -44,7 +50,6 @@ def conform_fetch_lines(lines: DataFrame, topic: str) -> tuple[DataFrame, DataFr
     """
     checked = lines.withColumn("_reason", line_problem(topic))
     quarantine = checked.where(F.col("_reason").isNotNull()).select("fetch_line", F.col("_reason").alias("reason"))
-    ts_type = F.coalesce(*[F.when(F.col("timestamp_type") == k, F.lit(v)) for k, v in TIMESTAMP_TYPES.items()])
     good = checked.where(F.col("_reason").isNull()).select(
         "fetch_line",
         F.unbase64("key").alias("key"),
@@ -53,7 +58,7 @@ def conform_fetch_lines(lines: DataFrame, topic: str) -> tuple[DataFrame, DataFr
         F.col("partition").cast("int").alias("partition"),
         F.col("offset").cast("bigint").alias("offset"),
         F.timestamp_millis("timestamp_ms").alias("timestamp"),
-        ts_type.cast("int").alias("timestampType"),
+        timestamp_type("timestamp_type").alias("timestampType"),
         F.lit(None).cast(HEADERS_TYPE).alias("headers"),
     )
     payload = [c for c in LOG_COLUMNS if c not in RECORD_KEY]

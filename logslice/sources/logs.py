@@ -7,7 +7,7 @@ read it with Spark and pass it through :func:`as_log`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logslice.schema import LOG_COLUMNS, LOG_SCHEMA, log_columns
@@ -18,35 +18,46 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_log(spark: SparkSession, path: str | None = None, format: str = "parquet", **options) -> DataFrame:
+def read_log(
+    spark: SparkSession,
+    path: str | None = None,
+    format: str = "parquet",
+    schema: str | None = None,
+    columns: dict[str, str | Column] | None = None,
+    **options,
+) -> DataFrame:
     """Read a log table: every record from earliest to latest, in the fixed schema.
 
+    An archive of another tool is read by naming its ``format``, its ``schema`` where the files have none, and in
+    ``columns`` where each log column comes from (see :func:`as_log`).
+
     ``format="kafka"`` reads a live topic with Spark's own connector (``options`` are its
     options, e.g. ``subscribe`` and ``kafka.bootstrap.servers``); offset and time bounds
     are best given to it as options so the topic is read once.
     """
     reader = spark.read.format(format).options(**options)
+    reader = reader.schema(schema) if schema else reader
     df = reader.load(path) if path is not None else reader.load()
-    return as_log(df)
+    return as_log(df, **(columns or {}))
 
 
-def as_log(df: DataFrame, **column_map: str) -> DataFrame:
+def as_log(df: DataFrame, **column_map: str | Column) -> DataFrame:
     """Project raw records onto the log schema.
 
-    ``column_map`` maps log column names to source column names, e.g.
-    ``as_log(raw, value="payload", timestamp="ts_ms")``. Integer timestamps are read as epoch
+    ``column_map`` maps log column names to source column names or expressions, e.g.
+    ``as_log(raw, value=F.unbase64("payload"), timestamp="ts_ms")``. Integer timestamps are read as epoch
     milliseconds; ``key`` and ``value`` are cast to bytes. Missing ``headers`` stay absent;
     other extra columns are dropped.
     """
     cols = []
     for field in LOG_SCHEMA.fields:
         src = column_map.get(field.name, field.name)
-        if src not in df.columns:
+        if isinstance(src, str) and src not in df.columns:
             if field.name == "headers":
                 continue
             raise ValueError(f"log column {field.name!r} (source {src!r}) is missing")
-        c = F.col(src)
-        dtype = df.schema[src].dataType.simpleString()
+        c = F.col(src) if isinstance(src, str) else src
+        dtype = df.select(c).schema[0].dataType.simpleString()
         if field.name == "timestamp" and dtype in ("bigint", "int"):
             c = F.timestamp_millis(c)
         elif field.name != "headers" and dtype != field.dataType.simpleString():

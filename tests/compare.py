@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["records", "topics", "offset_snapshots", "bookmarks", "slice_requests", "fetch_dump"]
+TABLES = ["records", "topics", "offset_snapshots", "time_lookups", "bookmarks", "slice_requests", "fetch_dump"]
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.UTC)
 
 
