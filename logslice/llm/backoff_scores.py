@@ -1,58 +1,59 @@
-"""Score documents by a stupid-backoff model of word pairs over the whole corpus.
+"""Score documents by a stupid-backoff model of up to three words over the whole corpus.
 
-A word ``w`` after ``v`` scores ``count(v w) / count(v)`` if the pair occurs at least twice in the corpus,
-and ``BACKOFF * count(w) / words`` otherwise. A document's score is the sum of the logarithms.
+The score of a word ``w`` after ``u v`` is ``count(u v w) / count(u v)`` if those three words occur at least twice in the corpus, else
+``BACKOFF * count(v w) / count(v)`` if the pair does, else ``BACKOFF ** 2 * count(w) / words``. A document's score is the
+sum of the logarithms.
 
-That sum is taken relationally. Each document gives its backed-off sum and a row for each of its
-distinct pairs, with what the pair adds if it is repeated. Pairs are partitioned by hash, where their
-counts over all documents meet the rows of each document; what repeated pairs add is summed per document.
+1. All words are counted, and so are exactly those pairs and triples that make up more than a ``FREQUENT``-th of the corpus. There
+   can be only that many, so their counts stay in memory.
+2. The texts are exploded into n-grams, which are partitioned by the hash of their last two words. There, the numbers
+   of equal pairs and triples are their counts, and tell which of the three cases holds.
+3. Each case lacks one more count, of ``u v``, ``v`` or ``w``. The count tables of pairs and words, also partitioned by hash, are joined
+   for it, and the logarithms are summed by document.
 
-Words that make up a ``COMMON``-th of all words or more, of which there can be only that many, have their
-counts in memory. The counts of all others are a table, partitioned by hash: a repeated pair meets the count
-of ``v`` there, any other pair that of ``w``. In the same way, pairs that make up a ``FREQUENT``-th of all words or
-more are counted beforehand and scored where they stand. So no word or pair has many rows in one partition.
+Steps 2 and 3 take ``RANGES`` ranges of hashes one after another, so that only part of the n-grams is on disk at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logslice.llm import hashing
-from logslice.llm.storage import saved
+from logslice.llm.storage import Scratch, saved
 
 COMMON = 1_000_000
 FREQUENT = 50_000
 BACKOFF = 0.4
-_HELD = 4_000_000
-#: Gains travel as whole thousandths in two bytes, since there is one for nearly every word of the corpus.
-_GAIN = 1_000
+RANGES = 4
+#: N-grams that a task compares at once. Beyond ``MAX_TASKS`` such buckets in a range, a task takes several in turn.
+BUCKET = 1_000_000
+MAX_TASKS = 10_000
+_HELD = 2_000_000
+_START = hashing.U(0)
 
 
 def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return hashing.mix(before * hashing.U(0x9E3779B97F4A7C15) + word)
 
 
-def _counted(batches: Iterator[pa.RecordBatch], keys_of) -> Iterator[pa.RecordBatch]:
-    """Counts of the keys that ``keys_of`` finds in the words of a text column, summed within the task."""
-    held: list[np.ndarray] = []
+def _ngrams(words: hashing.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word, the hash of the word two places before, of the one before, and its own. Texts begin with a start mark."""
+    before = _befores(words, words.hashes)
+    return _befores(words, before), before, words.hashes
 
-    def summed() -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(hashing.signed(keys)), pa.array(n)], ["key", "n"])
 
-    for batch in batches:
-        for texts in hashing.slices(batch.column(0)):
-            held.append(keys_of(hashing.words(texts)))
-            if sum(map(len, held)) > _HELD:
-                yield summed()
-                held = []
-    if held:
-        yield summed()
+def _befores(words: hashing.Words, values: np.ndarray, start: int = 0) -> np.ndarray:
+    """Of a value for each word, that of the word before; ``start`` at the start of a text."""
+    before = np.concatenate((np.zeros(1, values.dtype), values[:-1]))[: len(values)]
+    first = words.rows[:-1]
+    before[first[first < words.rows[1:]]] = start
+    return before
 
 
 class Counts:
@@ -78,100 +79,180 @@ class Counts:
         return found
 
 
+def _summed(kinds: list[np.ndarray], least: list[int]) -> Iterator[pa.RecordBatch]:
+    """Counts of each kind of key, if at least ``least``."""
+    for kind, (keys, lowest) in enumerate(zip(kinds, least, strict=True), 1):
+        keys, n = np.unique(keys, return_counts=True)
+        keys, n = keys[n >= lowest], n[n >= lowest]
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(hashing.signed(keys)), pa.array(n)], ["kind", "key", "n"])
+
+
 def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
-    """Occurrences ``n`` of each word, by its hash ``key``."""
-    found = docs.select(text_col).mapInArrow(lambda batches: _counted(batches, lambda w: w.hashes), "key long, n long")
-    return saved(found.groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
+    """Occurrences ``n`` of each word (``kind`` 1), and of pairs (2) and triples (3) in those tasks where they are frequent, by hash ``key``."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+        for batch in batches:
+            for texts in hashing.slices(batch.column(0)):
+                u, v, w = _ngrams(hashing.words(texts))
+                held.append((w, _pair(v, w), _pair(_pair(u, v), w)[v != _START]))
+                if sum(len(h[0]) for h in held) > _HELD:
+                    yield from summed(held)
+                    held = []
+        if held:
+            yield from summed(held)
 
-def _befores(words: hashing.Words, values: np.ndarray, start: float = 0) -> np.ndarray:
-    """Of a value for each word, that of the word before; ``start`` at the start of a text."""
-    before = np.concatenate((np.zeros(1, values.dtype), values[:-1]))[: len(values)]
-    first = words.rows[:-1]
-    before[first[first < words.rows[1:]]] = start
-    return before
+    def summed(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        kinds = [np.concatenate(k) for k in zip(*held, strict=True)]
+        # A fourth of the wanted share: what tasks leave out then adds up to no more than a fourth of it.
+        share = max(2, len(kinds[0]) // (4 * FREQUENT))
+        return _summed(kinds, [1, share, share])
 
+    found = docs.select(text_col).mapInArrow(count, "kind int, key long, n long")
+    return saved(found.groupBy("kind", "key").agg(F.sum("n").alias("n")), "word-counts")
 
-def frequent_pairs(docs: DataFrame, common: Counts, total: int, text_col: str) -> Counts:
-    """Counts of the pairs that make up at least a ``FREQUENT``-th of all words."""
-    least = max(2, -(-total // FREQUENT))
 
-    def keys(words: hashing.Words) -> np.ndarray:
-        often = common(words.hashes) >= least
-        both = often & _befores(words, often, True)
-        return _pair(_befores(words, words.hashes)[both], words.hashes[both])
+def frequent_ngrams(docs: DataFrame, counts: DataFrame, total: int, text_col: str) -> Counts:
+    """Exact counts of all pairs and triples that make up more than a ``FREQUENT``-th of the corpus, and of some others.
+
+    A triple never comes without its pairs, since they are at least as frequent wherever it is.
+    """
+    chosen = counts.where((F.col("kind") > 1) & (F.col("n") >= max(2, total // (2 * FREQUENT)))).select("key", "n").toArrow()
+    wanted = Counts(chosen)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for texts in hashing.slices(batch.column(0)):
+                u, v, w = _ngrams(hashing.words(texts))
+                for keys in (_pair(v, w), _pair(_pair(u, v), w)[v != _START]):
+                    held.append(keys[wanted(keys) > 0])
+                    size += len(held[-1])
+                if size > _HELD:
+                    yield from _summed([np.concatenate(held)], [1])
+                    held, size = [], 0
+        if held:
+            yield from _summed([np.concatenate(held)], [1])
 
-    found = docs.select(text_col).mapInArrow(lambda batches: _counted(batches, keys), "key long, n long")
-    return Counts(found.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow())
+    found = docs.select(text_col).mapInArrow(count, "kind int, key long, n long")
+    return Counts(found.groupBy("key").agg(F.sum("n").alias("n")).toArrow())
 
 
-def backoff_scores(docs: DataFrame, *, common: int = COMMON, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: ``doc_id``, ``n_words``, ``log_score`` and ``mean_log_score`` (natural logarithms).
+def backoff_scores(docs: DataFrame, *, common: int = COMMON, bucket: int = BUCKET, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per row: ``doc_id``, ``n_words``, ``log_score`` and ``mean_log_score`` (natural logarithms).
 
     Words are split at ASCII white space with A-Z lower-cased. Texts without words, null ones included,
-    have the score 0 and no mean. Rows that share an id, or have none, count as one document. Up to ``common``
-    words are counted in memory; the scores do not depend on it.
+    have the score 0 and no mean. Rows may share an id or have none. The first word of a text follows a start mark. Up to ``common``
+    words are counted in memory, and a task compares about ``bucket`` n-grams; the scores do not depend on either.
     """
+    scratch = Scratch()
     counts = word_counts(docs, text_col)
-    total = max(counts.agg(F.sum("n")).first()[0] or 0, 1)
+    total = max(counts.where("kind = 1").agg(F.sum("n")).first()[0] or 0, 1)
+    words = counts.where("kind = 1").select("key", "n")
     is_common = F.col("n") >= -(-total // common)
-    held = Counts(counts.where(is_common).toArrow())
-    known = frequent_pairs(docs, held, total, text_col)
+    held = Counts(words.where(is_common).toArrow())
+    known = frequent_ngrams(docs, counts, total, text_col)
     n_texts = max(docs.select(text_col).where(F.coalesce(text_col, F.lit("")).rlike(r"[^\x20\x09-\x0D]")).count(), 1)
+    buckets = -(-total // (bucket * RANGES))
+    row_key = F.xxhash64(F.col(id_col).cast("long"), text_col)
+
+    def explode(part: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys = batch.column(0).to_numpy()
+                for texts in hashing.slices(batch.column(1)):
+                    found = hashing.words(texts)
+                    u, v, w = _ngrams(found)
+                    row = np.repeat(keys[texts.first : texts.first + len(texts)], np.diff(found.rows))
+                    pair, triple = _pair(v, w), _pair(_pair(u, v), w)
+                    # Frequent n-grams have their counts already and need not meet, so they are spread.
+                    place = np.where(known(pair) > 0, np.where((known(triple) > 0) & (v != _START), hashing.mix(row.view(np.uint64)), triple), pair)
+                    own = np.flatnonzero(place % hashing.U(RANGES) == part)
+                    place = (place[own] // hashing.U(RANGES) % hashing.U(buckets)).astype(np.int64)
+                    order = np.argsort(place, kind="stable")
+                    own, place = own[order], place[order]
+                    grams = np.stack((row.view(np.uint64), u, v, w))[:, own]
+                    edges = np.flatnonzero(np.diff(place, prepend=-1, append=-1))[: len(np.unique(place)) + 1]
+                    packed = [grams[:, a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+                    yield pa.RecordBatch.from_arrays([pa.array(place[edges[:-1]]), pa.array(packed, pa.binary())], ["bucket", "grams"])
+
+        return run
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What is settled of each row (``value``, ``n`` words and ``starts``), the counts of pairs, and the counts still wanted (``key``, ``times``)."""
+        names = ["row", "key", "times", "n", "starts", "value"]
+        pending, number = [], None
+
+        def results() -> Iterator[pa.RecordBatch]:
+            row, u, v, w = np.concatenate(pending, axis=1)
+            order = np.argsort(row)
+            row, u, v, w = row[order], u[order], v[order], w[order]
+            context, pair = _pair(u, v), _pair(v, w)
+            triple = _pair(context, w)
+            pairs, place, times = np.unique(pair, return_inverse=True, return_counts=True)
+            n_pair, n_triple = known(pair), known(triple)
+            n_pair = np.where(n_pair > 0, n_pair, times[place])
+            _, place3, times3 = np.unique(triple, return_inverse=True, return_counts=True)
+            n_triple = np.where(n_triple > 0, n_triple, times3[place3])
+            by_three = (n_triple > 1) & (v != _START)
+            by_two = ~by_three & (n_pair > 1)
+            value = np.where(by_three, np.log(n_triple), np.where(by_two, np.log(BACKOFF) + np.log(n_pair), np.log(BACKOFF**2 / total)))
+            key = np.where(by_three, context, np.where(by_two, v, w))
+            sign = np.where(by_three | by_two, -1, 1)
+            n_key = np.where(by_three, known(context), np.where(by_two & (v == _START), n_texts, held(key)))
+            value += np.where(n_key > 0, sign * np.log(np.maximum(n_key, 1)), 0)
+            first = np.flatnonzero(np.concatenate(([True], row[1:] != row[:-1])))
+            n = np.diff(np.append(first, len(row)))
+            columns = [row[first].view(np.int64), None, None, n, np.add.reduceat((v == _START).astype(np.int64), first), np.add.reduceat(value, first)]
+            yield batch_of(columns, len(first))
+            open_ = n_key == 0
+            yield batch_of([row[open_].view(np.int64), hashing.signed(key[open_]), sign[open_], None, None, None], int(open_.sum()))
+            several = (times > 1) & (known(pairs) == 0)
+            yield batch_of([None, hashing.signed(pairs[several]), None, times[several], None, None], int(several.sum()))
+
+        def batch_of(columns: list, size: int) -> pa.RecordBatch:
+            types = [pa.int64()] * 5 + [pa.float64()]
+            return pa.RecordBatch.from_arrays([pa.nulls(size, t) if c is None else pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The columns that hardly change from row to row stand together, which compresses best.
-        names = ["pair", "gain", "n", "word", "before", "n_words", "settled", "doc_id"]
         for batch in batches:
-            for texts in hashing.slices(batch.column(1)):
-                found = hashing.words(texts)
-                n_words = np.diff(found.rows)
-                row = np.repeat(np.arange(len(texts)), n_words)
-                n_held = held(found.hashes)
-                log_n = np.log(np.maximum(n_held, 1))
-                # Hashes of words whose counts are not in memory; 0 for the others.
-                word = np.where(n_held == 0, found.hashes, hashing.U(0))
-                before, pair = _befores(found, word), _pair(_befores(found, found.hashes), found.hashes)
-                alone = log_n + np.log(BACKOFF / total)
-                gain = -_befores(found, log_n, np.log(n_texts)) - alone
-                settled = np.bincount(row, alone, len(texts))
-                n_known = known(pair)
-                often = n_known > 0
-                settled += np.bincount(row[often], gain[often] + np.log(n_known[often]), len(texts))
-                row, pair, gain, word, before = (x[~often] for x in (row, pair, gain, word, before))
-                order = np.lexsort((pair, row))
-                row, pair, gain = row[order], pair[order], gain[order]
-                first = np.flatnonzero(np.concatenate(([True], (pair[1:] != pair[:-1]) | (row[1:] != row[:-1]))))[: len(row)]
-                n = np.diff(np.append(first, len(row)))
-                ids = batch.column(0).slice(texts.first, len(texts))
-                gain = np.clip(np.rint(gain[first] * _GAIN), -32_768, 32_767).astype(np.int16)
-                none = np.zeros(len(first), np.int32)
-                word, before = (hashing.signed(x[order][first]) for x in (word, before))
-                columns = [hashing.signed(pair[first]), gain, n.astype(np.int32), word, before, none, none.astype(np.float64)]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), ids.take(pa.array(row[first]))], names)
-                # The backed-off sum of a text travels as a pair of its own that never occurs.
-                own = hashing.mix(settled.view(np.uint64) + np.arange(len(texts), dtype=np.uint64))
-                none = np.zeros(len(texts), np.int32)
-                columns = [hashing.signed(own), none.astype(np.int16), none, none.astype(np.int64), none.astype(np.int64), n_words.astype(np.int32), settled]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), ids], names)
-
-    schema = "pair long, gain short, n int, word long, before long, n_words int, settled double, doc_id long"
-    rows = docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(explode, schema)
-    rows = rows.withColumn("count", F.sum("n").over(Window.partitionBy("pair"))).where("n = 0 or count > 1 or word <> 0")
-    repeated = F.col("count") > 1
-    added = F.when(F.col("n") == 0, F.col("settled")).when(repeated, F.col("n") * (F.log("count") + F.col("gain") / _GAIN)).otherwise(0.0)
-    wanted = F.when(repeated, F.col("before")).otherwise(F.col("word"))
-    # Rows that want no count are spread by document; whatever they meet is taken 0 times.
-    times = F.when(wanted == 0, 0).when(repeated, -F.col("n")).otherwise(F.col("n"))
-    key = F.when(wanted == 0, F.xxhash64("doc_id")).otherwise(wanted)
-    parts = rows.select("doc_id", key.alias("key"), "n_words", added.alias("added"), times.alias("times"))
-    parts = parts.groupBy("doc_id", "key").agg(*(F.sum(c).alias(c) for c in ("n_words", "added", "times")))
-    parts = parts.join(counts.where(~is_common), "key", "left")
-    score = F.col("added") + F.col("times") * F.log(F.coalesce("n", F.lit(1)))
-    scores = parts.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum(score).alias("log_score"))
-    return scores.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
+            for own, grams in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                if own != number and pending:
+                    yield from results()
+                    pending = []
+                number = own
+                pending.append(np.frombuffer(grams.as_buffer(), np.uint64).reshape(4, -1))
+        if pending:
+            yield from results()
+
+    texts = docs.select(row_key, text_col)
+    tasks = min(buckets, MAX_TASKS)
+    compared = []
+    for part in range(RANGES):
+        dealt = texts.mapInArrow(explode(part), "bucket long, grams binary").repartitionById(tasks, F.pmod("bucket", F.lit(tasks)).cast("int"))
+        dealt = dealt.sortWithinPartitions("bucket") if buckets > tasks else dealt
+        compared.append(scratch.saved(dealt.mapInArrow(compare, "row long, key long, times long, n long, starts long, value double"), "compared-ngrams", compression="zstd"))
+    compared = reduce(DataFrame.union, compared)
+
+    sums = [compared.where("value is not null").select("row", "n", "starts", "value")]
+    tables = compared.where("row is null").select("key", "n").union(words.where(~is_common))
+    for part in range(RANGES):
+        mine = F.pmod("key", F.lit(RANGES)) == part
+        wanted = compared.where(F.col("times").isNotNull() & mine).select("row", "key", "times")
+        value = (F.col("times") * F.log("n")).alias("value")
+        looked_up = wanted.join(tables.where(mine), "key").select("row", value).groupBy("row").agg(F.sum("value").alias("value"))
+        none = F.lit(0).cast("long")
+        sums.append(scratch.saved(looked_up.select("row", none.alias("n"), none.alias("starts"), "value"), "looked-up-counts"))
+    sums = reduce(DataFrame.union, sums).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("n", "starts", "value")))
+
+    # Rows that are equal in id and text share a key. There are as many of them as the key has starts.
+    scores = sums.select("row", F.expr("n div starts").alias("n"), (F.col("value") / F.col("starts")).alias("value"))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), row_key.alias("row")).join(scores, "row", "left")
+    n, value = F.coalesce("n", F.lit(0).cast("long")), F.coalesce("value", F.lit(0.0))
+    out = saved(rows.select("doc_id", n.alias("n_words"), value.alias("log_score"), (F.col("value") / F.col("n")).alias("mean_log_score")), "backoff-scores")
+    scratch.drop()
+    return out
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Score every document by word pairs counted over all documents."""
+    """Score every document by up to three words in a row, counted over all documents."""
     return backoff_scores(spark.read.parquet(f"{sf_dir}/documents.parquet"))

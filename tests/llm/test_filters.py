@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from logslice.llm.backoff_scores import backoff_scores
+from logslice.llm import backoff_scores as backoff
 from logslice.llm.quality_ratio import judge_quality
 from logslice.llm.shuffled_shards import shuffle_into_shards
 from logslice.llm.toxicity import Lexicon, features, held_out, learn_terms, toxicity_scores
@@ -15,25 +15,44 @@ from logslice.llm.url_filter import RULES, filter_urls
 from logslice.session import new_work_dir
 
 
-@pytest.mark.parametrize("common", [1_000_000, 40])
-def test_backoff_scores_equal_plain_counts(docs, no_docs, texts, common):
-    words = {i: (t or "").encode().lower().split() for i, t in texts}
-    pairs = {i: list(zip([None, *w], w, strict=False)) for i, w in words.items()}
-    single, double = Counter(w for ws in words.values() for w in ws), Counter(p for ps in pairs.values() for p in ps)
-    single[None] = sum(map(bool, words.values()))
-    total = sum(map(len, words.values()))
-    want = {i: sum(math.log(double[p] / single[p[0]]) if double[p] > 1 else math.log(0.4 * single[p[1]] / total) for p in ps) for i, ps in pairs.items()}
-    got = backoff_scores(docs, common=common).collect()
-    assert {r["doc_id"]: r["n_words"] for r in got} == {i: len(w) for i, w in words.items()}
-    assert {r["doc_id"]: r["log_score"] for r in got} == pytest.approx(want, rel=1e-3, abs=1e-2)
-    assert backoff_scores(no_docs).count() == 0
+@pytest.mark.parametrize(("common", "bucket", "frequent"), [(1_000_000, 1_000_000, 50_000), (40, 300, 200), (1, 5_000, 1)])
+def test_backoff_scores_equal_plain_counts(spark, docs, no_docs, texts, monkeypatch, common, bucket, frequent):
+    monkeypatch.setattr(backoff, "FREQUENT", frequent)
+    monkeypatch.setattr(backoff, "MAX_TASKS", 3)
+    # Made-up copies: some rows share an id, some have none, and one is repeated.
+    rows = [*texts, (1, "one two three one two three"), (1, "one two"), (None, "two three four"), (None, "two three four")]
+    words = [(t or "").encode().lower().split() for _, t in rows]
+    counts = Counter()
+    for own in words:
+        marked = [None, *own]
+        counts.update(marked if own else [])
+        counts.update(zip(marked, marked[1:], strict=False))
+        counts.update(zip(marked, marked[1:], marked[2:], strict=False))
+    total = sum(map(len, words))
+
+    def score(u, v, w):
+        if v is not None and counts[u, v, w] > 1:
+            return counts[u, v, w] / counts[u, v]
+        return 0.4 * counts[v, w] / counts[v] if counts[v, w] > 1 else 0.16 * counts[w] / total
+
+    want = [(i, len(own), sum(math.log(score(*g)) for g in zip([None, None, *own], [None, *own], own, strict=False))) for (i, _), own in zip(rows, words, strict=True)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = backoff.backoff_scores(table, common=common, bucket=bucket).collect()
+
+    def order(row):
+        return str(row[0]), row[1], round(row[2], 6)
+
+    got, want = sorted(map(tuple, got), key=order), sorted(want, key=order)
+    assert [r[:2] for r in got] == [r[:2] for r in want]
+    assert [r[2] for r in got] == pytest.approx([r[2] for r in want], rel=1e-9, abs=1e-9)
+    assert backoff.backoff_scores(no_docs).count() == 0
 
 
 def test_backoff_scores_of_a_large_vocabulary(spark):
     # Made-up documents of a million words, each of which occurs once.
     docs = spark.range(40).selectExpr("id as doc_id", "array_join(transform(sequence(1, 25000), k -> concat('w', id * 25000 + k)), ' ') as text")
-    for row in backoff_scores(docs).collect():
-        assert row["log_score"] == pytest.approx(25_000 * math.log(0.4 / 1_000_000), rel=1e-6)
+    for row in backoff.backoff_scores(docs).collect():
+        assert row["log_score"] == pytest.approx(25_000 * math.log(0.16 / 1_000_000), rel=1e-6)
 
 
 def test_quality_statistics_equal_plain_python(docs, no_docs, texts, spark):
