@@ -87,6 +87,13 @@ def _summed(kinds: list[np.ndarray], least: list[int]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(hashing.signed(keys)), pa.array(n)], ["kind", "key", "n"])
 
 
+def _where(wanted: np.ndarray, counts: Counts, keys: np.ndarray) -> np.ndarray:
+    """The counts of the wanted keys, and 0 for the others."""
+    found = np.zeros(len(keys), np.int64)
+    found[wanted] = counts(keys[wanted])
+    return found
+
+
 def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
     """Occurrences ``n`` of each word (``kind`` 1), and of pairs (2) and triples (3) in those tasks where they are frequent, by hash ``key``."""
 
@@ -166,7 +173,9 @@ def backoff_scores(docs: DataFrame, *, common: int = COMMON, bucket: int = BUCKE
                     row = np.repeat(keys[texts.first : texts.first + len(texts)], np.diff(found.rows))
                     pair, triple = _pair(v, w), _pair(_pair(u, v), w)
                     # Frequent n-grams have their counts already and need not meet, so they are spread.
-                    place = np.where(known(pair) > 0, np.where((known(triple) > 0) & (v != _START), hashing.mix(row.view(np.uint64)), triple), pair)
+                    often = known(pair) > 0
+                    spread = np.where(_where(often & (v != _START), known, triple) > 0, hashing.mix(row.view(np.uint64)), triple)
+                    place = np.where(often, spread, pair)
                     own = np.flatnonzero(place % hashing.U(RANGES) == part)
                     place = (place[own] // hashing.U(RANGES) % hashing.U(buckets)).astype(np.int64)
                     order = np.argsort(place, kind="stable")
@@ -185,12 +194,11 @@ def backoff_scores(docs: DataFrame, *, common: int = COMMON, bucket: int = BUCKE
 
         def results() -> Iterator[pa.RecordBatch]:
             row, u, v, w = np.concatenate(pending, axis=1)
-            order = np.argsort(row)
-            row, u, v, w = row[order], u[order], v[order], w[order]
             context, pair = _pair(u, v), _pair(v, w)
             triple = _pair(context, w)
             pairs, place, times = np.unique(pair, return_inverse=True, return_counts=True)
-            n_pair, n_triple = known(pair), known(triple)
+            n_pair = known(pairs)[place]
+            n_triple = _where(n_pair > 0, known, triple)
             n_pair = np.where(n_pair > 0, n_pair, times[place])
             _, place3, times3 = np.unique(triple, return_inverse=True, return_counts=True)
             n_triple = np.where(n_triple > 0, n_triple, times3[place3])
@@ -199,7 +207,8 @@ def backoff_scores(docs: DataFrame, *, common: int = COMMON, bucket: int = BUCKE
             value = np.where(by_three, np.log(n_triple), np.where(by_two, np.log(BACKOFF) + np.log(n_pair), np.log(BACKOFF**2 / total)))
             key = np.where(by_three, context, np.where(by_two, v, w))
             sign = np.where(by_three | by_two, -1, 1)
-            n_key = np.where(by_three, known(context), np.where(by_two & (v == _START), n_texts, held(key)))
+            n_key = _where(by_three, known, context) + _where(~by_three, held, key)
+            n_key[by_two & (v == _START)] = n_texts
             value += np.where(n_key > 0, sign * np.log(np.maximum(n_key, 1)), 0)
             first = np.flatnonzero(np.concatenate(([True], row[1:] != row[:-1])))
             n = np.diff(np.append(first, len(row)))

@@ -1,14 +1,14 @@
 """Shuffle a corpus of any size into shards in two passes.
 
 The first pass scatters records over buckets that fit in memory, by a seeded hash of each
-record. The second shuffles every bucket by Fisher-Yates and writes it at its place in the
+record. In the second, each task shuffles one bucket by Fisher-Yates and writes it at its place in the
 global order. Shards are equal stretches of that order, so their row counts differ by one at
 most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +25,18 @@ def text_size(text: Column) -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
 
 
-def _shuffler(seed: int) -> Callable[[pa.Table], pa.Table]:
-    def shuffle(bucket: pa.Table) -> pa.Table:
+def _shuffler(seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
+            return
+        bucket = pa.Table.from_batches(batches)
         number, start = bucket["_bucket"][0].as_py(), bucket["_start"][0].as_py()
         # Rows arrive in any order; equal marks mean equal records, which may trade places.
         settled = pc.sort_indices(bucket["_mark"]).to_numpy()
         order = settled[np.random.Generator(np.random.PCG64([seed, number])).permutation(len(bucket))]
         out = bucket.drop_columns(["_bucket", "_start", "_mark"]).take(pa.array(order))
-        return out.append_column("_place", pa.array(start + np.arange(len(bucket), dtype=np.int64)))
+        yield from out.append_column("_place", pa.array(start + np.arange(len(bucket), dtype=np.int64))).to_batches(10_000)
 
     return shuffle
 
@@ -56,10 +60,10 @@ def shuffle_into_shards(docs: DataFrame, folder: str, *, shards: int = 16, seed:
     starts = counts.select("_at", F.coalesce(earlier, F.lit(0)).alias("_start"))
 
     marked = docs.drop("shard", "slot").withColumns({"_mark": mark, "_bucket": bucket})
-    marked = marked.join(F.broadcast(starts), F.col("_bucket") == F.col("_at")).drop("_at")
+    marked = marked.join(starts, F.col("_bucket") == F.col("_at")).drop("_at")
     docs = docs.drop("shard", "slot")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    placed = marked.groupBy("_bucket").applyInArrow(_shuffler(seed), f"{fields}, _place long")
+    placed = marked.repartitionById(buckets, "_bucket").mapInArrow(_shuffler(seed), f"{fields}, _place long")
 
     size, longer = divmod(total["rows"], shards)
     place, edge = F.col("_place"), longer * (size + 1)

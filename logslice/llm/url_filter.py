@@ -1,7 +1,7 @@
 """Filter pages by url: rules for hosts and paths first, then a list of unwanted urls.
 
 The list may be long, so a blocked Bloom filter stands before it: each listed url sets eight
-bits of one 256-bit block. The filter has a fixed largest size and is broadcast. Only urls whose
+bits of one 256-bit block. The filter grows with the list up to ``MAX_BLOCKS`` (about 50 MB) and is broadcast. Only urls whose
 bits are all set go on to an exact hash join with the list, which removes false hits.
 """
 
@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-UNWANTED = ("adult", "ads", "bets", "casino", "pills", "spam")
-MAX_BLOCKS = 65_536
+MAX_BLOCKS = 1 << 20
 KEYS_PER_BLOCK = 16
 WORDS = 4
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -83,16 +82,3 @@ def filter_urls(pages: DataFrame, listed: DataFrame, *, rules: dict[str, str], u
     hits = found.where("possible").join(listed.hint("shuffle_hash"), F.col("canonical") == F.col("listed"), "left")
     hits = hits.select(*keep, "host", "path", "rule", F.when(F.col("listed").isNull(), "allow").otherwise("block").alias("verdict"))
     return settled.unionByName(hits)
-
-
-def unwanted_urls(pages: DataFrame, url_col: str = "url", terms: tuple[str, ...] = UNWANTED) -> DataFrame:
-    """Canonical urls of the pages whose host name has an unwanted term as a part of its own."""
-    host, path = host_and_path(F.col(url_col))
-    pages = pages.select(host.alias("host"), path.alias("path")).where(F.col("host").rlike(rf"(^|[.-])({'|'.join(terms)})([.-]|$)"))
-    return pages.select(canonical_url(F.col("host"), F.col("path")).alias("listed"))
-
-
-def filtered_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Judge the url of every page by the host rules and by the list of unwanted pages."""
-    pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
-    return filter_urls(pages, unwanted_urls(pages), rules=RULES)

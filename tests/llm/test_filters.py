@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logslice.llm import backoff_scores as backoff
+from logslice.llm import url_filter
 from logslice.llm.quality_ratio import judge_quality
 from logslice.llm.shuffled_shards import shuffle_into_shards
 from logslice.llm.toxicity import Lexicon, features, held_out, learn_terms, toxicity_scores
@@ -106,6 +107,17 @@ def test_url_rules_and_list(spark):
     assert filter_urls(pages.limit(0), listed.limit(0), rules=RULES).count() == 0
 
 
+@pytest.mark.parametrize("blocks", [1, 1 << 20])
+def test_only_listed_urls_are_blocked_however_full_the_filter(spark, monkeypatch, blocks):
+    # Made-up urls of one host. A filter of one block has all its bits set, so every url is a possible hit.
+    monkeypatch.setattr(url_filter, "MAX_BLOCKS", blocks)
+    pages = spark.range(3_000).selectExpr("id as page_id", "concat('http://a.com/', id) as url")
+    listed = spark.range(0, 3_000, 3).selectExpr("concat('a.com/', id) as listed")
+    got = filter_urls(pages, listed, rules=RULES)
+    assert {r["page_id"] for r in got.where("verdict = 'block'").collect()} == set(range(0, 3_000, 3))
+    assert got.count() == 3_000
+
+
 def test_automaton_finds_exactly_the_words_within_one_edit():
     terms = {"abcde": 2.0, "abd": 1.0, "xyz*": 3.0}
     lexicon = Lexicon(terms, {"abcde"})
