@@ -31,7 +31,9 @@ def _shuffler(seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
         if not batches:
             return
         bucket = pa.Table.from_batches(batches)
-        number, start = bucket["_bucket"][0].as_py(), bucket["_start"][0].as_py()
+        is_start = pc.is_valid(bucket["_start"])
+        number, start = bucket["_bucket"][0].as_py(), bucket["_start"].filter(is_start)[0].as_py()
+        bucket = bucket.filter(pc.invert(is_start))
         # Rows arrive in any order; equal marks mean equal records, which may trade places.
         settled = pc.sort_indices(bucket["_mark"]).to_numpy()
         order = settled[np.random.Generator(np.random.PCG64([seed, number])).permutation(len(bucket))]
@@ -55,12 +57,12 @@ def shuffle_into_shards(docs: DataFrame, folder: str, *, shards: int = 16, seed:
     bucket = F.pmod(mark, F.lit(buckets)).cast("int")
 
     # One row for each bucket, which stands for bucket_bytes of text.
-    counts = docs.groupBy(bucket.alias("_at")).agg(F.count("*").alias("n"))
-    earlier = F.sum("n").over(Window.orderBy("_at").rowsBetween(Window.unboundedPreceding, -1))
-    starts = counts.select("_at", F.coalesce(earlier, F.lit(0)).alias("_start"))
+    counts = docs.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("n"))
+    earlier = F.sum("n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    starts = counts.select("_bucket", F.coalesce(earlier, F.lit(0)).alias("_start"))
 
-    marked = docs.drop("shard", "slot").withColumns({"_mark": mark, "_bucket": bucket})
-    marked = marked.join(starts, F.col("_bucket") == F.col("_at")).drop("_at")
+    # The place where a bucket begins travels to it as a row of its own.
+    marked = docs.drop("shard", "slot").withColumns({"_mark": mark, "_bucket": bucket}).unionByName(starts, allowMissingColumns=True)
     docs = docs.drop("shard", "slot")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     placed = marked.repartitionById(buckets, "_bucket").mapInArrow(_shuffler(seed), f"{fields}, _place long")
