@@ -5,7 +5,8 @@ the same sizes at every ``STEP``-th word. There are more windows than an edited
 be similar enough, so a copied passage holds a document window that starts like one of the item's. Fingerprints
 within ``RADIUS`` bits must agree up to one bit in one of four 16-bit blocks: tables of the blocks' values
 give all candidates. Each candidate stretch is then compared with the item by shared five-word
-shingles, each weighted by how few different items hold it.
+shingles, each weighted by how few different items hold it. Items too short for windows are looked up
+by the hash of all their words and found only as they stand.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from logslice.llm.storage import saved
 STEP = 4
 RADIUS = 7
 SHINGLE = 5
+#: Items with fewer words have no windows.
 MIN_WORDS = 8
 SIZES = np.array([4, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512])
 #: Items indexed at once, of ``ITEM_LETTERS`` each; more or longer ones take further passes over the documents.
@@ -72,13 +74,16 @@ class ItemIndex:
     ``held`` tells how many different items hold a shingle, where that is more than one.
     """
 
-    def __init__(self, ids: list[int], texts: list[str | None], held: Mapping[int, int], least: float) -> None:
+    def __init__(self, ids: list[int], texts: list[str | None], held: Mapping[int, int], least: float, min_words: int = 1) -> None:
         self.ids, self.words, self.weights = [], [], []
+        short = defaultdict(list)
         for part in hashing.slices(pa.array(texts, pa.string())):
             found = hashing.words(part, hashing.IS_MARK)
             for k in range(len(part)):
                 own = found.hashes[found.rows[k] : found.rows[k + 1]]
-                if len(own) >= MIN_WORDS:
+                if len(own) >= min_words:
+                    if len(own) < MIN_WORDS:
+                        short[len(own)].append((hashing.shingles(own, len(own))[0], len(self.ids)))
                     self.ids.append(ids[part.first + k])
                     self.words.append(own)
                     shingles = np.unique(hashing.shingles(own, SHINGLE)).tolist()
@@ -86,11 +91,14 @@ class ItemIndex:
                     self.weights.append(dict(zip(shingles, (weights / weights.mean()).tolist(), strict=True)))
         windows = defaultdict(list)
         for item, own in enumerate(self.words):
+            if len(own) < MIN_WORDS:
+                continue
             size, firsts = item_windows(len(own), np.array(list(self.weights[item].values())), least)
             for offset in (first + k for first in firsts for k in range(STEP)):
                 part = own[offset : offset + size]
                 windows[size].append((fingerprints(bit_sums(part), size)[0], item, offset))
         self.tables = {size: self._table(*zip(*rows, strict=True)) for size, rows in windows.items()}
+        self.short = {n: tuple(map(np.array, zip(*sorted(rows), strict=True))) for n, rows in short.items()}
 
     @staticmethod
     def _table(marks: tuple, items: tuple, offsets: tuple) -> tuple:
@@ -106,8 +114,14 @@ class ItemIndex:
         return marks, np.array(items), np.array(offsets), blocks
 
     def candidates(self, words: np.ndarray) -> set[tuple[int, int]]:
-        """``(item, first word)`` of every stretch whose fingerprint lies within the radius of an item's."""
+        """``(item, first word)`` of every stretch whose fingerprint lies within the radius of an item's, or that is a short item."""
         found, sums = set(), bit_sums(words)
+        for n, (marks, items) in self.short.items():
+            if n <= len(words):
+                own = hashing.shingles(words, n)
+                first, last = np.searchsorted(marks, own), np.searchsorted(marks, own, "right")
+                for at in np.flatnonzero(last > first).tolist():
+                    found.update((item, at) for item in items[first[at] : last[at]].tolist())
         for size, (marks, items, offsets, blocks) in self.tables.items():
             if size // STEP >= len(sums):
                 continue
@@ -162,12 +176,15 @@ def shingle_holders(items: DataFrame) -> DataFrame:
     return saved(held.select("part", "shingle").distinct().join(several, "shingle"), "shingle-holders")
 
 
-def leaked_passages(docs: DataFrame, items: DataFrame, *, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def leaked_passages(
+    docs: DataFrame, items: DataFrame, *, least: float = 0.8, min_words: int = 1, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """One row for each document and place that holds a passage like a benchmark item.
 
     Words are runs of letters and digits with A-Z lower-cased, so other casing and punctuation do
-    not hide a passage. Items (``item_id``, ``text``) of under ``MIN_WORDS`` words are too common to count as
-    leaks. A document without text has no rows.
+    not hide a passage. Items (``item_id``, ``text``) of under ``MIN_WORDS`` words are found where all their words
+    follow each other unchanged. Many such phrases are common in any text; ``min_words`` leaves out
+    items with fewer words. A document without text has no rows.
     """
 
     def passes(index: ItemIndex) -> DataFrame:
@@ -197,11 +214,13 @@ def leaked_passages(docs: DataFrame, items: DataFrame, *, least: float = 0.8, id
     items = items.select("item_id", "text", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)).alias("part"))
     holders = shingle_holders(items)
     found = []
+    # Each pass is written before the next index is built, so the memory for one is enough.
     for k in range(parts):
         rows = items.where(F.col("part") == k).select("item_id", "text").collect()
         several = holders.where(F.col("part") == k).select("shingle", "n").toArrow()
         held = dict(zip(several["shingle"].to_numpy().view(np.uint64).tolist(), several["n"].to_pylist(), strict=True))
-        found.append(passes(ItemIndex([r["item_id"] for r in rows], [r["text"] for r in rows], held, least)))
+        index = ItemIndex([r["item_id"] for r in rows], [r["text"] for r in rows], held, least, min_words)
+        found.append(saved(passes(index), "leaked-passages"))
     return reduce(DataFrame.union, found)
 
 

@@ -1,6 +1,7 @@
 """Near-duplicates, repeated passages and benchmark passages against brute force over all pairs and strings."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -86,11 +87,13 @@ def test_leaks_are_found_in_any_casing_and_near_copies_too(spark):
     # Made-up benchmark items and documents.
     item = " ".join(f"word{k}" for k in range(30))
     near = item.replace("word0 ", "other ")
-    items = spark.createDataFrame([(1, item), (2, "too short to tell"), (3, None), (4, " ".join(f"term{k}" for k in range(9)))], "item_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, "Too short, to tell"), (5, "!"), (6, "word7"), (3, None), (4, " ".join(f"term{k}" for k in range(9)))], "item_id long, text string")
     texts = [f"a b c {item} d", f"x {item.upper().replace(' ', ', ')}!", f"{near} y", "word1 word2 too short to tell", None, "", " ".join(f"term{k}" for k in range(9))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = leaked_passages(docs, items).select("doc_id", "item_id", "first_word", "n_words").collect()
-    assert sorted(map(tuple, got)) == [(0, 1, 3, 30), (1, 1, 1, 30), (2, 1, 0, 30), (6, 4, 0, 9)]
+    short = [(0, 6, 10, 1), (1, 6, 8, 1), (2, 6, 7, 1), (3, 2, 2, 4)]
+    assert sorted(map(tuple, got)) == sorted([(0, 1, 3, 30), (1, 1, 1, 30), (2, 1, 0, 30), (6, 4, 0, 9), *short])
+    assert {r["item_id"] for r in leaked_passages(docs, items, min_words=8).collect()} == {1, 4}
     assert leaked_passages(docs, items.limit(0)).count() == leaked_passages(docs.limit(0), items).count() == 0
 
 
@@ -121,3 +124,41 @@ def test_no_near_copy_is_missed(spark):
         docs.append((k, " ".join(["before"] * rng.randint(0, 9) + copy + ["after"])))
     found = leaked_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert {r["doc_id"] for r in found.where("doc_id = item_id").collect()} == set(range(1_500))
+
+
+def test_leaks_equal_a_comparison_of_every_item_with_every_stretch(spark, docs, texts):
+    # Made-up items: stretches of the documents of 1 to 60 words, some with a replaced word.
+    rng, words = random.Random(11), {i: re.findall(r"[^\W_]+", (t or "").lower()) for i, t in texts if not re.search("[^\x00-\x7féß]", t or "")}
+    long = [own for own in words.values() if len(own) > 70]
+    items = {}
+    for k in range(60):
+        own, n = rng.choice(long), rng.choice([1, 2, 4, 7, 8, 12, 20, 60])
+        at = rng.randrange(len(own) - n)
+        items[k] = own[at : at + n]
+        if n >= 20 and k % 2:
+            items[k][rng.randrange(n)] = "replaced"
+
+    def shingled(own):
+        return {tuple(own[k : k + 5]) for k in range(max(1, len(own) - 4))}
+
+    holders = Counter(s for own in {tuple(i) for i in items.values() if len(i) >= 8} for s in shingled(own))
+    want = set()
+    for k, item in items.items():
+        weights = {s: 1 / max(holders[tuple(s)], 1) for s in shingled(item)}
+        mean = sum(weights.values()) / len(weights)
+        for doc, own in words.items():
+            for at in range(len(own) - len(item) + 1):
+                stretch = own[at : at + len(item)]
+                if len(item) < 8:
+                    alike = stretch == item
+                elif set(stretch) & set(item):
+                    other = shingled(stretch)
+                    common = sum(weights[s] for s in other & weights.keys()) / mean
+                    alike = common >= 0.8 * (len(weights) + len(other - weights.keys()))
+                else:
+                    alike = False
+                if alike:
+                    want.add((doc, k))
+    table = spark.createDataFrame([(k, " ".join(i)) for k, i in items.items()], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in leaked_passages(docs.where(F.col("doc_id").isin(list(words))), table).collect()}
+    assert got == want and len({k for _, k in want}) > 50
