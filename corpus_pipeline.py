@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logslice.llm.bpe_tree import round_trip
-from logslice.llm.decontamination import leaked_passages
+from logslice.llm.decontamination import MIN_WORDS, leaked_passages
 from logslice.llm.near_duplicates import near_duplicates
 from logslice.llm.repeated_passages import remove_repeats
 from logslice.llm.storage import saved
@@ -58,9 +58,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold passages of the benchmark."""
+    """Drop documents that hold passages of the benchmark. Phrases of a few words stand in clean documents too, so they are no reason."""
     rows, key = keyed(docs)
-    leaks = leaked_passages(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=key)
+    leaks = leaked_passages(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), min_words=MIN_WORDS, id_col=key)
     return rows.join(leaks.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(docs.columns)
 
 
