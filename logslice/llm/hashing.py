@@ -16,7 +16,7 @@ import pyarrow as pa
 U = np.uint64
 BASE = 0x9E3779B97F4A7C13
 SPACES = b" \t\n\x0b\x0c\r"
-MAX_SLICE_BYTES = 2_000_000
+MAX_SLICE_BYTES = 500_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
