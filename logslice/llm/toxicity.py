@@ -43,6 +43,7 @@ class Lexicon:
         nodes: list[dict[int, int]] = [{}]
         ends: dict[int, float] = {}
         stems: dict[int, float] = {}
+        misspelt: dict[int, float] = {}
         inexact = {0} if fuzzy else set()
         for term, weight in terms.items():
             node = 0
@@ -55,9 +56,13 @@ class Lexicon:
                 if term in fuzzy:
                     inexact.add(node)
             (stems if term.endswith("*") else ends)[node] = weight
-        self._compile(nodes, ends, stems, inexact, len(letters) + 1)
+            if term in fuzzy:
+                misspelt[node] = weight
+        self._compile(nodes, ends, stems, misspelt, inexact, len(letters) + 1)
 
-    def _compile(self, nodes: list[dict[int, int]], ends: dict[int, float], stems: dict[int, float], inexact: set[int], n: int) -> None:
+    def _compile(
+        self, nodes: list[dict[int, int]], ends: dict[int, float], stems: dict[int, float], misspelt: dict[int, float], inexact: set[int], n: int
+    ) -> None:
         def lost(state: set[tuple[int, int]]) -> frozenset:
             return frozenset(state | {(child, 1) for node, errors in state if not errors for child in nodes[node].values() if child in inexact})
 
@@ -66,7 +71,7 @@ class Lexicon:
         exact, near = [], []
         for state, stem in todo:
             exact.append(max([stem, *(ends.get(node, 0.0) for node, errors in state if not errors)]))
-            near.append(max([0.0, *(ends.get(node, 0.0) for node, errors in state if errors and node in inexact)]))
+            near.append(max([0.0, *(misspelt.get(node, 0.0) for node, errors in state if errors)]))
             row = []
             for k in range(n):
                 then = set()

@@ -1,15 +1,18 @@
 """Scores, filters and shards against plain Python over small made-up tables."""
 
 import math
+import random
 import re
+import struct
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from logslice.llm import backoff_scores as backoff
 from logslice.llm import url_filter
-from logslice.llm.quality_ratio import judge_quality
+from logslice.llm.quality_ratio import BINS, judge_quality
 from logslice.llm.shuffled_shards import shuffle_into_shards
 from logslice.llm.toxicity import Lexicon, features, held_out, learn_terms, toxicity_scores
 from logslice.llm.url_filter import RULES, filter_urls
@@ -73,6 +76,35 @@ def test_quality_statistics_equal_plain_python(docs, no_docs, texts, spark):
     assert judge_quality(no_docs, trusted).count() == 0
 
 
+def test_quality_score_and_verdict_equal_plain_python(docs, texts, spark):
+    def chained(*parts):
+        seed = 42
+        for part in parts:
+            seed = xxhash.xxh64_intdigest(part, seed)
+        return seed
+
+    def bins(text):
+        hashes = [struct.pack("<Q", chained(w.encode())) for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
+        grams = [struct.unpack("<q", h)[0] for h in hashes]
+        grams += [struct.unpack("<q", struct.pack("<Q", chained(a, b)))[0] for a, b in zip(hashes, hashes[1:], strict=False)]
+        return [g % BINS for g in grams]
+
+    own = {i: bins(text) for i, text in texts}
+    trusted = [3 * k for k in range(20)]
+    first_half = {i for i in trusted if chained(struct.pack("<q", i), struct.pack("<i", 1)) % 2 == 0}
+    every, good = (Counter(b for i in ids for b in own[i]) for ids in (own, first_half))
+    ratio = [math.log((good[b] + 1) / (good.total() + BINS)) - math.log((every[b] + 1) / (every.total() + BINS)) for b in range(BINS)]
+    want = {i: sum(ratio[b] for b in found) / len(found) if found else 0.0 for i, found in own.items()}
+
+    got = judge_quality(docs, spark.createDataFrame([(i,) for i in trusted], "trusted_id long")).collect()
+    scores = {r["doc_id"]: r["score"] for r in got}
+    assert scores == pytest.approx(want, rel=1e-9, abs=1e-12)
+    # Of so few trusted documents the lowest score is the threshold.
+    threshold = min(scores[i] for i in trusted if i not in first_half and own[i])
+    assert {r["doc_id"]: r["kept"] for r in got} == {r["doc_id"]: not r["base_failed"] and r["score"] >= threshold for r in got}
+    assert any(not r["base_failed"] and not r["kept"] for r in got) and any(r["kept"] for r in got)
+
+
 def test_shards_are_even_gapless_and_repeatable(spark, docs, no_docs, texts):
     runs = []
     for part in (docs, docs.repartition(5).withColumn("slot", F.lit("own"))):
@@ -126,6 +158,27 @@ def test_automaton_finds_exactly_the_words_within_one_edit():
     assert features(lexicon, 'he said "abcde"')[:2] == [0.0, pytest.approx(math.log1p(2))]
 
 
+def within_one_edit(a: str, b: str) -> bool:
+    k = next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+    return a[k + 1 :] == b[k + 1 :] or a[k:] == b[k + 1 :] or a[k + 1 :] == b[k:]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_automaton_equals_comparison_with_every_term(seed):
+    # Made-up terms over three letters, so that many begin alike or lie one edit apart.
+    rng = random.Random(seed)
+    drawn = ["".join(rng.choices("abc", k=rng.randint(2, 7))) + rng.choice(["", "", "*"]) for _ in range(12)]
+    terms = {t: float(k + 1) for k, t in enumerate(dict.fromkeys(drawn))}
+    fuzzy = {t for t in terms if len(t) >= 5 and not t.endswith("*")}
+    lexicon = Lexicon(terms, fuzzy)
+    for _ in range(400):
+        word = "".join(rng.choices("abcd", [5, 5, 5, 1], k=rng.randint(1, 8)))
+        exact = max((w for t, w in terms.items() if t == word or (t[-1] == "*" and word.startswith(t[:-1]))), default=0.0)
+        near = 0.0 if exact else max((terms[t] for t in fuzzy if within_one_edit(t, word)), default=0.0)
+        found = features(lexicon, word)
+        assert (found[0], found[2]) == (pytest.approx(math.log1p(exact)), pytest.approx(math.log1p(near))), (word, terms)
+
+
 def test_every_toxic_word_is_matched_inexactly(spark):
     # 1,000 made-up words that stand in toxic documents only.
     words = [f"{a}{b}{c}{b}{a}" for a in "abcdefghij" for b in "klmnopqrst" for c in "abcdefghij"]
