@@ -96,9 +96,8 @@ def topics_vs_catalog(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 
-# Beyond this many catalogue topics the per-topic cutoffs are joined instead of being
-# written into the plan as a literal map.
-MAX_LITERAL_TOPICS = 10_000
+# Cutoffs of up to this many catalogue topics are broadcast to the records; more are joined by a shuffle.
+MAX_BROADCAST_TOPICS = 100_000
 
 
 def _deletes(policy: Column) -> Column:
@@ -131,20 +130,10 @@ def retention_audit(log: DataFrame, catalog: DataFrame, as_of_micros: int) -> Da
     # a topic or partition holding a third of the log is still spread over every task.
     timed = F.when(F.col("timestampType") != -1, F.col("timestamp"))
     per_record = log.select(*RECORD_KEY, timed.alias("_ts")).groupBy(*RECORD_KEY).agg(F.min("_ts").alias("_ts"))
-    rows = (
-        cat.where(F.col("retention_cutoff").isNotNull())
-        .select("topic", F.unix_micros("retention_cutoff").alias("c"))
-        .limit(MAX_LITERAL_TOPICS + 1)
-        .collect()
-    )
-    if len(rows) <= MAX_LITERAL_TOPICS:
-        entries = [F.lit(x) for r in rows for x in (r["topic"], r["c"])]
-        lookup = F.create_map(*entries) if entries else F.create_map().cast("map<string,bigint>")
-        flagged = per_record.withColumn("_cut", F.timestamp_micros(F.element_at(lookup, F.col("topic"))))
-    else:
-        flagged = per_record.join(
-            cat.select("topic", F.col("retention_cutoff").alias("_cut")), on="topic", how="left"
-        )
+    cutoffs = cat.where(F.col("retention_cutoff").isNotNull()).select("topic", F.col("retention_cutoff").alias("_cut"))
+    if cutoffs.limit(MAX_BROADCAST_TOPICS + 1).count() <= MAX_BROADCAST_TOPICS:
+        cutoffs = F.broadcast(cutoffs)
+    flagged = per_record.join(cutoffs, on="topic", how="left")
     per_topic = flagged.groupBy("topic").agg(
         F.count("*").alias("records"),
         F.min("_ts").alias("oldest_timestamp"),

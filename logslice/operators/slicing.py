@@ -487,6 +487,17 @@ def offset_coverage_rows(selected: list[tuple[str, int]], named: list[tuple[str,
     return [(t, p, "missing") for t, p in sorted(sel - nam)] + [(t, p, "unknown") for t, p in sorted(nam - sel)]
 
 
+def _coverage_examples(selected: DataFrame, named: DataFrame) -> list[tuple]:
+    """Up to 20 rows like those of ``offset_coverage_rows``, found by a join."""
+    both = selected.select(*TP).withColumn("_s", F.lit(True)).join(
+        named.select(*TP).distinct().withColumn("_n", F.lit(True)), on=TP, how="full_outer"
+    )
+    problems = both.where(F.col("_s").isNull() | F.col("_n").isNull()).select(
+        *TP, F.when(F.col("_n").isNull(), "missing").otherwise("unknown").alias("problem")
+    )
+    return [tuple(r) for r in problems.limit(20).collect()]
+
+
 def slice_log(
     log: DataFrame,
     *,
@@ -564,19 +575,13 @@ def _slice_distributed(log: DataFrame, ranges: DataFrame, spec, fail_on_data_los
 
     ensure_checkpoint_dir(log.sparkSession)
     ranges = ranges.checkpoint(eager=True)
-    selected = ranges.select(*TP).withColumn("_s", F.lit(True))
     for name, used, value in (
         ("start_offsets", spec.uses_start_offsets, spec.start_offsets),
         ("end_offsets", spec.uses_end_offsets, spec.end_offsets),
     ):
         if used and not isinstance(value, str):
             named = value if isinstance(value, DataFrame) else offsets_table(log.sparkSession, value)
-            named = named.select(*TP).distinct().withColumn("_n", F.lit(True))
-            both = selected.join(named, on=TP, how="full_outer")
-            problems = both.where(F.col("_s").isNull() | F.col("_n").isNull()).select(
-                *TP, F.when(F.col("_n").isNull(), "missing").otherwise("unknown").alias("problem")
-            )
-            shown = [tuple(r) for r in problems.limit(20).collect()]
+            shown = _coverage_examples(ranges, named)
             if shown:
                 raise SliceError(f"{name} must name exactly the selected partitions: {shown}")
     nonempty = F.col("from_offset").isNotNull() & F.col("until_offset").isNotNull() & (F.col("from_offset") < F.col("until_offset"))
@@ -600,10 +605,12 @@ def _slice_collected(log: DataFrame, rows: list[Row], spec, fail_on_data_loss: b
         if used and not isinstance(value, str):
             if isinstance(value, DataFrame):
                 named_rows = value.select(*TP).distinct().limit(MAX_BROADCAST_RANGES + 1).collect()
-                named = [(r["topic"], r["partition"]) for r in named_rows]
+                if len(named_rows) > MAX_BROADCAST_RANGES:
+                    problems = _coverage_examples(log.sparkSession.createDataFrame(selected, "topic string, partition int"), value)
+                else:
+                    problems = offset_coverage_rows(selected, [(r["topic"], r["partition"]) for r in named_rows])
             else:
-                named = [(t, p) for t, p, _ in parse_offsets_param(value)]
-            problems = offset_coverage_rows(selected, named)
+                problems = offset_coverage_rows(selected, [(t, p) for t, p, _ in parse_offsets_param(value)])
             if problems:
                 raise SliceError(f"{name} must name exactly the selected partitions: {problems[:20]}")
     lost = [

@@ -79,6 +79,19 @@ def test_distributed_slice_checks_offsets_and_loss(spark, monkeypatch):
     assert kept == [("t", 0, o) for o in range(5, 15)] + [("t", 1, o) for o in range(6, 15)]
 
 
+def test_named_partitions_past_the_driver_limit_are_not_called_missing(spark, monkeypatch):
+    from logslice.operators.slicing import SliceError
+    from tests.helpers import make_log
+
+    # Made-up log of two partitions; the offsets name these and 60 others.
+    log = make_log(spark, [("t", p, o, o, "v") for p in (60, 61) for o in range(5, 15)])
+    named = spark.range(62).selectExpr("'t' AS topic", "CAST(id AS int) AS partition", "6L AS offset")
+    monkeypatch.setattr(slicing, "MAX_BROADCAST_RANGES", 2)
+    with pytest.raises(SliceError, match="unknown") as error:
+        slicing.slice_log(log, start_offsets=named)
+    assert "missing" not in str(error.value)
+
+
 def test_rebalance_and_flags_past_the_driver_limit(spark, ranges, monkeypatch):
     records, rng = ranges
     on_driver = _keys(rebalance(records, rng, max_size=40))
