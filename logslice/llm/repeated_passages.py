@@ -56,7 +56,8 @@ def pieces(data: np.ndarray, length: int = LENGTH, anchor: int = ANCHOR) -> tupl
         end = first + n - 1 + length
         context = hashing.mix((sums[end] - sums[first]) * inverse[first] + n.astype(np.uint64))
         parts.append((first + at, n, names[(least[first] & _PLACE).astype(np.int64)], context))
-    return tuple(np.concatenate(c) for c in zip(*parts, strict=True)) if parts else tuple(np.zeros(0, np.int64) for _ in range(4))
+    # Names of a text without pieces are unsigned too: joined with others, signed ones would turn all into rounded floats.
+    return tuple(np.concatenate(c) for c in zip(*parts, strict=True)) if parts else tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.uint64))
 
 
 def repeated_starts(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
@@ -69,7 +70,7 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
                 found = [pieces(part.data[a:b], length, anchor) for a, b in zip(part.offsets[:-1], part.offsets[1:], strict=True)]
                 at, n, name, context = (np.concatenate(c) for c in zip(*found, strict=True))
                 key = np.repeat(keys[part.first : part.first + len(part)], [len(f[0]) for f in found])
-                columns = [key, at.astype(np.int32), n.astype(np.int32), name.astype(np.uint64).view(np.int64), context.astype(np.uint64).view(np.int64)]
+                columns = [key, at.astype(np.int32), n.astype(np.int32), hashing.signed(name), hashing.signed(context)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row_key", "at", "n", "anchor", "context"])
 
     scratch = Scratch()

@@ -79,6 +79,13 @@ def test_repeated_bytes_equal_brute_force(docs, texts, length, anchor):
     assert sum(w[1] for w in want.values()) > 0
 
 
+def test_short_texts_beside_a_copy_do_not_hide_it(spark):
+    # Made-up texts: the long one is hashed alone, the other copy together with a short text.
+    long = "".join(random.Random(4).choices("abcdefgh ", k=600_000))
+    docs = spark.createDataFrame([(1, long), (2, f"{long[:700]}!"), (3, "short")], "doc_id long, text string").coalesce(1)
+    assert {r["doc_id"]: r["n_removed"] for r in remove_repeats(docs).collect()} == {1: 700, 2: 700, 3: 0}
+
+
 def test_repeats_in_an_empty_table(no_docs):
     assert remove_repeats(no_docs).count() == 0
 
