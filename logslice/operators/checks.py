@@ -17,6 +17,8 @@ from logslice.schema import RECORD_KEY, TP
 
 # Offsets per block for neighbour computations: a block holds at most this many records.
 BLOCK_OFFSETS = 1 << 20
+# Smaller blocks for late records, so that a long log is dealt evenly.
+LATE_BLOCK_OFFSETS = 1 << 16
 
 
 def offset_coverage(log: DataFrame, offsets, assign=None) -> DataFrame:
@@ -116,7 +118,7 @@ def offset_gaps(log: DataFrame, block: int = BLOCK_OFFSETS) -> DataFrame:
     return gaps.select(*TP, (F.col("_prev") + 1).alias("gap_from"), F.col("offset").alias("gap_until"))
 
 
-def late_records(log: DataFrame, block: int = BLOCK_OFFSETS, prior: DataFrame | None = None) -> DataFrame:
+def late_records(log: DataFrame, block: int = LATE_BLOCK_OFFSETS, prior: DataFrame | None = None) -> DataFrame:
     """Records whose timestamp is earlier than that of some record before them in their partition.
 
     Records with ``timestampType`` -1 carry no time and are ignored. Output
@@ -128,10 +130,11 @@ def late_records(log: DataFrame, block: int = BLOCK_OFFSETS, prior: DataFrame |
     timestamp of records that precede all of ``log``'s (for example, those handled by an
     earlier micro-batch); it is joined onto the per-block table, never onto the records.
     """
-    recs = log.where(F.col("timestampType") != -1).select(*RECORD_KEY, "timestamp").dropDuplicates(RECORD_KEY)
-    recs = _blocked(recs, block)
-    inner_w = Window.partitionBy(*TP, "_blk").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    inner = recs.withColumn("_runmax", F.max("timestamp").over(inner_w))
+    recs = _blocked(log.where(F.col("timestampType") != -1).select(*RECORD_KEY, "timestamp"), block)
+    # Copies of a record are neighbours in a block, and none of them is before another.
+    inner_w = Window.partitionBy(*TP, "_blk").orderBy("offset")
+    copy = F.lag("offset").over(inner_w).eqNullSafe(F.col("offset"))
+    inner = recs.withColumns({"_runmax": F.max("timestamp").over(inner_w.rangeBetween(Window.unboundedPreceding, -1)), "_copy": copy})
     blocks = recs.groupBy(*TP, "_blk").agg(F.max("timestamp").alias("_bmax"))
     block_w = Window.partitionBy(*TP).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     seed = blocks.select(*TP, "_blk", F.max("_bmax").over(block_w).alias("_seed"))
@@ -141,7 +144,7 @@ def late_records(log: DataFrame, block: int = BLOCK_OFFSETS, prior: DataFrame |
         )
     joined = inner.join(seed, on=TP + ["_blk"], how="inner")
     before = F.greatest(F.col("_runmax"), F.col("_seed"))
-    late = joined.withColumn("_before", before).where(F.col("timestamp") < F.col("_before"))
+    late = joined.withColumn("_before", before).where(~F.col("_copy") & (F.col("timestamp") < F.col("_before")))
     lag = F.unix_millis(F.col("_before")) - F.unix_millis(F.col("timestamp"))
     return late.select(*RECORD_KEY, "timestamp", lag.alias("lag_ms"))
 

@@ -1,6 +1,7 @@
 """Operators checked against brute-force versions on small tables built here."""
 
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -14,6 +15,7 @@ from logslice.operators.chunks import split_ranges
 from logslice.operators.slicing import ranges_frame
 from logslice.schema import OFFSETS_SCHEMA
 from tests.helpers import make_log
+from tests.test_plans import plan_text
 
 
 def _random_log(spark, seed):
@@ -201,3 +203,11 @@ def test_distinct_records_keeps_one_row_per_record(spark, null_offset):
     # Copies keep their payload: every value of a record is one it was stored with.
     stored = {(t, p, o): v.encode() for t, p, o, _, v in rows}
     assert all(r["value"] == stored[(r["topic"], r["partition"], r["offset"])] for r in out if r["topic"] == "t" and r["offset"] is not None)
+
+
+def test_late_records_are_shuffled_by_block_and_copies_reported_once(spark):
+    log = make_log(spark, [("t", 0, o, s, "x") for o, s in enumerate([0, 5, 3, 4, 6])])
+    late = checks.late_records(log.union(log), block=2)
+    assert sorted((r["offset"], r["lag_ms"]) for r in late.collect()) == [(2, 2_000), (3, 1_000)]
+    # A table of all keys in each task would grow with the log.
+    assert not re.search(r"hashpartitioning\([^)]*offset", plan_text(late))
