@@ -47,5 +47,5 @@ def migrate_archive(spark: SparkSession, source: str, target: str, **reading) ->
 
     ``reading`` tells :func:`logslice.sources.logs.read_log` the format, schema and columns of the source.
     """
-    write_log(distinct_records(read_log(spark, source, **reading)), target)
+    write_log(read_log(spark, source, **reading), target, distinct=True)
     return read_archive(spark, target)
