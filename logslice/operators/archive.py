@@ -18,8 +18,9 @@ def new_records(archive: DataFrame, batch: DataFrame) -> DataFrame:
     Only the archive's keys inside the batch's own offset extents are read, so Parquet
     statistics skip the rest of the archive; the anti-join then shuffles keys only.
     """
-    incoming = distinct_records(batch)
-    extents = log_extents(incoming, count_records=False).select(
+    # Dealt by key first, rows are sorted once to drop copies, and not before the shuffle too.
+    incoming = distinct_records(batch.repartition(*RECORD_KEY))
+    extents = log_extents(batch, count_records=False).select(
         *TP, F.col("begin_offset").alias("from_offset"), F.col("end_offset").alias("until_offset")
     )
     held = fetch_ranges(archive.select(*RECORD_KEY), extents)

@@ -264,15 +264,15 @@ def slice_ranges(
 
 
 def range_predicate(rows: list[Row]) -> Column:
-    """Literal predicate: the record's offset lies in one of the given partition ranges."""
-    terms = [
-        (F.col("topic") == r["topic"])
-        & (F.col("partition") == r["partition"])
-        & (F.col("offset") >= r["from_offset"])
-        & (F.col("offset") < r["until_offset"])
-        for r in rows
-    ]
-    return reduce(lambda a, b: a | b, terms)
+    """Literal predicate: the record's offset lies in one of the given partition ranges.
+
+    Ranges are grouped by topic, so that a record is compared with each topic once and then with its own topic's ranges only.
+    """
+    by_topic: dict[str, list[Column]] = {}
+    for r in rows:
+        within = (F.col("partition") == r["partition"]) & (F.col("offset") >= r["from_offset"]) & (F.col("offset") < r["until_offset"])
+        by_topic.setdefault(r["topic"], []).append(within)
+    return reduce(lambda a, b: a | b, ((F.col("topic") == t) & reduce(lambda a, b: a | b, terms) for t, terms in by_topic.items()))
 
 
 def offset_envelope(rows: list[Row]) -> Column | None:

@@ -29,8 +29,9 @@ def time_index(log: DataFrame, block: int = BLOCK) -> DataFrame:
 
     Repeated rows count once. Blocks without records have no row.
     """
-    keys = log.select(*RECORD_KEY, "timestamp").distinct()
-    return keys.groupBy(*TP, F.expr(f"offset div {block}").alias("block")).agg(
+    keys = log.select(*RECORD_KEY, "timestamp", F.expr(f"offset div {block}").alias("block"))
+    # Copies lie in one block, so one shuffle serves both steps.
+    return keys.repartition(*TP, "block").distinct().groupBy(*TP, "block").agg(
         F.min("timestamp").alias("min_timestamp"),
         F.max("timestamp").alias("max_timestamp"),
         F.count("*").alias("records"),

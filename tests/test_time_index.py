@@ -1,6 +1,7 @@
 """The time index, lookups through it, and block-keyed range joins against plain Python."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,3 +93,11 @@ def test_records_meet_the_ranges_of_their_block_only(spark, rows, monkeypatch, l
     assert sorted((r["offset"], r["id"]) for r in joined.collect()) == want
     keys = [line for line in plan_text(joined).splitlines() if line.startswith("Left keys") or line.startswith("Right keys")]
     assert any("_r_block" in k for k in keys)
+
+
+def test_index_and_archive_without_copies_take_one_shuffle(spark):
+    log = make_log(spark, [("t", p, o, o, "x") for p in range(2) for o in range(50)])
+    assert len(re.findall(r"(?m)^\(\d+\) Exchange", plan_text(time_index.time_index(log)))) == 1
+    path = new_work_dir(spark, "test-distinct")
+    write_log(log.union(log), path, distinct=True)
+    assert sorted(tuple(r) for r in read_archive(spark, path).select("partition", "offset").collect()) == [(p, o) for p in range(2) for o in range(50)]
