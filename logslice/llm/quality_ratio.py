@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BINS = 8_192
-TRUSTED_DOCS = 20_000
 TRUSTED_SHARE = 0.98
 MIN_WORDS = 50
 SPACE = r"[\x20\x09-\x0D]+"
@@ -83,17 +82,18 @@ def gram_bin(gram: Column) -> Column:
     return F.pmod(gram, F.lit(BINS)).cast("int")
 
 
-def bin_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[float]:
-    """Per bin, the log of its share among the bins of trusted documents over its share among all, each count plus one."""
-    trusted = trusted_ids.select(F.col("trusted_id")).distinct()
-    marked = docs.select(id_col, text_col).join(F.broadcast(trusted), F.col(id_col) == F.col("trusted_id"), "left")
-    marked = grams(word_hashes(marked.select(text_col, F.col("trusted_id").isNotNull().cast("long").alias("trusted")), text_col))
+def bin_counts(marked: DataFrame, text_col: str = "text") -> DataFrame:
+    """Per bin, its number ``n`` of words and pairs and how many of them, ``t``, stand in rows with ``trusted`` 1."""
+    marked = grams(word_hashes(marked.select(text_col, "trusted"), text_col))
     # An inner explode would compute the hashes twice, to drop empty texts first; their null bin goes in the join below.
     marked = marked.select("trusted", F.explode_outer("_grams").alias("gram")).select("trusted", gram_bin(F.col("gram")).alias("bin"))
-    counts = marked.groupBy("bin").agg(F.count("*").alias("n"), F.sum("trusted").alias("t"))
-    counts = F.broadcast(counts)
-    spark = docs.sparkSession
-    every = spark.range(BINS).withColumnRenamed("id", "bin").join(counts, "bin", "left").fillna(0)
+    return marked.groupBy("bin").agg(F.count("*").alias("n"), F.sum("trusted").alias("t"))
+
+
+def bin_ratios(counts: DataFrame) -> list[float]:
+    """Per bin, the log of its share among the bins of trusted documents over its share among all, each count plus one."""
+    counts = F.broadcast(counts.groupBy("bin").agg(F.sum("n").alias("n"), F.sum("t").alias("t")))
+    every = counts.sparkSession.range(BINS).withColumnRenamed("id", "bin").join(counts, "bin", "left").fillna(0)
     totals = every.agg(F.sum("n").alias("all_n"), F.sum("t").alias("all_t"))
     share = F.log((F.col("t") + 1) / (F.col("all_t") + BINS)) - F.log((F.col("n") + 1) / (F.col("all_n") + BINS))
     rows = every.crossJoin(F.broadcast(totals)).select("bin", share.alias("ratio")).orderBy("bin").collect()
@@ -110,13 +110,19 @@ def ratio_score(ratios: list[float]) -> Column:
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Adds the word statistics, ``base_failed``, ``score`` and ``kept`` to every document.
 
-    ``trusted_ids`` has up to ``TRUSTED_DOCS`` ids in ``trusted_id``. Without trusted documents
+    ``trusted_ids`` has the ids of all trusted documents in ``trusted_id``. Without trusted documents
     the ratio says nothing and the rules decide alone.
     """
-    # One half of the trusted documents gives the ratios, the other half the threshold.
-    half = F.pmod(F.xxhash64("trusted_id", F.lit(1)), F.lit(2))
-    ratios = bin_ratios(docs, trusted_ids.where(half == 0), id_col, text_col)
-    trusted = docs.join(F.broadcast(trusted_ids.where(half == 1)), F.col(id_col) == F.col("trusted_id"), "left_semi")
+    # One half of the trusted documents gives the ratios, the other half the threshold. Only documents of the half in question are joined.
+    trusted_ids = trusted_ids.select("trusted_id").distinct()
+    own_id = F.col(id_col).cast(trusted_ids.schema["trusted_id"].dataType)
+    half = F.pmod(F.xxhash64(own_id, F.lit(1)), F.lit(2))
+    same = own_id == F.col("trusted_id")
+    texts = docs.select(id_col, text_col)
+    first = texts.where(half == 0).join(trusted_ids, same, "left").select(text_col, F.col("trusted_id").isNotNull().cast("long").alias("trusted"))
+    second = texts.where(half == 1).select(text_col, F.lit(0).cast("long").alias("trusted"))
+    ratios = bin_ratios(bin_counts(first, text_col).union(bin_counts(second, text_col)))
+    trusted = texts.where(half == 1).join(trusted_ids, same, "left_semi")
     scores = grams(word_hashes(trusted.select(text_col), text_col)).where(F.size("_hashes") > 0).select(ratio_score(ratios).alias("score"))
     threshold = scores.agg(F.percentile_approx("score", 1 - TRUSTED_SHARE, 10_000)).first()[0]
     judged = grams(word_statistics(word_hashes(docs, text_col), text_col)).withColumn("score", ratio_score(ratios))
@@ -125,9 +131,8 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, *, id_col: str = "doc
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
-    """Ids of up to ``TRUSTED_DOCS`` documents labelled as good, picked by a hash of the id."""
-    good = labels.where("quality = 1 and doc_id is not null")
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCS).select(F.col("doc_id").alias("trusted_id"))
+    """Ids of all documents labelled as good."""
+    return labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").alias("trusted_id"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

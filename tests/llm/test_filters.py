@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logslice.llm import backoff_scores as backoff
 from logslice.llm import url_filter
-from logslice.llm.quality_ratio import BINS, judge_quality
+from logslice.llm.quality_ratio import BINS, judge_quality, trusted_documents
 from logslice.llm.shuffled_shards import shuffle_into_shards
 from logslice.llm.toxicity import Lexicon, features, held_out, learn_terms, toxicity_scores
 from logslice.llm.url_filter import RULES, filter_urls
@@ -105,6 +105,11 @@ def test_quality_score_and_verdict_equal_plain_python(docs, texts, spark):
     assert any(not r["base_failed"] and not r["kept"] for r in got) and any(r["kept"] for r in got)
 
 
+def test_every_document_labelled_as_good_is_trusted(spark):
+    labels = spark.range(50_000).selectExpr("id as doc_id", "int(id % 2) as quality")
+    assert trusted_documents(labels).agg(F.count("*"), F.sum("trusted_id")).first() == (25_000, 25_000**2)
+
+
 def test_shards_are_even_gapless_and_repeatable(spark, docs, no_docs, texts):
     runs = []
     for part in (docs, docs.repartition(5).withColumn("slot", F.lit("own"))):
