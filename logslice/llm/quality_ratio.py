@@ -13,6 +13,8 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logslice.llm.url_filter import with_possible
+
 BINS = 8_192
 TRUSTED_SHARE = 0.98
 MIN_WORDS = 50
@@ -113,17 +115,20 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, *, id_col: str = "doc
     ``trusted_ids`` has the ids of all trusted documents in ``trusted_id``. Without trusted documents
     the ratio says nothing and the rules decide alone.
     """
-    # One half of the trusted documents gives the ratios, the other half the threshold. Only documents of the half in question are joined.
-    trusted_ids = trusted_ids.select("trusted_id").distinct()
+    # One half of the trusted documents gives the ratios, the other half the threshold. A Bloom filter of the trusted ids
+    # comes first, so that the joins move no text that is surely not trusted. For the threshold they move scores, not texts.
+    trusted_ids = trusted_ids.select("trusted_id").where("trusted_id is not null").distinct()
     own_id = F.col(id_col).cast(trusted_ids.schema["trusted_id"].dataType)
-    half = F.pmod(F.xxhash64(own_id, F.lit(1)), F.lit(2))
-    same = own_id == F.col("trusted_id")
-    texts = docs.select(id_col, text_col)
-    first = texts.where(half == 0).join(trusted_ids, same, "left").select(text_col, F.col("trusted_id").isNotNull().cast("long").alias("trusted"))
-    second = texts.where(half == 1).select(text_col, F.lit(0).cast("long").alias("trusted"))
-    ratios = bin_ratios(bin_counts(first, text_col).union(bin_counts(second, text_col)))
-    trusted = texts.where(half == 1).join(trusted_ids, same, "left_semi")
-    scores = grams(word_hashes(trusted.select(text_col), text_col)).where(F.size("_hashes") > 0).select(ratio_score(ratios).alias("score"))
+    half = F.pmod(F.xxhash64("own_id", F.lit(1)), F.lit(2))
+    same = F.col("own_id") == F.col("trusted_id")
+    texts = with_possible(docs.select(own_id.alias("own_id"), F.col(text_col).alias("text")), "own_id", trusted_ids, "trusted_id")
+    learnt = F.col("possible") & (half == 0)
+    first = texts.where(learnt).join(trusted_ids, same, "left").select("text", F.col("trusted_id").isNotNull().cast("long").alias("trusted"))
+    rest = texts.where(~learnt).select("text", F.lit(0).cast("long").alias("trusted"))
+    ratios = bin_ratios(bin_counts(first).union(bin_counts(rest)))
+    unseen = grams(word_hashes(texts.where(F.col("possible") & (half == 1)))).where(F.size("_hashes") > 0)
+    # Spark would move a semi join below the scores, to the texts; an inner join with distinct ids stays here.
+    scores = unseen.select("own_id", ratio_score(ratios).alias("score")).join(trusted_ids, same)
     threshold = scores.agg(F.percentile_approx("score", 1 - TRUSTED_SHARE, 10_000)).first()[0]
     judged = grams(word_statistics(word_hashes(docs, text_col), text_col)).withColumn("score", ratio_score(ratios))
     judged = judged.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= F.lit(threshold if threshold is not None else float("-inf"))))

@@ -5,6 +5,7 @@ import random
 import re
 import struct
 from collections import Counter
+from pathlib import Path
 
 import pytest
 import xxhash
@@ -105,6 +106,26 @@ def test_quality_score_and_verdict_equal_plain_python(docs, texts, spark):
     assert any(not r["base_failed"] and not r["kept"] for r in got) and any(r["kept"] for r in got)
 
 
+def test_learning_quality_moves_few_texts_without_trust(spark):
+    # 2,000 made-up texts of 2,560 random letters, of which 100 are trusted; their ids are too many to broadcast.
+    text = "array_join(transform(sequence(1, 40), k -> sha2(concat(id, ' ', k), 256)), '') as text"
+    docs = spark.range(2_000).selectExpr("id as doc_id", text)
+    trusted = spark.range(0, 2_000, 20).withColumnRenamed("id", "trusted_id")
+    folders = [Path(d.getPath()) for d in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+
+    def shuffled():
+        return {f for folder in folders for f in folder.rglob("shuffle_*.data")}
+
+    limit, before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), shuffled()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        judge_quality(docs, trusted)
+        written = sum(f.stat().st_size for f in shuffled() - before)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert 0 < written < 2_000 * 2_560 / 5
+
+
 def test_every_document_labelled_as_good_is_trusted(spark):
     labels = spark.range(50_000).selectExpr("id as doc_id", "int(id % 2) as quality")
     assert trusted_documents(labels).agg(F.count("*"), F.sum("trusted_id")).first() == (25_000, 25_000**2)
